@@ -1,0 +1,60 @@
+"""Order-insensitive comparison of a Spark result with DuckDB reference SQL."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+from decimal import Decimal
+
+import duckdb
+
+TABLES = ["meter_trips", "meter_trips_2015", "trip_feed", "trip_text"]
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6)
+    if isinstance(v, Decimal):
+        return Decimal(v).normalize() if v == v else v
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
+def rows_equal(got: list[tuple], want: list[tuple], rel: float = 1e-9) -> tuple[bool, str]:
+    if len(got) != len(want):
+        return False, f"row count {len(got)} != {len(want)}"
+    g = sorted((tuple(_norm(v) for v in r) for r in got), key=_key)
+    w = sorted((tuple(_norm(v) for v in r) for r in want), key=_key)
+    for a, b in zip(g, w):
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-6):
+                    return False, f"{a} != {b}"
+            elif x != y:
+                return False, f"{a} != {b}"
+    return True, ""
+
+
+def check(spark_df, sql: str, folder: str) -> None:
+    got = [tuple(r) for r in spark_df.collect()]
+    want = duck(folder).execute(sql).fetchall()
+    ok, msg = rows_equal(got, want)
+    assert ok, msg

@@ -1,0 +1,52 @@
+"""Each query against its DuckDB reference SQL on the sf0.01 tables."""
+
+import pytest
+
+from metermart import jobs
+from metermart.operators import layers_sql as L
+from metermart.operators import reports as R
+from tests.compare import check
+from tests.conftest import data_dir
+
+CASES = {
+    "stage_trips": (jobs.stage_trips, L.STAGE_TRIPS_SQL),
+    "dedup_trips": (jobs.dedup_trips, L.DEDUP_TRIPS_SQL),
+    "flag_trips": (jobs.flag_trips, L.FLAG_TRIPS_SQL),
+    "valid_trips": (jobs.valid_trips, L.VALID_TRIPS_SQL),
+    "enrich_trips": (jobs.enrich_trips, L.ENRICH_TRIPS_SQL),
+    "rejected_trips": (jobs.rejected_trips, L.REJECTED_TRIPS_SQL),
+    "quality_gate": (jobs.quality_gate, L.QUALITY_GATE_SQL),
+    "null_key_violations": (jobs.null_key_violations, L.NULL_KEY_VIOLATIONS_SQL),
+    "accepted_value_violations": (jobs.accepted_value_violations, L.ACCEPTED_VALUE_VIOLATIONS_SQL),
+    "duplicate_report": (jobs.duplicate_report, L.DUPLICATE_REPORT_SQL),
+    "build_trip_mart": (jobs.build_trip_mart, R.MART_SQL),
+    "mart_for_period": (jobs.mart_for_period, R.MART_FOR_PERIOD_SQL),
+    "kpi_summary": (jobs.kpi_summary, R.KPI_SUMMARY_SQL),
+    "hourly_profile": (jobs.hourly_profile, R.HOURLY_PROFILE_SQL),
+    "vendor_summary": (jobs.vendor_summary, R.VENDOR_SUMMARY_SQL),
+    "payment_summary": (jobs.payment_summary, R.PAYMENT_SUMMARY_SQL),
+    "weekday_profile": (jobs.weekday_profile, R.WEEKDAY_PROFILE_SQL),
+    "period_is_empty": (jobs.period_is_empty, R.PERIOD_IS_EMPTY_SQL),
+    "vendor_share": (jobs.vendor_share, R.VENDOR_SHARE_SQL),
+    "payment_share": (jobs.payment_share, R.PAYMENT_SHARE_SQL),
+    "demand_peak": (jobs.demand_peak, R.DEMAND_PEAK_SQL),
+    "payment_mix_by_hour": (jobs.payment_mix_by_hour, R.PAYMENT_MIX_BY_HOUR_SQL),
+    "hour_of_week_profile": (jobs.hour_of_week_profile, R.HOUR_OF_WEEK_PROFILE_SQL),
+    "hourly_speed_by_date": (jobs.hourly_speed_by_date, R.HOURLY_SPEED_BY_DATE_SQL),
+    "revenue_rollup_vendor_payment": (jobs.revenue_rollup_vendor_payment, R.REVENUE_ROLLUP_VENDOR_PAYMENT_SQL),
+    "hourly_vendor_pivot": (jobs.hourly_vendor_pivot, R.HOURLY_VENDOR_PIVOT_SQL),
+    "daily_kpis": (jobs.daily_kpis, R.DAILY_KPIS_SQL),
+    "shift_summary": (jobs.shift_summary, R.SHIFT_SUMMARY_SQL),
+    "day_over_day_change": (jobs.day_over_day_change, R.DAY_OVER_DAY_CHANGE_SQL),
+    "vendor_daily_rank": (jobs.vendor_daily_rank, R.VENDOR_DAILY_RANK_SQL),
+    "cumulative_revenue": (jobs.cumulative_revenue, R.CUMULATIVE_REVENUE_SQL),
+    "busiest_hour_per_date": (jobs.busiest_hour_per_date, R.BUSIEST_HOUR_PER_DATE_SQL),
+    "rolling_7day_trips": (jobs.rolling_7day_trips, R.ROLLING_7DAY_TRIPS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_sql(spark, name):
+    fn, sql = CASES[name]
+    folder = data_dir("sf0.01")
+    check(fn(spark, folder), sql, folder)
