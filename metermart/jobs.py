@@ -13,7 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metermart.operators import quality, reports
+from metermart.operators import analytics, approx, geo, quality, reports
 from metermart.operators.dedup import dedup_trips as _dedup
 from metermart.operators.enrich import enrich_trips as _enrich
 from metermart.operators.staging import stage_trips as _stage
@@ -241,3 +241,127 @@ def busiest_hour_per_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_7day_trips(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rolling_7day_trips(stored_mart(spark, folder))
+
+
+# ---------------------------------------------------------------- trip analyses
+
+def rate_code_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rate_code_summary(flagged(spark, folder))
+
+
+def store_and_forward_share(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.store_and_forward_share(deduplicated(spark, folder))
+
+
+def passenger_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.passenger_count_distribution(flagged(spark, folder))
+
+
+def zero_distance_paid_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.zero_distance_paid_trips(enriched(spark, folder))
+
+
+def missing_gps_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.missing_gps_rate(deduplicated(spark, folder))
+
+
+def exact_median_ticket_by_payment(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.exact_median_ticket_by_payment(enriched(spark, folder))
+
+
+def monthly_vendor_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_vendor_revenue(enriched(spark, folder))
+
+
+def distance_band_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.distance_band_summary(enriched(spark, folder))
+
+
+def weekend_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekend_profile(enriched(spark, folder))
+
+
+def trip_weighted_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.trip_weighted_kpis(enriched(spark, folder))
+
+
+def tip_rate_by_payment(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.tip_rate_by_payment(enriched(spark, folder))
+
+
+def fare_reconciliation_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.fare_reconciliation_gap(deduplicated(spark, folder))
+
+
+def clock_error_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.clock_error_trips(deduplicated(spark, folder))
+
+
+def long_trip_report(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.long_trip_report(enriched(spark, folder))
+
+
+def implausible_speed_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.implausible_speed_trips(enriched(spark, folder))
+
+
+def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rejection_summary(flagged(spark, folder))
+
+
+def vendor_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    s = staged(spark, folder)
+    return analytics.vendor_quality_scorecard(s, _flag(_dedup(s)))
+
+
+def dedup_order_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.dedup_order_impact(staged(spark, folder))
+
+
+def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.mart_reconciliation(enriched(spark, folder), stored_mart(spark, folder))
+
+
+# ---------------------------------------------------------------- grid, graph, clusters
+
+def pickup_grid_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.pickup_grid_counts(enriched(spark, folder))
+
+
+def top_pickup_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.top_pickup_cells(enriched(spark, folder))
+
+
+def od_cell_flows(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.od_cell_flows(enriched(spark, folder))
+
+
+def od_cell_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.od_cell_pagerank(geo.od_cell_flows(enriched(spark, folder)))
+
+
+def pickup_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    model_path = f"{layout_for(spark, folder).root}/models/pickup_kmeans"
+    return geo.pickup_kmeans(enriched(spark, folder), model_path=model_path)
+
+
+# ---------------------------------------------------------------- approximate aggregates
+
+def approx_fare_quantiles_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_fare_quantiles_by_hour(enriched(spark, folder))
+
+
+def approx_distinct_pickup_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_pickup_cells(enriched(spark, folder))
+
+
+def approx_top_pickup_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_pickup_cells(enriched(spark, folder))
+
+
+def approx_median_duration(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_median_duration(enriched(spark, folder))
+
+
+def stratified_trip_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.stratified_trip_sample(deduplicated(spark, folder))
