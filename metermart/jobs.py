@@ -365,3 +365,27 @@ def approx_median_duration(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_trip_sample(spark: SparkSession, folder: str) -> DataFrame:
     return approx.stratified_trip_sample(deduplicated(spark, folder))
+
+
+# ---------------------------------------------------------------- CSV text lines
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "trip_text")
+
+
+def stage_trip_text(spark: SparkSession, folder: str) -> DataFrame:
+    from metermart.sources.text import stage_trip_text as _stage_text
+
+    return _stage_text(_lines(spark, folder))
+
+
+def cast_failure_report(spark: SparkSession, folder: str) -> DataFrame:
+    from metermart.sources.text import cast_failure_report as _report
+
+    return _report(_lines(spark, folder))
+
+
+def build_trip_mart_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch job over text lines, gate in warn mode (the lines carry bad codes)."""
+    layout = layout_for(spark, folder, ["trip_text"])
+    return spark.read.parquet(batch.build_trip_mart_from_text(_lines(spark, folder), layout, mode="warn"))

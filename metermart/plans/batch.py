@@ -89,3 +89,20 @@ def build_trip_mart(sources: dict[str, DataFrame], layout: Layout, mode: str = "
     bronze_path = land_bronze(sources, layout.bronze)
     staged = stage_trips(spark.read.parquet(bronze_path))
     return publish_gold(staged, layout, mode, rules, mart_files)
+
+
+def build_trip_mart_from_text(lines: DataFrame, layout: Layout, mode: str = "strict",
+                              rules: Rules = DEFAULT_RULES, mart_files: int = 1) -> str:
+    """The batch job over raw CSV text lines; return the published mart's path.
+
+    Lines are landed as bronze text first; unparseable lines are written to the quarantine
+    table and contribute nothing; parsed lines then go through the gate, silver and gold
+    exactly as exported meter records do.
+    """
+    from metermart.sources.text import quarantine, stage_trip_text
+
+    spark = lines.sparkSession
+    bronze = spark.read.parquet(store.publish(lines, layout.bronze, files=None))
+    store.publish(quarantine(bronze), layout.quarantine, files=None)
+    staged = stage_trip_text(bronze).drop("line_id")
+    return publish_gold(staged, layout, mode, rules, mart_files)

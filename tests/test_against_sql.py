@@ -50,3 +50,18 @@ def test_query_matches_sql(spark, name):
     fn, sql = CASES[name]
     folder = data_dir("sf0.01")
     check(fn(spark, folder), sql, folder)
+
+
+TEXT_CASES = {
+    "stage_trip_text": "STAGE_TRIP_TEXT_SQL",
+    "cast_failure_report": "CAST_FAILURE_REPORT_SQL",
+    "build_trip_mart_from_text": "BUILD_TRIP_MART_FROM_TEXT_SQL",
+}
+
+
+@pytest.mark.parametrize("name", sorted(TEXT_CASES))
+def test_text_query_matches_sql(spark, name):
+    from metermart.sources import text
+
+    folder = data_dir("sf0.01")
+    check(getattr(jobs, name)(spark, folder), getattr(text, TEXT_CASES[name]), folder)
