@@ -389,3 +389,72 @@ def build_trip_mart_from_text(spark: SparkSession, folder: str) -> DataFrame:
     """The batch job over text lines, gate in warn mode (the lines carry bad codes)."""
     layout = layout_for(spark, folder, ["trip_text"])
     return spark.read.parquet(batch.build_trip_mart_from_text(_lines(spark, folder), layout, mode="warn"))
+
+
+# ---------------------------------------------------------------- live feed
+
+def _feed_job(spark: SparkSession, folder: str, job: str) -> tuple[str, DataFrame]:
+    from metermart.streaming.feed import feed_stream
+
+    root = f"{layout_for(spark, folder, ['trip_feed']).root}/streams/{job}"
+    return root, feed_stream(spark, table_path(folder, "trip_feed"))
+
+
+def feed_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    from metermart.streaming import feed
+
+    root, stream = _feed_job(spark, folder, "feed_to_bronze")
+    return spark.read.parquet(feed.feed_to_bronze(stream, f"{root}/bronze", f"{root}/checkpoint"))
+
+
+def streaming_feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    from metermart.streaming import feed
+
+    root, stream = _feed_job(spark, folder, "feed_dedup")
+    out = feed.feed_dedup(stream, f"{root}/bronze", f"{root}/distinct", f"{root}/checkpoint")
+    return feed.read_feed_dedup(spark, out)
+
+
+def streaming_hourly_mart(spark: SparkSession, folder: str) -> DataFrame:
+    from metermart.streaming import feed
+
+    root, stream = _feed_job(spark, folder, "hourly_mart")
+    mart_dir = feed.hourly_mart_stream(stream, f"{root}/bronze", f"{root}/mart", f"{root}/checkpoint")
+    return store.read_current(spark, mart_dir)
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    from metermart.streaming import feed
+
+    root, stream = _feed_job(spark, folder, "late_arrivals")
+    return spark.read.parquet(feed.late_arrivals(stream, f"{root}/out", f"{root}/checkpoint"))
+
+
+def streaming_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    from metermart.streaming import feed
+
+    root, stream = _feed_job(spark, folder, "quality_monitor")
+    return feed.read_quality_monitor(spark, feed.quality_monitor(stream, f"{root}/out", f"{root}/checkpoint"))
+
+
+def feed_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    from metermart.streaming import feed
+
+    root, stream = _feed_job(spark, folder, "arrival_lag")
+    return feed.read_arrival_lag(spark, feed.arrival_lag(stream, f"{root}/out", f"{root}/checkpoint"))
+
+
+def upsert_mart_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all feed messages into the batch job's mart, recomputing the dates they touch."""
+    from metermart.plans.incremental import upsert_mart_days as _upsert
+
+    base = layout_for(spark, folder)
+    start = store.current_version(spark, base.mart)
+    if start is None:
+        start = batch.build_trip_mart(meter_sources(spark, folder), base, mode="warn")
+    target = batch.Layout(f"{base.root}/upserts/{_fingerprint(spark, folder, ['trip_feed'])}")
+    if store.current_version(spark, target.bronze) is None:
+        store.publish(spark.read.parquet(store.current_version(spark, base.bronze)), target.bronze, files=None)
+    feed_rows = read_table(spark, folder, "trip_feed")
+    path = _upsert(spark, target, start, feed_rows, _fingerprint(spark, folder, ["trip_feed"]))
+    return spark.read.parquet(path)

@@ -47,9 +47,14 @@ def stage_trips(raw: DataFrame) -> DataFrame:
     double's exact value rounded half away from zero; overflow fails the job (ANSI mode).
     Raw names are matched ignoring case, so ``RateCodeID`` and ``RatecodeID`` are one column.
     """
+    return raw.select(*staged_exprs(raw))
+
+
+def staged_exprs(raw: DataFrame) -> list[Column]:
+    """The 19 staged column expressions over ``raw``, for selects that keep other columns."""
     types = {f.name: f.dataType for f in raw.schema.fields}
     cols = []
     for staged, raw_name, kind in STAGED:
         src = _resolve(raw, raw_name)
         cols.append(stage_column(F.col(f"`{src}`"), kind, types[src]).alias(staged))
-    return raw.select(*cols)
+    return cols
