@@ -458,3 +458,39 @@ def upsert_mart_days(spark: SparkSession, folder: str) -> DataFrame:
     feed_rows = read_table(spark, folder, "trip_feed")
     path = _upsert(spark, target, start, feed_rows, _fingerprint(spark, folder, ["trip_feed"]))
     return spark.read.parquet(path)
+
+
+def near_duplicate_trips(spark: SparkSession, folder: str) -> DataFrame:
+    from metermart.operators.near_duplicates import near_duplicate_trips as _near
+
+    return _near(deduplicated(spark, folder))
+
+
+# ---------------------------------------------------------------- models
+
+def _model_path(spark: SparkSession, folder: str, name: str) -> str:
+    return f"{layout_for(spark, folder).root}/models/{name}"
+
+
+def fare_regression(spark: SparkSession, folder: str) -> DataFrame:
+    from metermart.operators import models
+
+    return models.fare_regression(enriched(spark, folder), _model_path(spark, folder, "fare_regression"))
+
+
+def tip_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from metermart.operators import models
+
+    return models.tip_classifier(enriched(spark, folder), _model_path(spark, folder, "tip_classifier"))
+
+
+def duration_regression(spark: SparkSession, folder: str) -> DataFrame:
+    from metermart.operators import models
+
+    return models.duration_regression(enriched(spark, folder), _model_path(spark, folder, "duration_regression"))
+
+
+def hourly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from metermart.operators import models
+
+    return models.hourly_demand_forecast(reports.hourly_speed_by_date(stored_mart(spark, folder)))

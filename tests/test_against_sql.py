@@ -65,3 +65,10 @@ def test_text_query_matches_sql(spark, name):
 
     folder = data_dir("sf0.01")
     check(getattr(jobs, name)(spark, folder), getattr(text, TEXT_CASES[name]), folder)
+
+
+def test_near_duplicates_match_brute_force(spark):
+    from metermart.operators.near_duplicates import NEAR_DUPLICATE_TRIPS_SQL
+
+    folder = data_dir("sf0.01")
+    check(jobs.near_duplicate_trips(spark, folder), NEAR_DUPLICATE_TRIPS_SQL, folder)
