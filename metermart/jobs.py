@@ -494,3 +494,18 @@ def hourly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from metermart.operators import models
 
     return models.hourly_demand_forecast(reports.hourly_speed_by_date(stored_mart(spark, folder)))
+
+
+def trip_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    from metermart.operators.anomalies import trip_anomaly_scores as _scores
+
+    return _scores(deduplicated(spark, folder))
+
+
+def dashboard_report_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the dashboard for the default period, January to March 2016."""
+    from metermart.plans.dashboard import refresh_dashboard
+
+    start, end = reports.DEFAULT_START, reports.DEFAULT_END
+    out = f"{layout_for(spark, folder).root}/dashboard/{start.isoformat()}_{end.isoformat()}"
+    return refresh_dashboard(spark, stored_mart(spark, folder), out, start, end)

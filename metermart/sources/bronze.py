@@ -60,3 +60,11 @@ def scan_csv(spark: SparkSession, paths: list[str], sep: str = ",") -> DataFrame
     for i, (_, files) in enumerate(sorted(groups.items())):
         frames[f"header_{i}"] = spark.read.option("header", True).option("sep", sep).csv(files)
     return union_by_name(frames).drop("source_table")
+
+
+# Reference SQL (DuckDB) for landing the two meter exports, for tests.
+LAND_BRONZE_SQL = f"""
+SELECT {", ".join(RAW_COLUMNS)}, ehail_fee, source_table FROM (
+    SELECT *, CAST(NULL AS DOUBLE) AS ehail_fee, 'meter_trips' AS source_table FROM meter_trips
+    UNION ALL BY NAME
+    SELECT *, 'meter_trips_2015' AS source_table FROM meter_trips_2015)"""

@@ -72,3 +72,24 @@ def test_near_duplicates_match_brute_force(spark):
 
     folder = data_dir("sf0.01")
     check(jobs.near_duplicate_trips(spark, folder), NEAR_DUPLICATE_TRIPS_SQL, folder)
+
+
+def _analytics_cases():
+    from metermart.operators.analytics import ANALYTICS_SQL
+
+    return sorted(ANALYTICS_SQL)
+
+
+@pytest.mark.parametrize("name", _analytics_cases())
+def test_analysis_matches_sql(spark, name):
+    from metermart.operators.analytics import ANALYTICS_SQL
+
+    folder = data_dir("sf0.01")
+    check(getattr(jobs, name)(spark, folder), ANALYTICS_SQL[name], folder)
+
+
+def test_land_bronze_matches_sql(spark):
+    from metermart.sources.bronze import LAND_BRONZE_SQL
+
+    folder = data_dir("sf0.01")
+    check(jobs.land_bronze(spark, folder), LAND_BRONZE_SQL, folder)
