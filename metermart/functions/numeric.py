@@ -25,8 +25,10 @@ def exact_decimal(x: Column | str, scale: int, precision: int = 10) -> Column:
     ``units = floor(|x| * 10^scale)`` is the candidate magnitude in units of 10^-scale; the
     result is ``units + 1`` when the exact ``|x| * 10^(scale+1)`` reaches the tie point
     ``units * 10 + 5``. The exact product is ``p + err`` where ``err`` is recovered without
-    rounding, and ``(p - tie) + err`` has the sign of the exact difference. A value too large
-    for the decimal type raises under ANSI mode, as does NaN or infinity.
+    rounding, and ``(p - tie) + err`` has the sign of the exact difference. The signed unit
+    count divided by 10^scale is the double nearest a value with ``scale`` decimals, so the
+    final cast (through its shortest decimal string) yields that value exactly. A value too
+    large for the decimal type raises under ANSI mode, as does NaN or infinity.
     """
     x = _col(x)
     a = F.abs(x)
@@ -35,14 +37,10 @@ def exact_decimal(x: Column | str, scale: int, precision: int = 10) -> Column:
     p = a * c
     t = a * _SPLITTER
     hi = t - (t - a)
-    lo = a - hi
-    err = (hi * c - p) + lo * c
-    tie = units * 10.0 + 5.0
-    up = ((p - tie) + err) >= 0.0
+    err = (hi * c - p) + (a - hi) * c
+    up = ((p - (units * 10.0 + 5.0)) + err) >= 0.0
     magnitude = units + F.when(up, F.lit(1.0)).otherwise(F.lit(0.0))
-    signed = F.when(x < 0, -magnitude).otherwise(magnitude)
-    scaled = signed.cast("long").cast(f"decimal(38,0)") / F.lit(10 ** scale).cast("decimal(38,0)")
-    return F.when(x.isNull(), F.lit(None)).otherwise(scaled).cast(f"decimal({precision},{scale})")
+    return (F.signum(x) * magnitude / float(10 ** scale)).cast(f"decimal({precision},{scale})")
 
 
 def round2(x: Column | str) -> Column:

@@ -25,7 +25,21 @@ from metermart.sources import store
 from metermart.sources.bronze import union_by_name
 from metermart.sources.tables import METER_TABLES, read_table, table_path
 
-_LAYOUT_VERSION = "1"
+def _code_version() -> str:
+    """A hash of this library's source, so tables written by other code are never reused."""
+    import os
+
+    h = hashlib.sha1()
+    base = os.path.dirname(os.path.abspath(__file__))
+    for d, _, files in sorted(os.walk(base)):
+        for f in sorted(files):
+            if f.endswith(".py"):
+                with open(os.path.join(d, f), "rb") as fh:
+                    h.update(fh.read())
+    return h.hexdigest()
+
+
+_CODE_VERSION = _code_version()
 
 
 # ---------------------------------------------------------------- inputs and layers
@@ -56,7 +70,7 @@ def enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fingerprint(spark: SparkSession, folder: str, tables: list[str]) -> str:
     """A key for the input files: their paths, sizes and modification times."""
-    h = hashlib.sha1(_LAYOUT_VERSION.encode())
+    h = hashlib.sha1(_CODE_VERSION.encode())
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for t in tables:

@@ -18,7 +18,14 @@ _KEEP_VERSIONS = 2
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder for tables this engine writes, under ``spark.checkpoint.dir``."""
+    """The shared folder for tables this engine writes.
+
+    ``metermart.warehouse`` names it when set; otherwise it is a folder under the cluster's
+    shared ``spark.checkpoint.dir``.
+    """
+    w = spark.conf.get("metermart.warehouse", None)
+    if w:
+        return w.rstrip("/")
     sc = spark.sparkContext
     d = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
