@@ -399,6 +399,13 @@ def cast_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     return _report(_lines(spark, folder))
 
 
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that fail to parse: line_id, file_name, line_no and the first failing column."""
+    from metermart.sources.text import quarantine
+
+    return quarantine(_lines(spark, folder))
+
+
 def build_trip_mart_from_text(spark: SparkSession, folder: str) -> DataFrame:
     """The batch job over text lines, gate in warn mode (the lines carry bad codes)."""
     layout = layout_for(spark, folder, ["trip_text"])

@@ -151,6 +151,11 @@ STAGE_TRIP_TEXT_SQL = f"""
 WITH checked AS ({_CHECKED_SQL})
 SELECT line_id, {_STAGED_TEXT_COLS} FROM checked WHERE NOT ({_ANY_FAIL_SQL})"""
 
+_FIRST_FAIL_SQL = "CASE " + " ".join(f"""WHEN "f_{c}" THEN '{c}'""" for c in RAW_COLUMNS) + " END"
+QUARANTINED_LINES_SQL = f"""
+WITH checked AS ({_CHECKED_SQL})
+SELECT line_id, file_name, line_no, {_FIRST_FAIL_SQL} AS failed_column FROM checked WHERE {_ANY_FAIL_SQL}"""
+
 CAST_FAILURE_REPORT_SQL = f"""
 WITH checked AS ({_CHECKED_SQL}),
 lines AS (SELECT file_name, count(*) AS lines FROM trip_text GROUP BY 1),

@@ -56,6 +56,7 @@ TEXT_CASES = {
     "stage_trip_text": "STAGE_TRIP_TEXT_SQL",
     "cast_failure_report": "CAST_FAILURE_REPORT_SQL",
     "build_trip_mart_from_text": "BUILD_TRIP_MART_FROM_TEXT_SQL",
+    "quarantined_lines": "QUARANTINED_LINES_SQL",
 }
 
 
