@@ -14,15 +14,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from metermart.operators import analytics, approx, geo, quality, reports
-from metermart.operators.dedup import dedup_trips as _dedup
 from metermart.operators.enrich import enrich_trips as _enrich
 from metermart.operators.staging import stage_trips as _stage
-from metermart.operators.validity import flag_trips as _flag
 from metermart.operators.validity import rejected_trips as _rejected
 from metermart.operators.validity import valid_trips as _valid
 from metermart.plans import batch
 from metermart.sources import store
 from metermart.sources.bronze import union_by_name
+from metermart.schema import STAGED_COLUMNS
 from metermart.sources.tables import METER_TABLES, read_table, table_path
 
 def _code_version() -> str:
@@ -56,12 +55,17 @@ def staged(spark: SparkSession, folder: str) -> DataFrame:
     return _stage(raw_trips(spark, folder))
 
 
-def deduplicated(spark: SparkSession, folder: str) -> DataFrame:
-    return _dedup(staged(spark, folder))
+def flagged(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver layer (deduplicated, flagged trips) the batch job published for this input.
 
+    Analyses read it instead of repeating staging and the dedup shuffle per query; the
+    batch job runs first (gate in warn mode) when nothing is published yet.
+    """
+    return spark.read.parquet(store.current_version(spark, published(spark, folder).silver))
 
-def flagged(spark: SparkSession, folder: str) -> DataFrame:
-    return _flag(deduplicated(spark, folder))
+
+def deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    return flagged(spark, folder).select(*STAGED_COLUMNS)
 
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,13 +95,17 @@ def layout_for(spark: SparkSession, folder: str, tables: list[str] | None = None
     return batch.Layout(f"{store.storage_root(spark)}/{_fingerprint(spark, folder, tables)}")
 
 
+def published(spark: SparkSession, folder: str) -> batch.Layout:
+    """The layout of this input's tables, running the batch job (warn mode) if never run."""
+    layout = layout_for(spark, folder)
+    if store.current_version(spark, layout.mart) is None:
+        batch.build_trip_mart(meter_sources(spark, folder), layout, mode="warn")
+    return layout
+
+
 def stored_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The mart published for this input, building it (gate in warn mode) when absent."""
-    layout = layout_for(spark, folder)
-    path = store.current_version(spark, layout.mart)
-    if path is None:
-        path = batch.build_trip_mart(meter_sources(spark, folder), layout, mode="warn")
-    return spark.read.parquet(path)
+    return spark.read.parquet(store.current_version(spark, published(spark, folder).mart))
 
 
 def period_mart(spark: SparkSession, folder: str, start=reports.DEFAULT_START,
@@ -142,6 +150,7 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- silver layers
 
 def dedup_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """One staged trip per dedup key, as the batch job's dedup step published it in silver."""
     return deduplicated(spark, folder)
 
 
@@ -324,8 +333,7 @@ def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vendor_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    s = staged(spark, folder)
-    return analytics.vendor_quality_scorecard(s, _flag(_dedup(s)))
+    return analytics.vendor_quality_scorecard(staged(spark, folder), flagged(spark, folder))
 
 
 def dedup_order_impact(spark: SparkSession, folder: str) -> DataFrame:
