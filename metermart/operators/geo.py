@@ -161,7 +161,9 @@ def pickup_kmeans(enriched: DataFrame, k: int = 8, seeds: tuple[int, ...] = (11,
             best = (cost, model)
     model = best[1]
     if model_path:
-        model.write().overwrite().save(model_path)
+        from metermart.sources.store import new_attempt
+
+        model.write().save(f"{new_attempt(model_path, 'versions')}/model")
     out = (model.transform(pts).groupBy(F.col("prediction").cast("int").alias("cluster"))
            .agg(F.avg("lon").alias("center_lon"), F.avg("lat").alias("center_lat"),
                 F.count(F.lit(1)).alias("size")))

@@ -60,9 +60,13 @@ def _split(data: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _store(model, metrics: DataFrame, model_path: str | None) -> None:
+    """Save the model and its test metrics as a new version under ``model_path``."""
     if model_path:
-        model.write().overwrite().save(model_path)
-        metrics.coalesce(1).write.mode("overwrite").json(f"{model_path}_metrics")
+        from metermart.sources.store import new_attempt
+
+        target = new_attempt(model_path, "versions")
+        model.write().save(f"{target}/model")
+        metrics.coalesce(1).write.json(f"{target}/metrics")
 
 
 def r_squared(scored: DataFrame, label: str, pred: str) -> DataFrame:

@@ -17,8 +17,8 @@ def upsert_mart_days(spark: SparkSession, layout: Layout, start_mart: str, batch
                      batch_name: str, rules: Rules = DEFAULT_RULES) -> str:
     """Merge a batch of raw trips into the mart at ``layout.mart``; return the new version.
 
-    1. The batch lands under ``bronze/increments/batch=<name>`` (a rerun replaces it), so
-       later batches see these trips as history.
+    1. The batch lands once under ``bronze/increments/<name>`` (a rerun finds it landed),
+       so later batches see these trips as history.
     2. The touched dates are the batch's distinct pickup dates (bounded by the calendar).
     3. Those dates are recomputed from all history (the landed bronze trips of
        ``layout.bronze`` plus every landed increment), filtered by pushable time ranges,
@@ -31,14 +31,14 @@ def upsert_mart_days(spark: SparkSession, layout: Layout, start_mart: str, batch
     """
     increments = f"{layout.root}/bronze/increments"
     rows = batch.select(*RAW_COLUMNS)
-    rows.write.mode("overwrite").parquet(f"{increments}/batch={batch_name}")
+    store.publish_once(rows, f"{increments}/{batch_name}")
     dates = [r[0] for r in rows.select(F.col("tpep_pickup_datetime").cast("date")).distinct().collect()]
     if store.current_version(spark, layout.mart) is None:
         store.publish(spark.read.parquet(start_mart).select(*MART_COLUMNS), layout.mart, files=1)
     if not dates:
         return store.current_version(spark, layout.mart)
     history = spark.read.parquet(store.current_version(spark, layout.bronze)).select(*_raw_names(spark, layout))
-    landed = spark.read.parquet(increments).select(*RAW_COLUMNS)
+    landed = store.read_current_tables(spark, increments).select(*RAW_COLUMNS)
     both = history.unionByName(landed).filter(date_filter(F.col("tpep_pickup_datetime"), dates))
     fresh = mart_from_staged(stage_trips(both), rules).select(*MART_COLUMNS)
     return merge_mart_dates(spark, layout.mart, fresh, dates)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_PREFIX = "v-"
 _KEEP_VERSIONS = 2
+# Folders this process created: the only ones its clean-up may remove.
+_MADE_THIS_RUN: set[str] = set()
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -109,6 +111,7 @@ def publish(df: DataFrame, table_dir: str, files: int | None = 1,
     spark = df.sparkSession
     version = f"{_VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     target = f"{table_dir}/{version}"
+    _MADE_THIS_RUN.add(target)
     out = df
     if files is not None:
         out = out.repartition(files)
@@ -123,15 +126,60 @@ def publish(df: DataFrame, table_dir: str, files: int | None = 1,
 
 
 def _cleanup(spark: SparkSession, table_dir: str, keep: str) -> None:
-    """Remove versions this writer made that are neither current nor recent."""
-    names = [v for v in list_dirs(spark, table_dir) if v.startswith(_VERSION_PREFIX)]
-    committed = set(committed_versions(spark, table_dir))
-    recent = sorted(committed)[-_KEEP_VERSIONS:]
-    for v in names:
-        if v == keep or v in recent:
-            continue
-        if v < keep:
-            _delete(spark, f"{table_dir}/{v}")
+    """Remove superseded versions that this process wrote itself (never older runs' data).
+
+    The newest committed versions stay, so a reader that listed the table a moment ago
+    can still finish.
+    """
+    recent = set(sorted(committed_versions(spark, table_dir))[-_KEEP_VERSIONS:])
+    for v in list_dirs(spark, table_dir):
+        path = f"{table_dir}/{v}"
+        if v != keep and v not in recent and v < keep and path in _MADE_THIS_RUN:
+            _delete(spark, path)
+            _MADE_THIS_RUN.discard(path)
+
+
+def publish_once(df: DataFrame, table_dir: str, files: int | None = None) -> str:
+    """Publish ``df`` unless the table already has a committed version; return that version.
+
+    For inputs that are immutable once landed (a named batch): a rerun finds the committed
+    copy and writes nothing, and an interrupted attempt is ignored and written again.
+    """
+    current = current_version(df.sparkSession, table_dir)
+    return current if current is not None else publish(df, table_dir, files=files)
+
+
+def new_attempt(parent_dir: str, key: str) -> str:
+    """A fresh folder ``<parent>/<key>/attempt=<id>`` for one write of a replayable unit.
+
+    A replayed micro-batch writes a new attempt instead of replacing the old one; every
+    committed attempt of a key holds the same rows, and readers take exactly one.
+    """
+    path = f"{parent_dir}/{key}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    _MADE_THIS_RUN.add(path)
+    return path
+
+
+def committed_attempts(spark: SparkSession, parent_dir: str) -> list[str]:
+    """One committed attempt folder per key under ``parent_dir`` (the earliest of each)."""
+    chosen = []
+    for key in list_dirs(spark, parent_dir):
+        for a in list_dirs(spark, f"{parent_dir}/{key}"):
+            if a.startswith("attempt=") and exists(spark, f"{parent_dir}/{key}/{a}/_SUCCESS"):
+                chosen.append(f"{parent_dir}/{key}/{a}")
+                break
+    return chosen
+
+
+def read_attempts(spark: SparkSession, parent_dir: str, schema=None) -> DataFrame | None:
+    """The union of one committed attempt per key, with ``key=value`` folders as columns."""
+    paths = committed_attempts(spark, parent_dir)
+    if not paths:
+        return None
+    reader = spark.read.option("basePath", parent_dir)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths)
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -139,3 +187,39 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
     return spark.read.parquet(path)
+
+
+def publish_partitions(df: DataFrame, table_dir: str, partition_col: str) -> str:
+    """Write ``df`` as a new delta ``delta=<id>`` holding whole partitions of ``partition_col``.
+
+    Readers (``read_latest_partitions``) take each partition from the newest committed
+    delta that holds it, so a delta replaces its partitions without deleting anything.
+    """
+    target = f"{table_dir}/delta={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    _MADE_THIS_RUN.add(target)
+    df.write.partitionBy(partition_col).parquet(target)
+    return target
+
+
+def read_latest_partitions(spark: SparkSession, table_dir: str, partition_col: str) -> DataFrame | None:
+    """Every partition of a delta table, each from the newest committed delta holding it."""
+    prefix = f"{partition_col}="
+    deltas = [d for d in list_dirs(spark, table_dir)
+              if d.startswith("delta=") and exists(spark, f"{table_dir}/{d}/_SUCCESS")]
+    chosen: dict[str, str] = {}
+    for v in reversed(deltas):
+        for part in list_dirs(spark, f"{table_dir}/{v}"):
+            if part.startswith(prefix) and part not in chosen:
+                chosen[part] = f"{table_dir}/{v}/{part}"
+    if not chosen:
+        return None
+    reader = spark.read.option("basePath", table_dir)
+    return reader.parquet(*sorted(chosen.values())).drop("delta")
+
+
+def read_current_tables(spark: SparkSession, parent_dir: str) -> DataFrame | None:
+    """The union of the current versions of every versioned table under ``parent_dir``."""
+    paths = [p for p in (current_version(spark, f"{parent_dir}/{t}") for t in list_dirs(spark, parent_dir)) if p]
+    if not paths:
+        return None
+    return spark.read.parquet(*paths)
