@@ -13,7 +13,7 @@ from metermart.schema import COORD, INT, MONEY, RAW_COLUMNS, STAGED, TEXT, TS
 
 _INT_RE = r"^[+-]?[0-9]+(\.0*)?$"
 _DEC_RE = r"^[+-]?[0-9]+(\.[0-9]*)?$"
-_TS_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 _KIND_OF_RAW = {raw: kind for _, raw, kind in STAGED}
 _STAGED_OF_RAW = {raw: staged for staged, raw, _ in STAGED}
@@ -21,70 +21,68 @@ _STAGED_OF_RAW = {raw: staged for staged, raw, _ in STAGED}
 
 def trimmed(raw: Column) -> Column:
     """The field with leading and trailing ASCII spaces and tabs removed."""
-    return F.regexp_replace(raw, r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(raw, F.lit(" \t"))
 
 
-def is_missing(raw: Column) -> Column:
-    return raw.isNull() | (trimmed(raw) == "")
-
-
-def parse_field(raw: Column, kind: str) -> Column:
-    """The parsed value of a present field, or null when it does not parse."""
-    t = trimmed(raw)
+def parse_trimmed(t: Column, kind: str) -> Column:
+    """The parsed value of a trimmed present field, or null when it does not parse."""
     if kind == INT:
-        digits = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
-        return F.when(t.rlike(_INT_RE), digits.try_cast("int"))
+        return F.when(t.rlike(_INT_RE), F.substring_index(t, ".", 1).try_cast("int"))
     if kind in (MONEY, COORD):
         scale = 2 if kind == MONEY else 6
         return F.when(t.rlike(_DEC_RE), t.try_cast(f"decimal(10,{scale})"))
     if kind == TS:
-        def part(i: int) -> Column:
-            return F.regexp_extract(t, _TS_RE, i).cast("int")
+        def part(pos: int, n: int) -> Column:
+            return F.substring(t, pos, n).cast("int")
 
         return F.when(t.rlike(_TS_RE), F.try_make_timestamp_ntz(
-            part(1), part(2), part(3), part(4), part(5), part(6).cast("decimal(8,6)")))
-    if kind == TEXT:
-        return raw
+            part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2).cast("decimal(8,6)")))
     raise ValueError(kind)
 
 
-def field_value(raw: Column, kind: str) -> Column:
-    """Null when missing; otherwise the parsed value (null as well when it fails)."""
-    return F.when(~is_missing(raw), parse_field(raw, kind))
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Each line with, per field, its staged value ``_v_<c>`` and failure flag ``_f_<c>``.
 
-
-def field_fails(raw: Column, kind: str) -> Column:
-    """True for a present field that does not parse (text always parses)."""
-    if kind == TEXT:
-        return F.lit(False)
-    return ~is_missing(raw) & parse_field(raw, kind).isNull()
-
-
-def _with_checks(lines: DataFrame) -> DataFrame:
-    fails = [field_fails(F.col(c), _KIND_OF_RAW[c]).alias(f"_fail_{c}") for c in RAW_COLUMNS]
-    return lines.select("*", *fails)
+    Fields are trimmed once and parsed once, in three narrow projections; a field fails
+    when it is present (not blank after trimming) and does not parse. Text always parses.
+    """
+    keep = ["line_id", "file_name", "line_no"]
+    step1 = lines.select(*keep, *RAW_COLUMNS,
+                         *[trimmed(F.col(c)).alias(f"_t_{c}") for c in RAW_COLUMNS])
+    values, present = [], []
+    for c in RAW_COLUMNS:
+        t = F.col(f"_t_{c}")
+        ok = t.isNotNull() & (t != "")
+        present.append(ok.alias(f"_p_{c}"))
+        kind = _KIND_OF_RAW[c]
+        value = F.when(ok, F.col(c)) if kind == TEXT else F.when(ok, parse_trimmed(t, kind))
+        values.append(value.alias(f"_v_{c}"))
+    step2 = step1.select(*keep, *RAW_COLUMNS, *values, *present)
+    fails = [(F.lit(False) if _KIND_OF_RAW[c] == TEXT else F.col(f"_p_{c}") & F.col(f"_v_{c}").isNull())
+             .alias(f"_f_{c}") for c in RAW_COLUMNS]
+    return step2.select(*keep, *RAW_COLUMNS, *[f"_v_{c}" for c in RAW_COLUMNS], *fails)
 
 
 def _any_fail() -> Column:
     cond = F.lit(False)
     for c in RAW_COLUMNS:
-        cond = cond | F.col(f"_fail_{c}")
+        cond = cond | F.col(f"_f_{c}")
     return cond
 
 
 def stage_trip_text(lines: DataFrame) -> DataFrame:
     """Lines whose every present field parses, as staged trips with their line_id."""
-    checked = _with_checks(lines).filter(~_any_fail())
-    cols = [field_value(F.col(raw), kind).alias(staged) for staged, raw, kind in STAGED]
-    return checked.select("line_id", *cols)
+    parsed = parsed_lines(lines).filter(~_any_fail())
+    return parsed.select("line_id", *[F.col(f"_v_{raw}").alias(staged) for staged, raw, _ in STAGED])
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Lines with a present field that does not parse, with the first failing column."""
     first = None
     for c in RAW_COLUMNS:
-        first = F.when(F.col(f"_fail_{c}"), F.lit(c)) if first is None else first.when(F.col(f"_fail_{c}"), F.lit(c))
-    return (_with_checks(lines).filter(_any_fail())
+        f = F.col(f"_f_{c}")
+        first = F.when(f, F.lit(c)) if first is None else first.when(f, F.lit(c))
+    return (parsed_lines(lines).filter(_any_fail())
             .select("line_id", "file_name", "line_no", first.alias("failed_column")))
 
 
@@ -94,10 +92,10 @@ def cast_failure_report(lines: DataFrame) -> DataFrame:
     One aggregate per file computes every column's failure count and its earliest failing
     raw value (``min_by`` on the line number); a stack then gives one row per column.
     """
-    checked = _with_checks(lines)
+    checked = parsed_lines(lines)
     aggs = [F.count(F.lit(1)).alias("lines")]
     for c in RAW_COLUMNS:
-        f = F.col(f"_fail_{c}")
+        f = F.col(f"_f_{c}")
         aggs.append(F.count_if(f).alias(f"_n_{c}"))
         aggs.append(F.min_by(F.col(c), F.when(f, F.col("line_no"))).alias(f"_x_{c}"))
     per_file = checked.groupBy("file_name").agg(*aggs)
