@@ -42,3 +42,21 @@ def trip_mart(enriched: DataFrame) -> DataFrame:
     per cell and map task whatever the trip volume.
     """
     return calendar_keys(enriched).groupBy(*MART_KEYS).agg(*mart_measures())
+
+
+def write_mart(mart: DataFrame, table_dir: str, files: int = 1) -> str:
+    """Publish the mart as a new version of ``table_dir`` (sorted by its keys) and return it.
+
+    The mart is small (calendar x codes), so it is written as ``files`` files; readers of
+    the table never see a partial version.
+    """
+    from metermart.sources.store import publish
+
+    return publish(mart, table_dir, files=files, sort_by=MART_KEYS)
+
+
+def read_mart(spark, table_dir: str) -> DataFrame:
+    """The current mart version of ``table_dir``, queried by path without a catalog."""
+    from metermart.sources.store import read_current
+
+    return read_current(spark, table_dir)

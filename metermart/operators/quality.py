@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metermart.rules import DEFAULT_RULES, Rules
@@ -17,25 +19,54 @@ def _domains(rules: Rules) -> dict[str, tuple[int, ...]]:
     return {"vendor_id": rules.vendor_domain, "payment_type": rules.payment_domain}
 
 
-def quality_gate(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The four checks in one pass: not-null and accepted values of vendor and payment.
+@dataclass(frozen=True)
+class Check:
+    """A staged-data check: ``not_null`` on a column, or ``accepted_values`` with a domain."""
+
+    check: str
+    column: str
+    values: tuple = ()
+
+    def violation(self) -> Column:
+        c = F.col(self.column)
+        if self.check == "not_null":
+            return c.isNull()
+        if self.check == "accepted_values":
+            return ~c.isin(*self.values)
+        raise ValueError(self.check)
+
+
+def default_checks(rules: Rules = DEFAULT_RULES) -> list[Check]:
+    """Not-null and accepted values of the vendor and payment codes."""
+    doms = _domains(rules)
+    return [Check("not_null", "vendor_id"), Check("not_null", "payment_type"),
+            Check("accepted_values", "vendor_id", doms["vendor_id"]),
+            Check("accepted_values", "payment_type", doms["payment_type"])]
+
+
+def check_not_null(df: DataFrame, column: str) -> DataFrame:
+    """The rows violating a not-null check."""
+    return df.filter(F.col(column).isNull())
+
+
+def check_accepted_values(df: DataFrame, column: str, values) -> DataFrame:
+    """Rows per offending non-null value of ``column`` (null never offends)."""
+    c = F.col(column)
+    return df.filter(~c.isin(*values)).groupBy(c.alias("value")).agg(F.count(F.lit(1)).alias("n_records"))
+
+
+def quality_gate(staged: DataFrame, rules: Rules = DEFAULT_RULES, checks: list[Check] | None = None) -> DataFrame:
+    """Every check in one pass: one row per check with its violations and whether it passed.
 
     Every staged row counts, repeats included; a null never violates an accepted-values
-    check. One aggregate computes all four counts, then a stack turns them into rows.
+    check. One aggregate computes all counts (a single scan, pruned to the checked
+    columns), then an explode turns them into rows.
     """
-    doms = _domains(rules)
-    counts = staged.agg(
-        F.count_if(F.col("vendor_id").isNull()).alias("nn_vendor"),
-        F.count_if(F.col("payment_type").isNull()).alias("nn_payment"),
-        F.count_if(~F.col("vendor_id").isin(*doms["vendor_id"])).alias("av_vendor"),
-        F.count_if(~F.col("payment_type").isin(*doms["payment_type"])).alias("av_payment"),
-    )
-    rows = counts.select(F.explode(F.array(
-        F.struct(F.lit("not_null").alias("check"), F.lit("vendor_id").alias("column"), F.col("nn_vendor").alias("violations")),
-        F.struct(F.lit("not_null").alias("check"), F.lit("payment_type").alias("column"), F.col("nn_payment").alias("violations")),
-        F.struct(F.lit("accepted_values").alias("check"), F.lit("vendor_id").alias("column"), F.col("av_vendor").alias("violations")),
-        F.struct(F.lit("accepted_values").alias("check"), F.lit("payment_type").alias("column"), F.col("av_payment").alias("violations")),
-    )).alias("r")).select("r.*")
+    checks = checks or default_checks(rules)
+    counts = staged.agg(*[F.count_if(ch.violation()).alias(f"_c{i}") for i, ch in enumerate(checks)])
+    rows = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(ch.check).alias("check"), F.lit(ch.column).alias("column"),
+                 F.col(f"_c{i}").alias("violations")) for i, ch in enumerate(checks)])).alias("r")).select("r.*")
     return rows.select("check", "column", F.col("violations").cast("long").alias("violations"),
                        (F.col("violations") == 0).alias("passed"))
 

@@ -45,10 +45,36 @@ def rule_columns(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     }
 
 
+def _add_flag(trips: DataFrame, name: str, rules: Rules) -> DataFrame:
+    return trips.withColumn(name, _flag(rule_columns(rules)[name]))
+
+
+def flag_financial(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """+is_financial_valid: |total - (fare + extra + tip + tolls + tax + surcharge)| < 0.05."""
+    return _add_flag(trips, "is_financial_valid", rules)
+
+
+def flag_business(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """+is_business_valid: 0 <= distance < 200, 0 <= passengers <= 6, fare >= 0."""
+    return _add_flag(trips, "is_business_valid", rules)
+
+
+def flag_time(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """+is_time_valid: drop-off strictly after pickup, pickup year 2015 or 2016."""
+    return _add_flag(trips, "is_time_valid", rules)
+
+
+def flag_location(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """+is_location_valid: both ends inside the city bounding box, edges included."""
+    return _add_flag(trips, "is_location_valid", rules)
+
+
 def flag_trips(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the four 0/1 validity flags; a comparison involving null gives 0."""
-    rc = rule_columns(rules)
-    return trips.select("*", *[_flag(rc[f]).alias(f) for f in FLAG_COLUMNS])
+    out = trips
+    for step in (flag_financial, flag_business, flag_time, flag_location):
+        out = step(out, rules)
+    return out
 
 
 def all_valid() -> Column:

@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame
 
 from metermart.operators.dedup import dedup_trips
 from metermart.operators.enrich import enrich_trips
-from metermart.operators.mart import trip_mart
+from metermart.operators.mart import trip_mart, write_mart
 from metermart.operators.quality import enforce_gate, quality_gate
 from metermart.operators.staging import stage_trips
 from metermart.operators.validity import flag_trips, rejected_trips, valid_trips
 from metermart.rules import DEFAULT_RULES, Rules
-from metermart.schema import MART_KEYS
 from metermart.sources import store
 from metermart.sources.bronze import land_bronze
 
@@ -73,7 +72,7 @@ def publish_gold(staged: DataFrame, layout: Layout, mode: str = "strict",
     flagged = spark.read.parquet(silver_path)
     store.publish(rejected_trips(flagged), layout.anomalies, files=None)
     mart = trip_mart(enrich_trips(valid_trips(flagged)))
-    return store.publish(mart, layout.mart, files=mart_files, sort_by=MART_KEYS)
+    return write_mart(mart, layout.mart, files=mart_files)
 
 
 def build_trip_mart(sources: dict[str, DataFrame], layout: Layout, mode: str = "strict",
@@ -106,3 +105,26 @@ def build_trip_mart_from_text(lines: DataFrame, layout: Layout, mode: str = "str
     store.publish(quarantine(bronze), layout.quarantine, files=None)
     staged = stage_trip_text(bronze).drop("line_id")
     return publish_gold(staged, layout, mode, rules, mart_files)
+
+
+LAYER_VIEWS = ["staged_trips", "flagged_trips", "valid_trips", "enriched_trips", "trip_mart"]
+
+
+def register_layers(spark, layout: Layout, staged: DataFrame) -> dict[str, DataFrame]:
+    """Make each layer queryable by name in Spark SQL (temporary views).
+
+    ``staged_trips`` is the given staged frame; the others read the published silver and
+    mart of ``layout``, so SQL over them costs what the equivalent DataFrame code does.
+    """
+    flagged = spark.read.parquet(store.current_version(spark, layout.silver))
+    valid = valid_trips(flagged)
+    layers = {
+        "staged_trips": staged,
+        "flagged_trips": flagged,
+        "valid_trips": valid,
+        "enriched_trips": enrich_trips(valid),
+        "trip_mart": spark.read.parquet(store.current_version(spark, layout.mart)),
+    }
+    for name, df in layers.items():
+        df.createOrReplaceTempView(name)
+    return layers

@@ -190,3 +190,29 @@ def test_rerun_publishes_an_identical_mart(spark):
     assert second != first
     assert sorted(map(tuple, spark.read.parquet(second).collect())) == a
     assert store.current_version(spark, layout.mart) == second
+
+
+def test_single_rule_operators_and_generic_checks(spark):
+    from metermart.operators import quality, validity
+
+    staged = stage_trips(frame(spark, [trip(), trip(total_amount=13.35, vendor_id=None), trip(vendor_id=9)]))
+    f = validity.flag_financial(staged).select("is_financial_valid").collect()
+    assert [r[0] for r in f] == [1, 0, 1]
+    assert quality.check_not_null(staged, "vendor_id").count() == 1
+    assert [tuple(r) for r in quality.check_accepted_values(staged, "vendor_id", (1, 2)).collect()] == [(9, 1)]
+    gate = quality.quality_gate(staged, checks=[quality.Check("not_null", "vendor_id")]).collect()
+    assert [tuple(r) for r in gate] == [("not_null", "vendor_id", 1, False)]
+
+
+def test_layers_are_queryable_by_name(spark):
+    from metermart.operators.mart import read_mart
+    from metermart.plans.batch import register_layers
+
+    layout = Layout(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    build_trip_mart({"t": golden(spark)}, layout)
+    register_layers(spark, layout, stage_trips(golden(spark)))
+    assert spark.sql("SELECT count(*) FROM staged_trips").first()[0] == 8
+    assert spark.sql("SELECT count(*) FROM flagged_trips").first()[0] == 7
+    assert spark.sql("SELECT count(*) FROM valid_trips").first()[0] == 6
+    assert spark.sql("SELECT sum(total_corridas) FROM trip_mart").first()[0] == 6
+    assert read_mart(spark, layout.mart).count() == 5
