@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from metermart.functions.grid import has_position
 from metermart.functions.numeric import cents_mean, pct
 from metermart.functions.timefn import epoch_micros, month_start
-from metermart.operators.dedup import _nulls_last_struct
-from metermart.operators.reports import DEFAULT_END, DEFAULT_START, _as_date
+from metermart.operators.dedup import nulls_last_struct
+from metermart.operators.reports import DEFAULT_END, DEFAULT_START, as_date
 from metermart.operators.validity import all_valid, flag_digits, reconciliation_gap, rule_columns
 from metermart.rules import DEFAULT_RULES, Rules
 from metermart.schema import DEDUP_KEYS, FLAG_COLUMNS, STAGED_COLUMNS
@@ -133,7 +133,7 @@ def weekend_profile(enriched: DataFrame) -> DataFrame:
 
 def trip_weighted_kpis(enriched: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Headline KPIs per trip for pickups in the period (no filter without both bounds)."""
-    start, end = _as_date(start), _as_date(end)
+    start, end = as_date(start), as_date(end)
     rows = enriched
     if start is not None and end is not None:
         rows = rows.filter(F.col("pickup_time").cast("date").between(F.lit(start), F.lit(end)))
@@ -249,7 +249,7 @@ def dedup_order_impact(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     ok = F.coalesce(rc["is_financial_valid"] & rc["is_business_valid"] & rc["is_time_valid"]
                     & rc["is_location_valid"], F.lit(False))
     rest = [c for c in STAGED_COLUMNS if c not in DEDUP_KEYS]
-    order = _nulls_last_struct(rest)
+    order = nulls_last_struct(rest)
     with_ok = staged.withColumn("_ok", ok)
     agg = with_ok.groupBy(*DEDUP_KEYS).agg(
         F.min(F.struct(order.alias("o"), F.col("_ok").alias("ok"))).alias("_s"),

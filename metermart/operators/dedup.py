@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metermart.schema import DEDUP_KEYS, DEDUP_ORDER, STAGED_COLUMNS
+from metermart.schema import DEDUP_KEYS, STAGED_COLUMNS
 
 
-def _nulls_last_struct(cols: list[str]):
+def nulls_last_struct(cols: list[str]):
     """A struct whose natural order is the columns ascending with nulls last."""
     fields = []
     for i, c in enumerate(cols):
@@ -28,12 +28,8 @@ def dedup_trips(staged: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """
     keys = keys or DEDUP_KEYS
     rest = [c for c in STAGED_COLUMNS if c not in keys]
-    best = F.min(_nulls_last_struct(rest)).alias("_best")
+    best = F.min(nulls_last_struct(rest)).alias("_best")
     out = staged.groupBy(*keys).agg(best)
     picked = {c: F.col(f"_best.v{i}").alias(c) for i, c in enumerate(rest)}
     return out.select(*[picked[c] if c in picked else F.col(c) for c in STAGED_COLUMNS])
 
-
-def survivor_order_columns() -> list[str]:
-    """The fifteen columns that order a key's rows, in comparison order."""
-    return list(DEDUP_ORDER)

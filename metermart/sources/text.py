@@ -16,7 +16,6 @@ _DEC_RE = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 _TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 _KIND_OF_RAW = {raw: kind for _, raw, kind in STAGED}
-_STAGED_OF_RAW = {raw: staged for staged, raw, _ in STAGED}
 
 
 def trimmed(raw: Column) -> Column:
