@@ -238,6 +238,10 @@ def shift_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.shift_summary(period_mart(spark, folder))
 
 
+def vendor_shift_productivity(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.vendor_shift_productivity(period_mart(spark, folder))
+
+
 def hourly_speed_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hourly_speed_by_date(stored_mart(spark, folder))
 
@@ -328,6 +332,10 @@ def implausible_speed_trips(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.implausible_speed_trips(enriched(spark, folder))
 
 
+def airport_flat_fare_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.airport_flat_fare_summary(enriched(spark, folder))
+
+
 def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rejection_summary(flagged(spark, folder))
 

@@ -204,6 +204,22 @@ def implausible_speed_trips(enriched: DataFrame, max_mph: float = 60.0) -> DataF
             .select(*DEDUP_KEYS, "duracao_minutos", "speed_mph"))
 
 
+def airport_flat_fare_summary(enriched: DataFrame, rate_code: int = 2) -> DataFrame:
+    """Valid airport flat-rate trips per pickup month and vendor: trips, revenue, mean
+    fare, tolls, mean minutes, and their share of the month's valid trips."""
+    flat = F.col("rate_code_id") == rate_code
+    agg = enriched.groupBy(month_start("pickup_time").alias("month"), "vendor_id").agg(
+        F.count_if(flat).alias("trips"),
+        F.sum(F.when(flat, F.col("total_amount"))).cast("decimal(38,2)").alias("revenue"),
+        mean_double(F.when(flat, F.col("fare_amount"))).alias("avg_fare"),
+        F.sum(F.when(flat, F.col("tolls_amount"))).cast("decimal(38,2)").alias("tolls"),
+        mean_double(F.when(flat, F.col("duracao_minutos"))).alias("avg_minutes"),
+        _n().alias("_all"),
+    )
+    return (agg.filter(F.col("trips") > 0)
+            .withColumn("share_of_trips_pct", pct(F.col("trips"), F.col("_all"))).drop("_all"))
+
+
 def rejection_summary(flagged: DataFrame) -> DataFrame:
     """Trips and revenue per pickup month, vendor and combination of flags."""
     return flagged.groupBy(month_start("pickup_time").alias("pickup_month"), "vendor_id",
@@ -389,6 +405,16 @@ FROM enriched WHERE duracao_minutos > 180 OR trip_distance > 50""",
                CASE WHEN duracao_minutos > 0 THEN CAST(trip_distance AS DOUBLE) / duracao_minutos * 60 END AS speed_mph
         FROM enriched)
 SELECT * FROM s WHERE speed_mph > 60 OR (duracao_minutos = 0 AND trip_distance > 1)""",
+        "airport_flat_fare_summary": L + f"""
+SELECT {month} AS month, vendor_id, CAST(count(*) FILTER (WHERE rate_code_id = 2) AS BIGINT) AS trips,
+       CAST(sum(total_amount) FILTER (WHERE rate_code_id = 2) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(fare_amount) FILTER (WHERE rate_code_id = 2) AS DOUBLE)
+         / count(fare_amount) FILTER (WHERE rate_code_id = 2) AS avg_fare,
+       CAST(sum(tolls_amount) FILTER (WHERE rate_code_id = 2) AS DECIMAL(38,2)) AS tolls,
+       CAST(sum(duracao_minutos) FILTER (WHERE rate_code_id = 2) AS DOUBLE)
+         / count(duracao_minutos) FILTER (WHERE rate_code_id = 2) AS avg_minutes,
+       {pct_sql('count(*) FILTER (WHERE rate_code_id = 2)', 'count(*)')} AS share_of_trips_pct
+FROM enriched GROUP BY 1, 2 HAVING count(*) FILTER (WHERE rate_code_id = 2) > 0""",
         "rejection_summary": L + f"""
 SELECT {month} AS pickup_month, vendor_id,
        CAST(is_financial_valid AS VARCHAR) || CAST(is_business_valid AS VARCHAR)

@@ -37,6 +37,7 @@ CASES = {
     "hourly_vendor_pivot": (jobs.hourly_vendor_pivot, R.HOURLY_VENDOR_PIVOT_SQL),
     "daily_kpis": (jobs.daily_kpis, R.DAILY_KPIS_SQL),
     "shift_summary": (jobs.shift_summary, R.SHIFT_SUMMARY_SQL),
+    "vendor_shift_productivity": (jobs.vendor_shift_productivity, R.VENDOR_SHIFT_PRODUCTIVITY_SQL),
     "day_over_day_change": (jobs.day_over_day_change, R.DAY_OVER_DAY_CHANGE_SQL),
     "vendor_daily_rank": (jobs.vendor_daily_rank, R.VENDOR_DAILY_RANK_SQL),
     "cumulative_revenue": (jobs.cumulative_revenue, R.CUMULATIVE_REVENUE_SQL),
