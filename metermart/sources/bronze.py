@@ -46,15 +46,15 @@ def land_bronze(frames: dict[str, DataFrame], bronze_dir: str) -> str:
     return store.publish(union_by_name(frames), bronze_dir, files=None)
 
 
-def scan_csv(spark: SparkSession, paths: list[str], sep: str = ",") -> DataFrame:
-    """Read CSV files of possibly different headers, aligning columns by name.
+def scan_csv(spark: SparkSession, paths: list[str] | str, sep: str = ",") -> DataFrame:
+    """Read CSV files (paths or glob patterns) of possibly different headers, by column name.
 
     Files are grouped by their header line (read from each file's first line), one scan
     per distinct header, so the plan grows with the number of headers, not of files. All
     values are read as text; staging casts them.
     """
     groups: dict[str, list[str]] = {}
-    for p in paths:
+    for p in store.expand_files(spark, paths):
         groups.setdefault(store.first_line(spark, p), []).append(p)
     frames = {}
     for i, (_, files) in enumerate(sorted(groups.items())):

@@ -53,6 +53,23 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def expand_files(spark: SparkSession, patterns: list[str] | str) -> list[str]:
+    """Files matching glob patterns (or plain paths), expanded on the cluster file system."""
+    if isinstance(patterns, str):
+        patterns = [patterns]
+    out = []
+    for pattern in patterns:
+        fs, p = _fs(spark, pattern)
+        matches = fs.globStatus(p) or []
+        for st in matches:
+            if st.isDirectory():
+                out.extend(sorted(c.getPath().toString() for c in fs.listStatus(st.getPath())
+                                  if c.isFile() and not c.getPath().getName().startswith(("_", "."))))
+            else:
+                out.append(st.getPath().toString())
+    return sorted(set(out))
+
+
 def list_files_and_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

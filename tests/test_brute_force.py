@@ -201,6 +201,8 @@ def test_csv_scan_aligns_columns_by_name(spark, tmp_path_factory):
     for name, body in files.items():
         with open(os.path.join(d, name), "w") as fh:
             fh.write(body)
-    df = scan_csv(spark, [os.path.join(d, f) for f in sorted(files)])
-    rows = sorted(tuple(r) for r in df.select("VendorID", "fare_amount", "tip_amount", "RatecodeID", "note").collect())
-    assert rows == [("1", "10.0", "2.0", "1", None), ("2", "20.0", "3.0", "5", "x")]
+    for paths in ([os.path.join(d, f) for f in sorted(files)], os.path.join(d, "*.csv")):
+        df = scan_csv(spark, paths)
+        rows = sorted(tuple(r) for r in df.select("VendorID", "fare_amount", "tip_amount", "RatecodeID", "note").collect())
+        assert rows == [("1", "10.0", "2.0", "1", None), ("2", "20.0", "3.0", "5", "x")]
+

@@ -216,3 +216,41 @@ def test_layers_are_queryable_by_name(spark):
     assert spark.sql("SELECT count(*) FROM valid_trips").first()[0] == 6
     assert spark.sql("SELECT sum(total_corridas) FROM trip_mart").first()[0] == 6
     assert read_mart(spark, layout.mart).count() == 5
+
+
+def test_csv_header_drift_end_to_end(spark, tmp_path):
+    from metermart.schema import RAW_COLUMNS
+    from metermart.sources.bronze import scan_csv
+    from tests.fixtures import BASE
+
+    def write(name, cols, row_values):
+        with open(tmp_path / name, "w") as fh:
+            fh.write(",".join(cols) + "\n")
+            for vals in row_values:
+                fh.write(",".join("" if vals[c] is None else str(vals[c]) for c in cols) + "\n")
+
+    base = dict(BASE)
+    cols = list(RAW_COLUMNS)
+    swapped = cols[:]
+    i, j = swapped.index("fare_amount"), swapped.index("tip_amount")
+    swapped[i], swapped[j] = swapped[j], swapped[i]
+    # Made-up uploads: a reordered header with another spelling, one lacking a column, one extra.
+    write("a.csv", cols, [base])
+    write("b.csv", [c if c != "RatecodeID" else "RateCodeID" for c in swapped], [{**base, "RateCodeID": 1}])
+    write("c.csv", [c for c in cols if c != "improvement_surcharge"], [base])
+    write("d.csv", cols + ["note"], [{**base, "note": "x"}])
+    staged = stage_trips(scan_csv(spark, str(tmp_path / "*.csv")))
+    rows = staged.collect()
+    assert len(rows) == 4 and {r.fare_amount for r in rows} == {Decimal("10.00")}
+    assert {r.tip_amount for r in rows} == {Decimal("2.00")} and {r.rate_code_id for r in rows} == {1}
+    assert sorted(r.improvement_surcharge is None for r in rows) == [False, False, False, True]
+    assert "note" not in staged.columns
+    flags = flag_trips(dedup_trips(staged)).collect()
+    assert len(flags) == 1 and flags[0].is_financial_valid == 1
+
+    write("e.csv", [c for c in cols if c != "VendorID"], [base])
+    with pytest.raises(Exception):
+        stage_trips(scan_csv(spark, str(tmp_path / "e.csv")))
+    write("f.csv", cols, [{**base, "total_amount": "abc"}])
+    with pytest.raises(Exception):
+        stage_trips(scan_csv(spark, str(tmp_path / "f.csv"))).collect()
