@@ -53,9 +53,9 @@ def test_stream_results_survive_batching_and_restarts(spark):
 
     def run_all():
         s = feed.feed_stream(spark, stage, max_files_per_trigger=1)
-        feed.feed_dedup(s, f"{root}/dd/bronze", f"{root}/dd/out", f"{root}/dd/ck")
+        feed.feed_dedup(s, f"{root}/dd/bronze", f"{root}/dd/out", f"{root}/dd/ck", compact_after=2)
         s = feed.feed_stream(spark, stage, max_files_per_trigger=1)
-        feed.hourly_mart_stream(s, f"{root}/hm/bronze", f"{root}/hm/mart", f"{root}/hm/ck")
+        feed.hourly_mart_stream(s, f"{root}/hm/bronze", f"{root}/hm/mart", f"{root}/hm/ck", compact_after=2)
         s = feed.feed_stream(spark, stage, max_files_per_trigger=1)
         feed.quality_monitor(s, f"{root}/qm/out", f"{root}/qm/ck")
 
@@ -68,3 +68,8 @@ def test_stream_results_survive_batching_and_restarts(spark):
     check(store.read_current(spark, f"{root}/hm/mart"), feed.STREAMING_HOURLY_MART_SQL, folder)
     check(feed.read_quality_monitor(spark, f"{root}/qm/out"), feed.STREAMING_QUALITY_MONITOR_SQL, folder)
     assert duck(folder).execute("SELECT count(*) FROM trip_feed").fetchone()[0] == msgs.count()
+    # Dates touched by several batches were compacted, and readers saw each message once.
+    assert os.path.isdir(f"{root}/dd/bronze/_compactions")
+    landed = feed._bronze_for(spark, f"{root}/dd/bronze", [r[0] for r in msgs.select(
+        F.col("tpep_pickup_datetime").cast("date")).distinct().collect()])
+    assert landed.count() == msgs.count()
