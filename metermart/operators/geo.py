@@ -71,67 +71,58 @@ def od_cell_pagerank(flows: DataFrame, damping: float = 0.85, tol: float = 1e-7,
                      broadcast_limit: int = 1_000_000) -> DataFrame:
     """PageRank of grid cells over the trip-flow graph (edges weighted by trips).
 
-    Power iteration: r' = (1 - d)/n + d * (sum over in-edges of r(u) w(u,v)/out(u) + D/n)
-    where D is the rank held by cells without out-edges. Cells without out-edges get one
-    edge to a virtual cell, so one join of the edge table with the rank table and one
-    group by destination yield every cell's inflow and D together; a window over those
-    per-cell rows (bounded by the grid) spreads D. A step reads the rank table once, so
-    ``steps_per_job`` steps chain lazily; the rank table is then checkpointed to the
-    session's checkpoint folder (cutting lineage) and the change is checked. The rank
-    table is broadcast only when the cell count is within ``broadcast_limit``.
+    The rank r solves r = (1 - d)/n + d * (sum over in-edges of r(u) w(u,v)/out(u) + D/n),
+    D being the rank held by cells without out-edges. Both added terms are the same for
+    every cell, so r is proportional to the solution x of x = 1 + d * M x, where M spreads
+    each cell's value over its out-edges and drops it at cells without any; r = x / sum(x).
+    Iterating x needs no global quantity per step: a step is one join of the edge table
+    with the value table and one group by destination. ``steps_per_job`` steps chain
+    lazily, then the value table is checkpointed to the session's checkpoint folder
+    (cutting lineage) and the relative change is checked. The value table is broadcast only
+    when the cell count is within ``broadcast_limit``.
     """
-    sink = F.lit(-1).cast("long")
     edges_raw = flows.select(
         _cell_id(F.col("from_x"), F.col("from_y")).alias("src"),
         _cell_id(F.col("to_x"), F.col("to_y")).alias("dst"),
         F.col("trips").cast("double").alias("w"))
     out_w = edges_raw.groupBy("src").agg(F.sum("w").alias("ow"))
-    cells = (flows.select(_cell_id(F.col("from_x"), F.col("from_y")).alias("id"),
+    edges = (edges_raw.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("ow")).alias("p"))
+             .checkpoint(eager=True))
+    nodes = (flows.select(_cell_id(F.col("from_x"), F.col("from_y")).alias("id"),
                           F.col("from_x").alias("cell_x"), F.col("from_y").alias("cell_y"))
              .unionByName(flows.select(_cell_id(F.col("to_x"), F.col("to_y")).alias("id"),
                                        F.col("to_x").alias("cell_x"), F.col("to_y").alias("cell_y")))
-             .distinct())
-    nodes = (cells.join(out_w.select(F.col("src").alias("id"), F.lit(False).alias("_has_out")), "id", "left")
-             .select("id", "cell_x", "cell_y", F.col("_has_out").isNull().alias("dangling"))
-             .checkpoint(eager=True))
+             .distinct().checkpoint(eager=True))
     n = nodes.count()
     if n == 0:
         return nodes.select("cell_x", "cell_y", F.lit(0.0).alias("rank"))
-    edges = (edges_raw.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("ow")).alias("p"))
-             .unionByName(nodes.filter("dangling").select(F.col("id").alias("src"), sink.alias("dst"),
-                                                            F.lit(1.0).alias("p")))
-             .checkpoint(eager=True))
-    node_rows = nodes.select(F.col("id").alias("dst"), F.lit(0.0).alias("v"), "dangling")
     small = n <= broadcast_limit
-    base = (1.0 - damping) / n
-
-    def step(ranks: DataFrame) -> DataFrame:
-        rk = ranks.select(F.col("id").alias("src"), "r")
-        rk = F.broadcast(rk) if small else rk
-        inflow = edges.join(rk, "src").select("dst", (F.col("p") * F.col("r")).alias("v"),
-                                              F.lit(False).alias("dangling"))
-        per_cell = inflow.unionByName(node_rows).groupBy("dst").agg(
-            F.sum("v").alias("c"), F.max("dangling").alias("dangling"))
-        d_mass = F.coalesce(F.max(F.when(F.col("dst") == -1, F.col("c"))).over(Window.partitionBy()), F.lit(0.0))
-        return (per_cell.withColumn("_d", d_mass).filter(F.col("dst") != -1)
-                .select(F.col("dst").alias("id"), "dangling",
-                        (F.lit(base) + damping * (F.col("c") + F.col("_d") / n)).alias("r")))
-
-    ranks = nodes.select("id", "dangling", F.lit(1.0 / n).alias("r"))
+    zero = nodes.select(F.col("id").alias("dst"), F.lit(0.0).alias("v"))
+
+    def step(x: DataFrame) -> DataFrame:
+        xs = x.select(F.col("id").alias("src"), "x")
+        xs = F.broadcast(xs) if small else xs
+        inflow = edges.join(xs, "src").select("dst", (F.col("p") * F.col("x")).alias("v"))
+        per_cell = inflow.unionByName(zero).groupBy("dst").agg(F.sum("v").alias("c"))
+        return per_cell.select(F.col("dst").alias("id"), (1.0 + damping * F.col("c")).alias("x"))
+
+    x = nodes.select("id", F.lit(1.0).alias("x"))
     done = 0
     while done < max_iter:
-        new = ranks
+        new = x
         for _ in range(steps_per_job - 1):
             new = step(new)
         prev = new.checkpoint(eager=True)
         new = step(prev).checkpoint(eager=True)
         done += steps_per_job
-        delta = (new.join(prev.select("id", F.col("r").alias("r_old")), "id")
-                 .agg(F.sum(F.abs(F.col("r") - F.col("r_old")))).first()[0])
-        ranks = new
-        if delta < tol:
+        stats = (new.join(prev.select("id", F.col("x").alias("x_old")), "id")
+                 .agg(F.sum(F.abs(F.col("x") - F.col("x_old"))).alias("delta"), F.sum("x").alias("total"))
+                 .first())
+        x = new
+        if stats["delta"] / stats["total"] < tol:
             break
-    return nodes.join(ranks.select("id", "r"), "id").select("cell_x", "cell_y", F.col("r").alias("rank"))
+    total = x.agg(F.sum("x")).first()[0]
+    return nodes.join(x, "id").select("cell_x", "cell_y", (F.col("x") / total).alias("rank"))
 
 
 def pickup_points(enriched: DataFrame) -> DataFrame:
