@@ -10,17 +10,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from metermart.operators.dedup import dedup_trips
 from metermart.operators.enrich import enrich_trips
 from metermart.operators.mart import trip_mart, write_mart
-from metermart.operators.quality import enforce_gate, quality_gate
-from metermart.operators.staging import stage_trips
+from metermart.operators.quality import enforce_gate, gate_metrics, gate_rows, quality_gate
+from metermart.operators.staging import stage_trips, staged_exprs
 from metermart.operators.validity import flag_trips, rejected_trips, valid_trips
 from metermart.rules import DEFAULT_RULES, Rules
+from metermart.schema import STAGED_COLUMNS
 from metermart.sources import store
-from metermart.sources.bronze import land_bronze
+from metermart.sources.bronze import union_by_name
 
 
 def flagged_layer(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -64,10 +65,14 @@ class Layout:
 
 
 def publish_gold(staged: DataFrame, layout: Layout, mode: str = "strict",
-                 rules: Rules = DEFAULT_RULES, mart_files: int = 1) -> str:
-    """Gate the staged rows, write silver, then the mart and the anomalies; return mart path."""
+                 rules: Rules = DEFAULT_RULES, mart_files: int = 1, gate: list[tuple] | None = None) -> str:
+    """Gate the staged rows, write silver, then the mart and the anomalies; return mart path.
+
+    ``gate`` holds report rows gathered earlier (while landing bronze); without it the
+    gate runs as its own aggregate over ``staged``.
+    """
     spark = staged.sparkSession
-    enforce_gate(quality_gate(staged, rules), mode)
+    enforce_gate(gate if gate is not None else quality_gate(staged, rules), mode)
     silver_path = store.publish(flagged_layer(staged, rules), layout.silver, files=None)
     flagged = spark.read.parquet(silver_path)
     store.publish(rejected_trips(flagged), layout.anomalies, files=None)
@@ -79,15 +84,20 @@ def build_trip_mart(sources: dict[str, DataFrame], layout: Layout, mode: str = "
                     rules: Rules = DEFAULT_RULES, mart_files: int = 1) -> str:
     """Run the whole batch job over raw trip exports and return the published mart's path.
 
-    Land bronze (sources untouched), stage it, evaluate the gate before anything is written
-    past bronze (strict mode raises and writes no mart), then write silver, anomalies and
-    the mart. Every write publishes a new version atomically, so readers never see a
+    Land bronze (sources untouched) while observing the gate's four counts on the staged
+    values, evaluate the gate before anything is written past bronze (strict mode raises
+    and writes no mart), then stage bronze and write silver, anomalies and the mart. Every write publishes a new version atomically, so readers never see a
     partial table and a rerun after a stop yields an identical mart.
     """
     spark = next(iter(sources.values())).sparkSession
-    bronze_path = land_bronze(sources, layout.bronze)
+    raw = union_by_name(sources)
+    staged_cols = {c: e for c, e in zip(STAGED_COLUMNS, staged_exprs(raw))}
+    observation = Observation("quality_gate")
+    bronze_path = store.publish(raw.observe(observation, *gate_metrics(staged_cols, rules)),
+                                layout.bronze, files=None)
+    gate = gate_rows(observation.get, rules)
     staged = stage_trips(spark.read.parquet(bronze_path))
-    return publish_gold(staged, layout, mode, rules, mart_files)
+    return publish_gold(staged, layout, mode, rules, mart_files, gate=gate)
 
 
 def build_trip_mart_from_text(lines: DataFrame, layout: Layout, mode: str = "strict",
