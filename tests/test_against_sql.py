@@ -95,3 +95,33 @@ def test_land_bronze_matches_sql(spark):
 
     folder = data_dir("sf0.01")
     check(jobs.land_bronze(spark, folder), LAND_BRONZE_SQL, folder)
+
+
+ODD_CASES = ["stage_trips", "dedup_trips", "flag_trips", "enrich_trips", "rejected_trips", "quality_gate",
+             "duplicate_report", "build_trip_mart", "kpi_summary", "hourly_profile", "payment_summary"]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_odd_rows_match_sql(spark, name):
+    import os
+
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables")
+    fn, sql = CASES[name]
+    check(fn(spark, folder), sql, folder)
+
+
+def test_odd_text_and_feed_match_sql(spark):
+    import os
+
+    from metermart.sources import text
+    from metermart.streaming import feed
+
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables")
+    check(jobs.stage_trip_text(spark, folder), text.STAGE_TRIP_TEXT_SQL, folder)
+    check(jobs.cast_failure_report(spark, folder), text.CAST_FAILURE_REPORT_SQL, folder)
+    check(jobs.streaming_feed_dedup(spark, folder), feed.STREAMING_FEED_DEDUP_SQL, folder)
+    check(jobs.streaming_hourly_mart(spark, folder), feed.STREAMING_HOURLY_MART_SQL, folder)
