@@ -1,15 +1,17 @@
 """Runnable jobs: each takes a SparkSession and a folder of trip tables.
 
 The folder holds ``meter_trips``, ``meter_trips_2015``, ``trip_feed`` and ``trip_text`` as
-``<name>.parquet`` datasets. Jobs that write tables put them under the shared folder named
-by ``spark.checkpoint.dir`` (see ``metermart.sources.store.storage_root``), in a subfolder
-keyed by the input files, so reports reuse the mart that the batch job published for the
-same input instead of rebuilding it.
+``<name>.parquet`` datasets. Jobs that write tables put them under the shared warehouse
+(see ``metermart.sources.store.storage_root``), in a subfolder keyed by the input files and
+this library's code. The batch job publishes bronze, silver (deduplicated, flagged trips),
+anomalies and the mart there; analyses read silver and reports read the mart published for
+the same input, running the batch job first when nothing is published yet.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,15 +21,14 @@ from metermart.operators.staging import stage_trips as _stage
 from metermart.operators.validity import rejected_trips as _rejected
 from metermart.operators.validity import valid_trips as _valid
 from metermart.plans import batch
+from metermart.schema import STAGED_COLUMNS
 from metermart.sources import store
 from metermart.sources.bronze import union_by_name
-from metermart.schema import STAGED_COLUMNS
 from metermart.sources.tables import METER_TABLES, read_table, table_path
 
+
 def _code_version() -> str:
     """A hash of this library's source, so tables written by other code are never reused."""
-    import os
-
     h = hashlib.sha1()
     base = os.path.dirname(os.path.abspath(__file__))
     for d, _, files in sorted(os.walk(base)):
