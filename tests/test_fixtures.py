@@ -254,3 +254,37 @@ def test_csv_header_drift_end_to_end(spark, tmp_path):
     write("f.csv", cols, [{**base, "total_amount": "abc"}])
     with pytest.raises(Exception):
         stage_trips(scan_csv(spark, str(tmp_path / "f.csv"))).collect()
+
+
+def test_anomaly_scores_single_out_a_planted_outlier(spark):
+    from metermart.operators.anomalies import trip_anomaly_scores
+
+    rows = []
+    for i in range(60):
+        # Made-up ordinary trips: 1.5 to 3 miles, about 3.6 dollars a mile, 10 to 14 minutes.
+        miles = 1.5 + (i % 7) * 0.25
+        fare = round(2.5 + miles * 2.5, 2)
+        start = dt.datetime(2016, 1, 4, 8, 0) + dt.timedelta(minutes=i)
+        rows.append(trip(pickup_time=start, dropoff_time=start + dt.timedelta(minutes=10 + i % 5),
+                         trip_distance=miles, fare_amount=fare, total_amount=round(fare + 3.3, 2)))
+    # Made-up outlier: a short ride charged like a long one.
+    rows.append(trip(pickup_time=ts("2016-01-04 10:00:00"), dropoff_time=ts("2016-01-04 10:12:00"),
+                     trip_distance=1.0, fare_amount=180.0, total_amount=183.3))
+    scores = trip_anomaly_scores(dedup_trips(stage_trips(frame(spark, rows)))).collect()
+    top = max(scores, key=lambda r: r.anomaly_score)
+    assert top.total_amount == Decimal("183.30") and top.is_anomaly
+    assert sum(r.is_anomaly for r in scores) <= 3
+
+
+def test_dashboard_bundle_skips_an_empty_period(spark):
+    from metermart.plans.dashboard import refresh_dashboard
+
+    mart = mart_from_staged(stage_trips(golden(spark)))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    full = {r.report: (r.produced, r.rows) for r in refresh_dashboard(spark, mart, f"{out}/q1").collect()}
+    assert full["kpi_summary"] == (True, 1) and full["hourly_profile"] == (True, 3)
+    assert full["weekday_profile"] == (True, 2) and full["payment_summary"] == (True, 4)
+    june = {r.report: (r.produced, r.rows) for r in refresh_dashboard(
+        spark, mart, f"{out}/june", dt.date(2016, 6, 1), dt.date(2016, 6, 30)).collect()}
+    assert june["kpi_summary"] == (True, 1)
+    assert all(not produced for name, (produced, _) in june.items() if name != "kpi_summary")
