@@ -73,7 +73,7 @@ def publish_gold(staged: DataFrame, layout: Layout, mode: str = "strict",
     """
     spark = staged.sparkSession
     enforce_gate(gate if gate is not None else quality_gate(staged, rules), mode)
-    silver_path = store.publish(flagged_layer(staged, rules), layout.silver, files=None)
+    silver_path = store.publish(flagged_layer(staged, rules), layout.silver, files=None, sort_by=["pickup_time"])
     flagged = spark.read.parquet(silver_path)
     store.publish(rejected_trips(flagged), layout.anomalies, files=None)
     mart = trip_mart(enrich_trips(valid_trips(flagged)))
@@ -84,8 +84,8 @@ def build_trip_mart(sources: dict[str, DataFrame], layout: Layout, mode: str = "
                     rules: Rules = DEFAULT_RULES, mart_files: int = 1) -> str:
     """Run the whole batch job over raw trip exports and return the published mart's path.
 
-    Land bronze (sources untouched) while observing the gate's four counts on the staged
-    values, evaluate the gate before anything is written past bronze (strict mode raises
+    Land bronze (sources untouched; each file sorted by pickup time so that date-range
+    reads skip row groups) while observing the gate's four counts on the staged values, evaluate the gate before anything is written past bronze (strict mode raises
     and writes no mart), then stage bronze and write silver, anomalies and the mart. Every write publishes a new version atomically, so readers never see a
     partial table and a rerun after a stop yields an identical mart.
     """
@@ -94,7 +94,7 @@ def build_trip_mart(sources: dict[str, DataFrame], layout: Layout, mode: str = "
     staged_cols = {c: e for c, e in zip(STAGED_COLUMNS, staged_exprs(raw))}
     observation = Observation("quality_gate")
     bronze_path = store.publish(raw.observe(observation, *gate_metrics(staged_cols, rules)),
-                                layout.bronze, files=None)
+                                layout.bronze, files=None, sort_by=["tpep_pickup_datetime"])
     gate = gate_rows(observation.get, rules)
     staged = stage_trips(spark.read.parquet(bronze_path))
     return publish_gold(staged, layout, mode, rules, mart_files, gate=gate)

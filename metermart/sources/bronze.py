@@ -41,9 +41,10 @@ def land_bronze(frames: dict[str, DataFrame], bronze_dir: str) -> str:
     """Write the union of the sources as the new version of the bronze table.
 
     Sources are only read. The landing replaces any earlier one atomically; a rerun after
-    a stop writes the same rows again.
+    a stop writes the same rows again. Each task sorts its rows by pickup time (no
+    shuffle), so Parquet row-group statistics let date-range reads skip most of a file.
     """
-    return store.publish(union_by_name(frames), bronze_dir, files=None)
+    return store.publish(union_by_name(frames), bronze_dir, files=None, sort_by=["tpep_pickup_datetime"])
 
 
 def scan_csv(spark: SparkSession, paths: list[str] | str, sep: str = ",") -> DataFrame:
