@@ -110,7 +110,10 @@ def tip_classifier(enriched: DataFrame, model_path: str | None = None, num_trees
             .withColumn("label", (F.col("tip_amount") > 0).cast("double")))
     data = _assemble(card, TIP_FEATURES)
     train, test = _split(data)
-    model = RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, seed=7).fit(train)
+    fitted = RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, seed=7).fit(train)
+    # Score with a copy: the fitted model keeps a training summary that refers to the
+    # session, which stops serializing once the session has used DataFrame.observe.
+    model = fitted.copy()
     p = F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-15)), F.lit(1 - 1e-15))
     scored = model.transform(test).withColumn("p_tip", vector_to_array("probability")[1])
     if model_path:

@@ -72,25 +72,9 @@ def quality_gate(staged: DataFrame, rules: Rules = DEFAULT_RULES, checks: list[C
                        (F.col("violations") == 0).alias("passed"))
 
 
-def gate_metrics(columns: dict[str, Column], rules: Rules = DEFAULT_RULES,
-                 checks: list[Check] | None = None) -> list[Column]:
-    """The gate's violation counts as aggregate expressions over ``columns`` (staged name ->
-    expression), for ``DataFrame.observe``: the counts are then gathered while another
-    action (the bronze write) scans the rows, with no scan of their own."""
-    checks = checks or default_checks(rules)
-    return [F.count_if(ch.violation(columns[ch.column])).alias(f"_c{i}") for i, ch in enumerate(checks)]
-
-
-def gate_rows(values: dict, rules: Rules = DEFAULT_RULES, checks: list[Check] | None = None) -> list[tuple]:
-    """The gate report rows (check, column, violations, passed) from observed counts."""
-    checks = checks or default_checks(rules)
-    return [(ch.check, ch.column, int(values[f"_c{i}"]), int(values[f"_c{i}"]) == 0)
-            for i, ch in enumerate(checks)]
-
-
 def enforce_gate(report: DataFrame | list[tuple], mode: str = "strict") -> list[tuple]:
-    """Evaluate the gate (a report DataFrame, one small action, or report rows already
-    gathered). Strict mode raises on any failed check; warn mode returns the rows."""
+    """Evaluate the gate (a report DataFrame, one small action, or its rows). Strict mode
+    raises on any failed check; warn mode returns the rows."""
     if mode not in ("strict", "warn"):
         raise ValueError("mode must be 'strict' or 'warn'")
     rows = report if isinstance(report, list) else [tuple(r) for r in report.collect()]
