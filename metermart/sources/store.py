@@ -189,10 +189,34 @@ def new_attempt(parent_dir: str, key: str) -> str:
     return path
 
 
+_COMPACT_KEY = "batch_id=compact"
+
+
+def latest_compaction(spark: SparkSession, parent_dir: str) -> tuple[int, str] | None:
+    """(highest batch id merged, folder) of the newest committed compaction of partials."""
+    best = None
+    for a in list_dirs(spark, f"{parent_dir}/{_COMPACT_KEY}"):
+        upto = a.removeprefix("attempt=").split("-", 1)[0]
+        path = f"{parent_dir}/{_COMPACT_KEY}/{a}"
+        if upto.isdigit() and exists(spark, f"{path}/_SUCCESS") and (best is None or int(upto) > best[0]):
+            best = (int(upto), path)
+    return best
+
+
 def committed_attempts(spark: SparkSession, parent_dir: str) -> list[str]:
-    """One committed attempt folder per key under ``parent_dir`` (the earliest of each)."""
-    chosen = []
+    """One committed attempt folder per key under ``parent_dir`` (the earliest of each).
+
+    Keys ``batch_id=<n>`` covered by the newest compaction are replaced by it.
+    """
+    compaction = latest_compaction(spark, parent_dir)
+    covered = compaction[0] if compaction else -1
+    chosen = [compaction[1]] if compaction else []
     for key in list_dirs(spark, parent_dir):
+        if key == _COMPACT_KEY:
+            continue
+        n = key.removeprefix("batch_id=")
+        if n.isdigit() and int(n) <= covered:
+            continue
         for a in list_dirs(spark, f"{parent_dir}/{key}"):
             if a.startswith("attempt=") and exists(spark, f"{parent_dir}/{key}/{a}/_SUCCESS"):
                 chosen.append(f"{parent_dir}/{key}/{a}")
@@ -200,6 +224,26 @@ def committed_attempts(spark: SparkSession, parent_dir: str) -> list[str]:
     return chosen
 
 
+def compact_attempts(spark: SparkSession, parent_dir: str, merge, min_keys: int = 64) -> str | None:
+    """Merge the committed partials into one compaction once ``min_keys`` have piled up.
+
+    ``merge`` re-aggregates partial rows (sums, maxima), so merging a compaction with newer
+    partials later gives the same result. The compaction is a new attempt folder; nothing
+    is deleted, and an unfinished one (no ``_SUCCESS``) is ignored.
+    """
+    paths = committed_attempts(spark, parent_dir)
+    if len(paths) < min_keys:
+        return None
+    ids = [int(p.rsplit("/batch_id=", 1)[1].split("/", 1)[0]) for p in paths if f"/{_COMPACT_KEY}/" not in p]
+    if not ids:
+        return None
+    parts = spark.read.option("basePath", parent_dir).parquet(*paths).drop("batch_id", "attempt")
+    target = new_attempt(parent_dir, _COMPACT_KEY).replace("attempt=", f"attempt={max(ids):020d}-", 1)
+    _MADE_THIS_RUN.add(target)
+    merge(parts).coalesce(1).write.parquet(target)
+    return target
+
+
 def read_attempts(spark: SparkSession, parent_dir: str, schema=None) -> DataFrame | None:
     """The union of one committed attempt per key, with ``key=value`` folders as columns."""
     paths = committed_attempts(spark, parent_dir)
@@ -218,23 +262,42 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def publish_partitions(df: DataFrame, table_dir: str, partition_col: str) -> str:
+_FULL = "-full"
+
+
+def publish_partitions(df: DataFrame, table_dir: str, partition_col: str, full: bool = False) -> str:
     """Write ``df`` as a new delta ``delta=<id>`` holding whole partitions of ``partition_col``.
 
     Readers (``read_latest_partitions``) take each partition from the newest committed
     delta that holds it, so a delta replaces its partitions without deleting anything.
+    A ``full`` delta holds every partition (a snapshot): readers ignore older deltas.
     """
-    target = f"{table_dir}/delta={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    target = f"{table_dir}/delta={time.time_ns():020d}-{uuid.uuid4().hex[:8]}{_FULL if full else ''}"
     _MADE_THIS_RUN.add(target)
     df.write.partitionBy(partition_col).parquet(target)
     return target
 
 
+def _live_deltas(spark: SparkSession, table_dir: str) -> list[str]:
+    """Committed deltas from the newest full snapshot on, oldest first."""
+    deltas = [d for d in list_dirs(spark, table_dir)
+              if d.startswith("delta=") and exists(spark, f"{table_dir}/{d}/_SUCCESS")]
+    fulls = [i for i, d in enumerate(deltas) if d.endswith(_FULL)]
+    return deltas[fulls[-1]:] if fulls else deltas
+
+
+def snapshot_partitions(spark: SparkSession, table_dir: str, partition_col: str, min_deltas: int = 64) -> str | None:
+    """Write a full snapshot once ``min_deltas`` deltas have piled up since the last one."""
+    if len(_live_deltas(spark, table_dir)) < min_deltas:
+        return None
+    current = read_latest_partitions(spark, table_dir, partition_col)
+    return publish_partitions(current, table_dir, partition_col, full=True)
+
+
 def read_latest_partitions(spark: SparkSession, table_dir: str, partition_col: str) -> DataFrame | None:
     """Every partition of a delta table, each from the newest committed delta holding it."""
     prefix = f"{partition_col}="
-    deltas = [d for d in list_dirs(spark, table_dir)
-              if d.startswith("delta=") and exists(spark, f"{table_dir}/{d}/_SUCCESS")]
+    deltas = _live_deltas(spark, table_dir)
     chosen: dict[str, str] = {}
     for v in reversed(deltas):
         for part in list_dirs(spark, f"{table_dir}/{v}"):

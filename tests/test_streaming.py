@@ -57,7 +57,7 @@ def test_stream_results_survive_batching_and_restarts(spark):
         s = feed.feed_stream(spark, stage, max_files_per_trigger=1)
         feed.hourly_mart_stream(s, f"{root}/hm/bronze", f"{root}/hm/mart", f"{root}/hm/ck", compact_after=2)
         s = feed.feed_stream(spark, stage, max_files_per_trigger=1)
-        feed.quality_monitor(s, f"{root}/qm/out", f"{root}/qm/ck")
+        feed.quality_monitor(s, f"{root}/qm/out", f"{root}/qm/ck", compact_after=2)
 
     deliver([3, 2])
     run_all()
@@ -70,6 +70,8 @@ def test_stream_results_survive_batching_and_restarts(spark):
     assert duck(folder).execute("SELECT count(*) FROM trip_feed").fetchone()[0] == msgs.count()
     # Dates touched by several batches were compacted, and readers saw each message once.
     assert os.path.isdir(f"{root}/dd/bronze/_compactions")
+    assert os.path.isdir(f"{root}/qm/out/batch_id=compact")
+    assert any(d.endswith("-full") for d in os.listdir(f"{root}/dd/out"))
     landed = feed._bronze_for(spark, f"{root}/dd/bronze", [r[0] for r in msgs.select(
         F.col("tpep_pickup_datetime").cast("date")).distinct().collect()])
     assert landed.count() == msgs.count()
