@@ -53,3 +53,15 @@ def test_minute_boundaries_ignore_seconds_and_zone(spark):
             assert r.m == r.want
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_command_line_runs_a_job(spark, capsys):
+    import os
+
+    from metermart.__main__ import job_names, main
+
+    names = job_names()
+    assert {"build_trip_mart", "kpi_summary", "streaming_hourly_mart", "pickup_kmeans"} <= set(names)
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    assert main(["period_is_empty", folder]) == 0
+    assert "period_is_empty: 1 rows" in capsys.readouterr().out
