@@ -17,19 +17,20 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from metermart import jobs
 from metermart.settings import apply_cluster_settings
 
 
 def job_names() -> list[str]:
-    """Every public job of ``metermart.jobs`` taking (spark, folder)."""
+    """Every public job of ``metermart.jobs`` taking (spark, folder) and returning a DataFrame."""
     names = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "folder"]:
+        sig = inspect.signature(fn)
+        if list(sig.parameters) == ["spark", "folder"] and sig.return_annotation in ("DataFrame", DataFrame):
             names.append(name)
     return sorted(names)
 
