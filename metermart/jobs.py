@@ -333,6 +333,10 @@ def implausible_speed_trips(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.implausible_speed_trips(enriched(spark, folder))
 
 
+def payment_method_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.payment_method_trend(enriched(spark, folder))
+
+
 def airport_flat_fare_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.airport_flat_fare_summary(enriched(spark, folder))
 

@@ -204,6 +204,20 @@ def implausible_speed_trips(enriched: DataFrame, max_mph: float = 60.0) -> DataF
             .select(*DEDUP_KEYS, "duracao_minutos", "speed_mph"))
 
 
+def payment_method_trend(enriched: DataFrame) -> DataFrame:
+    """Weekly share of card, cash and other payment codes among valid trips.
+
+    Weeks start on Monday (``trunc`` of the pickup date); every code other than 1 (card)
+    and 2 (cash), null included, is 'other'. The share divides by the week's total, a
+    window over at most three aggregated rows per week.
+    """
+    p = F.col("payment_type")
+    group = F.when(p == 1, "card").when(p == 2, "cash").otherwise("other")
+    agg = enriched.groupBy(F.trunc(F.col("pickup_time").cast("date"), "week").alias("week"),
+                           group.alias("payment_group")).agg(_n().alias("trips"))
+    return agg.withColumn("share_pct", pct(F.col("trips"), F.sum("trips").over(Window.partitionBy("week"))))
+
+
 def airport_flat_fare_summary(enriched: DataFrame, rate_code: int = 2) -> DataFrame:
     """Valid airport flat-rate trips per pickup month and vendor: trips, revenue, mean
     fare, tolls, mean minutes, and their share of the month's valid trips."""
@@ -405,6 +419,13 @@ FROM enriched WHERE duracao_minutos > 180 OR trip_distance > 50""",
                CASE WHEN duracao_minutos > 0 THEN CAST(trip_distance AS DOUBLE) / duracao_minutos * 60 END AS speed_mph
         FROM enriched)
 SELECT * FROM s WHERE speed_mph > 60 OR (duracao_minutos = 0 AND trip_distance > 1)""",
+        "payment_method_trend": L + f"""
+, g AS (SELECT CAST(date_trunc('week', CAST(pickup_time AS DATE)) AS DATE) AS week,
+               CASE WHEN payment_type = 1 THEN 'card' WHEN payment_type = 2 THEN 'cash' ELSE 'other' END
+                 AS payment_group,
+               CAST(count(*) AS BIGINT) AS trips
+        FROM enriched GROUP BY 1, 2)
+SELECT *, {pct_sql('trips', 'sum(trips) OVER (PARTITION BY week)')} AS share_pct FROM g""",
         "airport_flat_fare_summary": L + f"""
 SELECT {month} AS month, vendor_id, CAST(count(*) FILTER (WHERE rate_code_id = 2) AS BIGINT) AS trips,
        CAST(sum(total_amount) FILTER (WHERE rate_code_id = 2) AS DECIMAL(38,2)) AS revenue,
