@@ -279,11 +279,19 @@ def publish_partitions(df: DataFrame, table_dir: str, partition_col: str, full:
 
 
 def _live_deltas(spark: SparkSession, table_dir: str) -> list[str]:
-    """Committed deltas from the newest full snapshot on, oldest first."""
-    deltas = [d for d in list_dirs(spark, table_dir)
-              if d.startswith("delta=") and exists(spark, f"{table_dir}/{d}/_SUCCESS")]
-    fulls = [i for i, d in enumerate(deltas) if d.endswith(_FULL)]
-    return deltas[fulls[-1]:] if fulls else deltas
+    """Committed deltas from the newest committed full snapshot on, oldest first.
+
+    Walks back from the newest delta and stops at that snapshot, so the commit checks are
+    bounded by the deltas written since it, not by the table's whole history.
+    """
+    live = []
+    for d in reversed([d for d in list_dirs(spark, table_dir) if d.startswith("delta=")]):
+        if not exists(spark, f"{table_dir}/{d}/_SUCCESS"):
+            continue
+        live.append(d)
+        if d.endswith(_FULL):
+            break
+    return list(reversed(live))
 
 
 def snapshot_partitions(spark: SparkSession, table_dir: str, partition_col: str, min_deltas: int = 64) -> str | None:
