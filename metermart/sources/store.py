@@ -126,8 +126,21 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    versions = committed_versions(spark, table_dir)
-    return f"{table_dir}/{versions[-1]}" if versions else None
+    """The newest committed version, found walking back from the newest folder."""
+    for v in reversed(list_dirs(spark, table_dir)):
+        if v.startswith(_VERSION_PREFIX) and exists(spark, f"{table_dir}/{v}/_SUCCESS"):
+            return f"{table_dir}/{v}"
+    return None
+
+
+def _recent_committed(spark: SparkSession, table_dir: str, n: int) -> set[str]:
+    recent = []
+    for v in reversed(list_dirs(spark, table_dir)):
+        if len(recent) == n:
+            break
+        if v.startswith(_VERSION_PREFIX) and exists(spark, f"{table_dir}/{v}/_SUCCESS"):
+            recent.append(v)
+    return set(recent)
 
 
 def publish(df: DataFrame, table_dir: str, files: int | None = 1,
@@ -160,7 +173,7 @@ def _cleanup(spark: SparkSession, table_dir: str, keep: str) -> None:
     The newest committed versions stay, so a reader that listed the table a moment ago
     can still finish.
     """
-    recent = set(sorted(committed_versions(spark, table_dir))[-_KEEP_VERSIONS:])
+    recent = _recent_committed(spark, table_dir, _KEEP_VERSIONS)
     for v in list_dirs(spark, table_dir):
         path = f"{table_dir}/{v}"
         if v != keep and v not in recent and v < keep and path in _MADE_THIS_RUN:
