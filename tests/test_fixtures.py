@@ -288,3 +288,18 @@ def test_dashboard_bundle_skips_an_empty_period(spark):
         spark, mart, f"{out}/june", dt.date(2016, 6, 1), dt.date(2016, 6, 30)).collect()}
     assert june["kpi_summary"] == (True, 1)
     assert all(not produced for name, (produced, _) in june.items() if name != "kpi_summary")
+
+
+def test_readers_skip_an_interrupted_version(spark):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = store.publish(spark.range(3).toDF("x"), table)
+    # A write that stopped before its commit: files but no _SUCCESS marker.
+    broken = os.path.join(table, "v-99999999999999999999-stopped")
+    spark.range(100).toDF("x").write.parquet(broken)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    assert store.current_version(spark, table) == first
+    assert store.read_current(spark, table).count() == 3
+    second = store.publish(spark.range(5).toDF("x"), table)
+    assert store.current_version(spark, table) == second
+    assert store.read_current(spark, table).count() == 5
+    assert os.path.isdir(broken)
