@@ -5,11 +5,13 @@ Every function takes the session and a folder of ``<table>.parquet`` datasets.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metermart.llm import credentials, exact_dedup, simhash
-from metermart.llm.common import working_folder
+from metermart.llm import byte_bpe, credentials, exact_dedup, reshard, simhash
+from metermart.llm.common import text_of, working_folder, written
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +28,16 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
                         credentials.span_list(F.col("spans")).alias("spans"), count("linked"))
 
 
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids in the multilingual vocabulary of $TOKENIZER_DIR, and the decoded text, as digests."""
+    bpe = byte_bpe.ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = _documents(spark, folder).select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays, from a new digest index over all documents."""
     index = exact_dedup.DigestIndex(spark, working_folder(spark, "digest-index"),
@@ -38,3 +50,18 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest identifier of its near-duplicate group."""
     return simhash.near_duplicates(_documents(spark, folder)).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves documents that lie sharded by source into eight shards of near equal bytes.
+
+    Sources differ widely in size, so the old shards do too; as few bytes as possible move.
+    """
+    text = text_of("text")
+    old = F.pmod(F.xxhash64(F.coalesce("source", F.lit(""))), F.lit(8)).cast("int")
+    rows = written(_documents(spark, folder).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), old.alias("old_shard")), "document-sizes")
+    return reshard.reshard(rows, 8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"),
+        F.lit(None).cast("int").alias("grown_shard"), "old_shard")
