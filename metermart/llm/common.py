@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,3 +59,36 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     heavy = F.broadcast(groups.where(is_heavy))
     rest = rows.join(F.broadcast(groups.where(is_heavy).select(key)), key, "left_anti")
     return rows.join(heavy, key).unionByName(rest.join(groups.where(~is_heavy), key))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_class: int, values=(0, 1),
+                    id_col: str = "doc_id", text_col: str = "text") -> tuple[list[bytes], list[int]]:
+    """Texts of at most ``per_class`` documents of each label in ``values``, for fitting on the driver.
+
+    Labels come as their position in ``values``. The choice follows the identifiers' hashes, so
+    it is repeatable and independent of storage order. Rows with another or a null label are
+    ignored; a document labelled twice counts once per value.
+    """
+    chosen = [labels.where(F.col(label_col) == value).select(id_col, F.lit(number).alias("label")).distinct()
+              .orderBy(F.xxhash64(id_col), id_col).limit(per_class) for number, value in enumerate(values)]
+    picked = F.broadcast(reduce(DataFrame.unionByName, chosen))  # per_class rows a label at most
+    found = docs.select(id_col, text_of(text_col).cast("binary").alias("text")).join(picked, id_col)
+    rows = found.orderBy(id_col, "label").limit(per_class * len(values)).collect()
+    return [bytes(r["text"]) for r in rows], [r["label"] for r in rows]
+
+
+class Adam:
+    """Adaptive gradient steps for a list of numpy arrays, changed in place."""
+
+    def __init__(self, arrays: list, rate: float):
+        self.arrays, self.rate, self.step_nr = arrays, rate, 0
+        self.means = [0 * a for a in arrays]
+        self.squares = [0 * a for a in arrays]
+
+    def step(self, gradients: list) -> None:
+        self.step_nr += 1
+        for array, gradient, mean, square in zip(self.arrays, gradients, self.means, self.squares):
+            mean += 0.1 * (gradient - mean)
+            square += 0.01 * (gradient * gradient - square)
+            array -= (self.rate * (mean / (1 - 0.9 ** self.step_nr))
+                      / ((square / (1 - 0.99 ** self.step_nr)) ** 0.5 + 1e-8))

@@ -62,3 +62,19 @@ class DigestIndex:
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("row") == F.col("last_row"))
         return join_groups(rows, groups, "digest", "group_size", rows.count()).select(
             F.col("doc_id").alias(id_col), "keep_id", "group_size", kept.alias("kept"), "digest")
+
+
+def without_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns, that ``index`` keeps when it adds them.
+
+    Whole rows move only if the list of dropped identifiers is too long to broadcast.
+    """
+    decisions = written(index.add(docs, id_col, text_col).groupBy(id_col).agg(
+        F.max("kept").alias("any_kept"), F.min("kept").alias("all_kept")), "dedup-decisions")
+    same_id = lambda ids: docs[id_col].eqNullSafe(ids[id_col])
+    dropped = decisions.where("not all_kept").select(id_col)
+    partly = decisions.where("any_kept and not all_kept").select(id_col)
+    # An identifier that stands on several rows of one text keeps one of them.
+    repeated = docs.join(partly, same_id(partly), "left_semi").withColumn("_text", ascii_lower(text_of(text_col)))
+    return docs.join(dropped, same_id(dropped), "left_anti").unionByName(
+        repeated.dropDuplicates([id_col, "_text"]).drop("_text"))

@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metermart.llm import byte_bpe, credentials, exact_dedup, reshard, simhash
-from metermart.llm.common import text_of, working_folder, written
+from metermart.llm import (byte_bpe, credentials, decontaminate, exact_dedup, language_id, quality, reshard,
+                           simhash, toxicity)
+from metermart.llm.common import fold_of, text_of, working_folder, written
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +66,36 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return reshard.reshard(rows, 8).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"),
         F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learnt from four fifths of the labelled documents."""
+    docs, held_out = _documents(spark, folder), fold_of("doc_id", 5) == 0
+    scored = quality.score_quality(docs.select("doc_id", "text"), docs.where(~held_out),
+                                   spark.read.parquet(f"{folder}/labels.parquet"), output="score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learnt from the known languages of four fifths of the documents."""
+    docs, held_out = _documents(spark, folder), fold_of("doc_id", 5) == 0
+    found = language_id.identify_language(docs.select("doc_id", "text"), docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("identified.language").alias("lang_pred"),
+                        F.col("identified.share").alias("score"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learnt from two thirds of the labelled documents."""
+    docs, held_out = _documents(spark, folder), fold_of("doc_id", 3) == 1
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), docs.where(~held_out),
+                                     spark.read.parquet(f"{folder}/labels.parquet"), output="score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document holds, copied or edited, and the best alignment score."""
+    found = decontaminate.find_leaks(_documents(spark, folder).select("doc_id", "text"),
+                                     spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"),
+                        F.array_sort("leaks.item_id").alias("item_ids"),
+                        F.coalesce(F.array_max("leaks.score"), F.lit(0.0)).alias("best_score"))

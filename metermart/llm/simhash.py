@@ -102,3 +102,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = written(groups.join(firsts, "root").select("fp", "copies", "component_id"), "groups")
     return join_groups(rows, groups, "fp", "copies", rows.count()).select(
         F.col("doc_id").alias(id_col), "fp", "component_id")
+
+
+def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
+                  max_bits: int = 3) -> DataFrame:
+    """The rows of ``docs``, all columns, without near duplicates: of each group the smallest identifier stays."""
+    groups = near_duplicates(docs, id_col, text_col, shingle, max_bits)
+    dropped = groups.where(F.col(id_col) > F.col("component_id")).select(id_col).distinct()
+    return docs.join(dropped, id_col, "left_anti")
