@@ -67,7 +67,7 @@ class DigestIndex:
 def without_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, that ``index`` keeps when it adds them.
 
-    Whole rows move only if the list of dropped identifiers is too long to broadcast.
+    The dropped identifiers grow with the documents, so they are joined by a shuffle at any size.
     """
     decisions = written(index.add(docs, id_col, text_col).groupBy(id_col).agg(
         F.max("kept").alias("any_kept"), F.min("kept").alias("all_kept")), "dedup-decisions")
@@ -76,5 +76,5 @@ def without_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_i
     partly = decisions.where("any_kept and not all_kept").select(id_col)
     # An identifier that stands on several rows of one text keeps one of them.
     repeated = docs.join(partly, same_id(partly), "left_semi").withColumn("_text", ascii_lower(text_of(text_col)))
-    return docs.join(dropped, same_id(dropped), "left_anti").unionByName(
+    return docs.join(dropped.hint("merge"), same_id(dropped), "left_anti").unionByName(
         repeated.dropDuplicates([id_col, "_text"]).drop("_text"))

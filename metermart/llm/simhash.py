@@ -106,7 +106,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                   max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs``, all columns, without near duplicates: of each group the smallest identifier stays."""
+    """The rows of ``docs``, all columns, without near duplicates: of each group the smallest identifier stays.
+
+    The dropped identifiers grow with the documents, so they are joined by a shuffle at any size.
+    """
     groups = near_duplicates(docs, id_col, text_col, shingle, max_bits)
     dropped = groups.where(F.col(id_col) > F.col("component_id")).select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti")
+    return docs.join(dropped.hint("merge"), id_col, "left_anti")
