@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metermart.llm import (byte_bpe, credentials, decontaminate, exact_dedup, language_id, quality, reshard,
-                           simhash, toxicity)
+from metermart.llm import (byte_bpe, credentials, decontaminate, exact_dedup, language_id, ngram_lm, quality,
+                           reshard, simhash, toxicity)
 from metermart.llm.common import fold_of, text_of, working_folder, written
 
 
@@ -39,6 +39,15 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a bigram model learnt from six sevenths of all documents."""
+    docs, held_out = _documents(spark, folder), fold_of("doc_id", 7) == 2
+    model = ngram_lm.LanguageModel(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("rated")).select(
+        "doc_id", "held_out", "rated.n_tokens", "rated.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "rated.base_score", "rated.score")
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays, from a new digest index over all documents."""
     index = exact_dedup.DigestIndex(spark, working_folder(spark, "digest-index"),
