@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 NEVER = 1 << 62
-#: Pieces and token pairs whose outcome a worker remembers, at about 250 and 150 bytes each.
+#: Pieces, prefixes and token pairs whose outcome a worker remembers, at about 250, 150 and 150 bytes each.
 PIECES_KEPT = 400_000
-PAIRS_KEPT = 500_000
+PREFIXES_KEPT = 500_000
+PAIRS_KEPT = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,6 +44,7 @@ class PrefixEncoder:
         self.longest = max(map(len, ranks))
         self._edges: dict[tuple[int, bool], list[tuple[int, int]]] = {}
         self._pairs: dict[tuple[int, int], bool] = {}
+        self._prefixes: dict[bytes, int] = {}
         self._pieces: dict[str, tuple[int, ...]] = {}
         self._split = regex.compile(SPLIT_PATTERN).findall
 
@@ -129,8 +131,26 @@ class PrefixEncoder:
         return ids[::-1]
 
     def encode_piece(self, data: bytes) -> list[int]:
+        """The tokens of one piece. Prefixes shared with earlier pieces have their last tokens at hand."""
         whole = self.ranks.get(data)
-        return [whole] if whole is not None else self.walk_back(self.extend([], data))
+        if whole is not None:
+            return [whole]
+        known, start, end = self._prefixes, 0, len(data)
+        while start < end:  # every prefix of a known prefix is known
+            middle = (start + end + 1) >> 1
+            if data[:middle] in known:
+                start = middle
+            else:
+                end = middle - 1
+        last = [known[data[:i]] for i in range(1, start + 1)]
+        self.extend(last, data, start)
+        if len(data) <= 64:
+            if len(known) >= PREFIXES_KEPT:
+                known.clear()
+                start = 0
+            for end in range(start + 1, len(data) + 1):
+                known[data[:end]] = last[end - 1]
+        return self.walk_back(last)
 
     def encode(self, text: str) -> list[int]:
         """The tokens of a whole text, each match of the split pattern encoded separately."""
