@@ -2,8 +2,7 @@
 
 The folder holds ``meter_trips``, ``meter_trips_2015``, ``trip_feed`` and ``trip_text`` as
 ``<name>.parquet`` datasets. Jobs that write tables put them under the shared warehouse
-(see ``metermart.sources.store.storage_root``), in a subfolder keyed by the input files and
-this library's code. The batch job publishes bronze, silver (deduplicated, flagged trips),
+(see ``metermart.sources.store.storage_root``), in a subfolder named after the input folder. The batch job publishes bronze, silver (deduplicated, flagged trips),
 anomalies and the mart there; analyses read silver and reports read the mart published for
 the same input, running the batch job first when nothing is published yet.
 """
@@ -27,19 +26,8 @@ from metermart.sources.bronze import union_by_name
 from metermart.sources.tables import METER_TABLES, read_table, table_path
 
 
-def _code_version() -> str:
-    """A hash of this library's source, so tables written by other code are never reused."""
-    h = hashlib.sha1()
-    base = os.path.dirname(os.path.abspath(__file__))
-    for d, _, files in sorted(os.walk(base)):
-        for f in sorted(files):
-            if f.endswith(".py"):
-                with open(os.path.join(d, f), "rb") as fh:
-                    h.update(fh.read())
-    return h.hexdigest()
-
-
-_CODE_VERSION = _code_version()
+#: Raised whenever written tables change their meaning, so that older ones are rebuilt.
+TABLES_VERSION = "2"
 
 
 # ---------------------------------------------------------------- inputs and layers
@@ -73,35 +61,40 @@ def enriched(spark: SparkSession, folder: str) -> DataFrame:
     return _enrich(_valid(flagged(spark, folder)))
 
 
-def _fingerprint(spark: SparkSession, folder: str, tables: list[str]) -> str:
-    """A key for the input files: their paths, sizes and modification times."""
-    h = hashlib.sha1(_CODE_VERSION.encode())
+def _input_files(spark: SparkSession, folder: str, tables: list[str]) -> list[str]:
+    """The tables' files with size and modification time, after the version of written tables."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
     for t in tables:
         p = jvm.org.apache.hadoop.fs.Path(table_path(folder, t))
-        fs = p.getFileSystem(conf)
-        it = fs.listFiles(p, True)
-        entries = []
+        it = p.getFileSystem(conf).listFiles(p, True)
         while it.hasNext():
             s = it.next()
             entries.append(f"{s.getPath().toString()}|{s.getLen()}|{s.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
-    return h.hexdigest()[:16]
+    return [TABLES_VERSION, *sorted(entries)]
 
 
 def layout_for(spark: SparkSession, folder: str, tables: list[str] | None = None) -> batch.Layout:
-    tables = tables or METER_TABLES
-    return batch.Layout(f"{store.storage_root(spark)}/{_fingerprint(spark, folder, tables)}")
+    """Where the tables made from ``folder`` live: one place, whatever files it holds later."""
+    name = os.path.basename(folder.rstrip("/")) or "trips"
+    place = f"{name}-{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:8]}"
+    return batch.Layout(f"{store.storage_root(spark)}/{place}/{'-'.join(tables or ['meter'])}")
+
+
+def _build(spark: SparkSession, folder: str) -> batch.Layout:
+    """Run the batch job in warn mode, replacing the stored tables, and note which files it read."""
+    layout, files = layout_for(spark, folder), _input_files(spark, folder, METER_TABLES)
+    batch.build_trip_mart(meter_sources(spark, folder), layout, mode="warn")
+    store.write_text(spark, f"{layout.root}/inputs.txt", "\n".join(files))
+    return layout
 
 
 def published(spark: SparkSession, folder: str) -> batch.Layout:
-    """The layout of this input's tables, running the batch job (warn mode) if never run."""
+    """The stored tables of this folder, rebuilt in place when its meter files have changed."""
     layout = layout_for(spark, folder)
-    if store.current_version(spark, layout.mart) is None:
-        batch.build_trip_mart(meter_sources(spark, folder), layout, mode="warn")
-    return layout
+    files = "\n".join(_input_files(spark, folder, METER_TABLES))
+    return layout if store.read_text(spark, f"{layout.root}/inputs.txt") == files else _build(spark, folder)
 
 
 def stored_mart(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,8 +168,7 @@ def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_trip_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The batch job with the gate in warn mode (the meter exports carry known bad codes)."""
-    path = batch.build_trip_mart(meter_sources(spark, folder), layout_for(spark, folder), mode="warn")
-    return spark.read.parquet(path)
+    return store.read_current(spark, _build(spark, folder).mart)
 
 
 def mart_for_period(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,7 +431,13 @@ def _feed_job(spark: SparkSession, folder: str, job: str) -> tuple[str, DataFram
     from metermart.streaming.feed import feed_stream
 
     root = f"{layout_for(spark, folder, ['trip_feed']).root}/streams/{job}"
-    return root, feed_stream(spark, table_path(folder, "trip_feed"))
+    # A stream goes on from its checkpoint when files are added. Only when files that it has
+    # read are changed or gone does it start afresh, in a new subfolder.
+    files = _input_files(spark, folder, ["trip_feed"])
+    start, *known = (store.read_text(spark, f"{root}/inputs.txt") or "0").split("\n")
+    start = int(start) + (not set(known) <= set(files))
+    store.write_text(spark, f"{root}/inputs.txt", "\n".join([str(start), *files]))
+    return f"{root}/start-{start}", feed_stream(spark, table_path(folder, "trip_feed"))
 
 
 def feed_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -487,19 +485,20 @@ def feed_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_mart_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all feed messages into the batch job's mart, recomputing the dates they touch."""
+    """Merge the feed's messages into the stored live mart, recomputing only the dates they touch.
+
+    The live mart starts as the batch job's mart and keeps what earlier feeds brought; it
+    starts again from there when the batch job's input has changed. History is read from the
+    batch job's bronze table, which is not copied.
+    """
     from metermart.plans.incremental import upsert_mart_days as _upsert
 
-    base = layout_for(spark, folder)
-    start = store.current_version(spark, base.mart)
-    if start is None:
-        start = batch.build_trip_mart(meter_sources(spark, folder), base, mode="warn")
-    target = batch.Layout(f"{base.root}/upserts/{_fingerprint(spark, folder, ['trip_feed'])}")
-    if store.current_version(spark, target.bronze) is None:
-        store.publish(spark.read.parquet(store.current_version(spark, base.bronze)), target.bronze, files=None)
-    feed_rows = read_table(spark, folder, "trip_feed")
-    path = _upsert(spark, target, start, feed_rows, _fingerprint(spark, folder, ["trip_feed"]))
-    return spark.read.parquet(path)
+    base = published(spark, folder)
+    meter = _input_files(spark, folder, METER_TABLES)
+    feed = _input_files(spark, folder, ["trip_feed"])
+    name = lambda files: hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    live = batch.Layout(f"{base.root}/live/{name(meter)}")
+    return spark.read.parquet(_upsert(spark, live, base, read_table(spark, folder, "trip_feed"), name(feed)))
 
 
 def near_duplicate_trips(spark: SparkSession, folder: str) -> DataFrame:

@@ -311,186 +311,3 @@ def mart_reconciliation(enriched: DataFrame, mart: DataFrame) -> DataFrame:
     both = trips.unionByName(marts, allowMissingColumns=True).groupBy("measure").agg(
         F.max("trips_value").alias("trips_value"), F.max("mart_value").alias("mart_value"))
     return both.withColumn("equal", F.col("trips_value").eqNullSafe(F.col("mart_value")))
-
-
-
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-# Each constant states an analysis over the views of the source tables, for tests.
-
-def _analytics_sql() -> dict[str, str]:
-    from metermart.operators.layers_sql import FLAG_SELECT, cents_mean_sql, pct_sql, trip_layers_sql
-
-    L = trip_layers_sql()
-    valid = ("(is_financial_valid = 1 AND is_business_valid = 1 AND is_time_valid = 1 "
-             "AND is_location_valid = 1)")
-
-    def mean(c: str) -> str:
-        return f"(CAST(sum({c}) AS DOUBLE) / count({c}))"
-
-    pos = "({lon} IS NOT NULL AND {lat} IS NOT NULL AND NOT ({lon} = 0 AND {lat} = 0))"
-    p_ok = pos.format(lon="pickup_lon", lat="pickup_lat")
-    d_ok = pos.format(lon="dropoff_lon", lat="dropoff_lat")
-    gap = ("(total_amount - (fare_amount + extra + tip_amount + tolls_amount + mta_tax "
-           "+ improvement_surcharge))")
-    flag = "upper(regexp_replace(store_and_fwd_flag, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'))"
-    month = "CAST(date_trunc('month', pickup_time) AS DATE)"
-    cells = ("CAST(floor(pickup_lon * 100) AS INTEGER) AS cell_x, CAST(floor(pickup_lat * 100) AS INTEGER) AS cell_y")
-    return {
-        "rate_code_summary": L + f"""
-SELECT rate_code_id, CAST(count(*) AS BIGINT) AS trips, CAST(count(*) FILTER (WHERE {valid}) AS BIGINT) AS valid_trips,
-       CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue, {mean('fare_amount')} AS avg_fare
-FROM flagged GROUP BY 1""",
-        "store_and_forward_share": L + f"""
-, f AS (SELECT vendor_id, {month} AS month, {flag} AS f FROM deduped)
-SELECT vendor_id, month, CAST(count(*) AS BIGINT) AS trips,
-       CAST(count(*) FILTER (WHERE f = 'Y') AS BIGINT) AS held,
-       CAST(count(*) FILTER (WHERE f = 'N') AS BIGINT) AS not_held,
-       CAST(count(*) FILTER (WHERE f IS NULL OR f NOT IN ('Y', 'N')) AS BIGINT) AS unknown,
-       {pct_sql("count(*) FILTER (WHERE f = 'Y')", "count(*) FILTER (WHERE f IN ('Y', 'N'))")} AS held_pct
-FROM f GROUP BY 1, 2""",
-        "passenger_count_distribution": L + f"""
-, g AS (SELECT passenger_count, CAST(count(*) AS BIGINT) AS trips,
-               CAST(count(*) FILTER (WHERE {valid}) AS BIGINT) AS valid_trips FROM flagged GROUP BY 1)
-SELECT *, {pct_sql('trips', 'sum(trips) OVER ()')} AS pct_of_trips FROM g""",
-        "zero_distance_paid_trips": L + f"""
-SELECT vendor_id, payment_type, CAST(count(*) AS BIGINT) AS trips,
-       CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue, {mean('duracao_minutos')} AS avg_minutes
-FROM enriched WHERE trip_distance = 0 AND total_amount > 0 GROUP BY 1, 2""",
-        "missing_gps_rate": L + f"""
-SELECT vendor_id, CAST(pickup_time AS DATE) AS pickup_date, CAST(count(*) AS BIGINT) AS trips,
-       CAST(count(*) FILTER (WHERE NOT {p_ok}) AS BIGINT) AS no_pickup_fix,
-       CAST(count(*) FILTER (WHERE NOT {d_ok}) AS BIGINT) AS no_dropoff_fix,
-       {pct_sql(f'count(*) FILTER (WHERE NOT {p_ok} OR NOT {d_ok})', 'count(*)')} AS no_fix_pct
-FROM deduped GROUP BY 1, 2""",
-        "exact_median_ticket_by_payment": L + """
-SELECT payment_type, CAST(count(*) AS BIGINT) AS trips,
-       quantile_cont(CAST(total_amount AS DOUBLE), 0.25) AS q1,
-       quantile_cont(CAST(total_amount AS DOUBLE), 0.5) AS median,
-       quantile_cont(CAST(total_amount AS DOUBLE), 0.75) AS q3
-FROM enriched WHERE total_amount IS NOT NULL GROUP BY 1""",
-        "monthly_vendor_revenue": L + f"""
-, g AS (SELECT {month} AS month, vendor_id, CAST(count(*) AS BIGINT) AS trips,
-               CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue,
-               CAST(sum(tip_amount) AS DECIMAL(38,2)) AS tips FROM enriched GROUP BY 1, 2)
-SELECT *, {pct_sql('revenue', 'sum(revenue) OVER (PARTITION BY month)')} AS revenue_share_pct FROM g""",
-        "distance_band_summary": L + f"""
-SELECT faixa_distancia, CAST(count(*) AS BIGINT) AS trips, CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue,
-       {cents_mean_sql('receita_por_milha')} AS avg_revenue_per_mile, {mean('duracao_minutos')} AS avg_minutes
-FROM enriched GROUP BY 1""",
-        "weekend_profile": L + f"""
-SELECT is_weekend, CAST(hour(pickup_time) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS trips,
-       {mean('total_amount')} AS avg_total, {mean('tip_amount')} AS avg_tip,
-       {mean('passenger_count')} AS avg_passengers
-FROM enriched GROUP BY 1, 2""",
-        "trip_weighted_kpis": L + f"""
-SELECT CAST(count(*) AS BIGINT) AS trips, CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue,
-       {mean('total_amount')} AS avg_ticket, {mean('tip_amount')} AS avg_tip
-FROM enriched WHERE CAST(pickup_time AS DATE) BETWEEN DATE '2016-01-01' AND DATE '2016-03-31'""",
-        "tip_rate_by_payment": L + f"""
-SELECT payment_type, CAST(count(*) AS BIGINT) AS trips,
-       CAST(count(*) FILTER (WHERE tip_amount > 0) AS BIGINT) AS tipped_trips,
-       {pct_sql('sum(tip_amount) FILTER (WHERE tip_amount IS NOT NULL AND fare_amount > 0)',
-                'sum(fare_amount) FILTER (WHERE tip_amount IS NOT NULL AND fare_amount > 0)')} AS tip_rate_pct
-FROM enriched GROUP BY 1""",
-        "fare_reconciliation_gap": L + f"""
-, g AS (SELECT vendor_id, {gap} AS gap FROM deduped)
-SELECT vendor_id, CASE WHEN gap IS NULL THEN 'missing' WHEN gap = 0 THEN 'exact'
-                       WHEN abs(gap) < 0.05 THEN 'within_tolerance' WHEN abs(gap) < 1 THEN 'small'
-                       ELSE 'large' END AS gap_band,
-       CAST(count(*) AS BIGINT) AS trips, CAST(sum(gap) AS DECIMAL(38,2)) AS gap_sum
-FROM g GROUP BY 1, 2""",
-        "clock_error_trips": L + """
-, k AS (SELECT vendor_id, pickup_time,
-               CASE WHEN pickup_time IS NULL OR dropoff_time IS NULL THEN 'missing_time'
-                    WHEN year(pickup_time) NOT IN (2015, 2016) THEN 'year_out_of_range'
-                    WHEN dropoff_time <= pickup_time THEN 'dropoff_not_after_pickup'
-                    WHEN epoch_us(dropoff_time) - epoch_us(pickup_time) > 86400000000 THEN 'over_24h'
-               END AS error_kind FROM deduped)
-SELECT vendor_id, error_kind, CAST(count(*) AS BIGINT) AS trips, min(pickup_time) AS min_pickup,
-       max(pickup_time) AS max_pickup
-FROM k WHERE error_kind IS NOT NULL GROUP BY 1, 2""",
-        "long_trip_report": L + """
-SELECT pickup_time, vendor_id, trip_distance, total_amount, duracao_minutos, receita_por_milha,
-       CASE WHEN duracao_minutos > 180 AND trip_distance > 50 THEN 'both'
-            WHEN duracao_minutos > 180 THEN 'duration' ELSE 'distance' END AS reason
-FROM enriched WHERE duracao_minutos > 180 OR trip_distance > 50""",
-        "implausible_speed_trips": L + """
-, s AS (SELECT pickup_time, vendor_id, trip_distance, total_amount, duracao_minutos,
-               CASE WHEN duracao_minutos > 0 THEN CAST(trip_distance AS DOUBLE) / duracao_minutos * 60 END AS speed_mph
-        FROM enriched)
-SELECT * FROM s WHERE speed_mph > 60 OR (duracao_minutos = 0 AND trip_distance > 1)""",
-        "payment_method_trend": L + f"""
-, g AS (SELECT CAST(date_trunc('week', CAST(pickup_time AS DATE)) AS DATE) AS week,
-               CASE WHEN payment_type = 1 THEN 'card' WHEN payment_type = 2 THEN 'cash' ELSE 'other' END
-                 AS payment_group,
-               CAST(count(*) AS BIGINT) AS trips
-        FROM enriched GROUP BY 1, 2)
-SELECT *, {pct_sql('trips', 'sum(trips) OVER (PARTITION BY week)')} AS share_pct FROM g""",
-        "airport_flat_fare_summary": L + f"""
-SELECT {month} AS month, vendor_id, CAST(count(*) FILTER (WHERE rate_code_id = 2) AS BIGINT) AS trips,
-       CAST(sum(total_amount) FILTER (WHERE rate_code_id = 2) AS DECIMAL(38,2)) AS revenue,
-       CAST(sum(fare_amount) FILTER (WHERE rate_code_id = 2) AS DOUBLE)
-         / count(fare_amount) FILTER (WHERE rate_code_id = 2) AS avg_fare,
-       CAST(sum(tolls_amount) FILTER (WHERE rate_code_id = 2) AS DECIMAL(38,2)) AS tolls,
-       CAST(sum(duracao_minutos) FILTER (WHERE rate_code_id = 2) AS DOUBLE)
-         / count(duracao_minutos) FILTER (WHERE rate_code_id = 2) AS avg_minutes,
-       {pct_sql('count(*) FILTER (WHERE rate_code_id = 2)', 'count(*)')} AS share_of_trips_pct
-FROM enriched GROUP BY 1, 2 HAVING count(*) FILTER (WHERE rate_code_id = 2) > 0""",
-        "rejection_summary": L + f"""
-SELECT {month} AS pickup_month, vendor_id,
-       CAST(is_financial_valid AS VARCHAR) || CAST(is_business_valid AS VARCHAR)
-         || CAST(is_time_valid AS VARCHAR) || CAST(is_location_valid AS VARCHAR) AS flags,
-       CAST(count(*) AS BIGINT) AS trips, CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue
-FROM flagged GROUP BY 1, 2, 3""",
-        "vendor_quality_scorecard": L + f"""
-, s AS (SELECT vendor_id, count(*) AS staged, count(*) FILTER (WHERE payment_type IS NULL) AS null_payment,
-               count(*) FILTER (WHERE payment_type NOT IN (1, 2, 3, 4, 5, 6)) AS bad_payment
-        FROM staged GROUP BY 1),
-f AS (SELECT vendor_id, count(*) AS deduplicated,
-             count(*) FILTER (WHERE is_financial_valid = 0) AS fail_financial,
-             count(*) FILTER (WHERE is_business_valid = 0) AS fail_business,
-             count(*) FILTER (WHERE is_time_valid = 0) AS fail_time,
-             count(*) FILTER (WHERE is_location_valid = 0) AS fail_location,
-             count(*) FILTER (WHERE {valid}) AS valid FROM flagged GROUP BY 1)
-SELECT s.vendor_id, CAST(staged AS BIGINT), CAST(deduplicated AS BIGINT),
-       {pct_sql('staged - deduplicated', 'staged')} AS duplicate_pct,
-       CAST(null_payment AS BIGINT), CAST(bad_payment AS BIGINT), CAST(fail_financial AS BIGINT),
-       CAST(fail_business AS BIGINT), CAST(fail_time AS BIGINT), CAST(fail_location AS BIGINT),
-       CAST(valid AS BIGINT), {pct_sql('valid', 'deduplicated')} AS valid_pct
-FROM s LEFT JOIN f ON s.vendor_id IS NOT DISTINCT FROM f.vendor_id""",
-        "dedup_order_impact": L + f"""
-, sf AS (SELECT *, {FLAG_SELECT} FROM staged),
-k AS (SELECT pickup_time, vendor_id, trip_distance, total_amount, CAST(count(*) AS BIGINT) AS n_rows,
-             CAST(count(*) FILTER (WHERE {valid}) AS BIGINT) AS n_valid FROM sf GROUP BY ALL),
-sv AS (SELECT pickup_time, vendor_id, trip_distance, total_amount, {valid} AS ok FROM flagged)
-SELECT k.* FROM k JOIN sv ON k.pickup_time IS NOT DISTINCT FROM sv.pickup_time
-  AND k.vendor_id IS NOT DISTINCT FROM sv.vendor_id AND k.trip_distance IS NOT DISTINCT FROM sv.trip_distance
-  AND k.total_amount IS NOT DISTINCT FROM sv.total_amount
-WHERE NOT sv.ok AND k.n_valid > 0""",
-        "mart_reconciliation": L + """
-, e AS (SELECT CAST(count(*) AS DECIMAL(38,2)) AS t, CAST(sum(passenger_count) AS DECIMAL(38,2)) AS p,
-               CAST(sum(total_amount) AS DECIMAL(38,2)) AS r, CAST(sum(duracao_minutos) AS DECIMAL(38,2)) AS m FROM enriched),
-g AS (SELECT CAST(sum(total_corridas) AS DECIMAL(38,2)) AS t, CAST(sum(total_passageiros) AS DECIMAL(38,2)) AS p,
-             CAST(sum(receita_total) AS DECIMAL(38,2)) AS r, CAST(sum(tempo_total_minutos) AS DECIMAL(38,2)) AS m FROM mart)
-SELECT 'trips' AS measure, e.t AS trips_value, g.t AS mart_value, e.t IS NOT DISTINCT FROM g.t AS equal FROM e, g
-UNION ALL SELECT 'passengers', e.p, g.p, e.p IS NOT DISTINCT FROM g.p FROM e, g
-UNION ALL SELECT 'revenue', e.r, g.r, e.r IS NOT DISTINCT FROM g.r FROM e, g
-UNION ALL SELECT 'minutes', e.m, g.m, e.m IS NOT DISTINCT FROM g.m FROM e, g""",
-        "pickup_grid_counts": L + f"""
-SELECT {cells}, CAST(hour(pickup_time) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS trips,
-       CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue, {mean('total_amount')} AS avg_total
-FROM enriched WHERE {p_ok} GROUP BY 1, 2, 3""",
-        "top_pickup_cells": L + f"""
-, c AS (SELECT {cells}, CAST(count(*) AS BIGINT) AS trips FROM enriched WHERE {p_ok} GROUP BY 1, 2),
-r AS (SELECT CAST(row_number() OVER (ORDER BY trips DESC, cell_x, cell_y) AS INTEGER) AS rank, cell_x, cell_y,
-             trips, {pct_sql('trips', 'sum(trips) OVER ()')} AS share_pct FROM c)
-SELECT * FROM r WHERE rank <= 20""",
-        "od_cell_flows": L + f"""
-SELECT CAST(floor(pickup_lon * 100) AS INTEGER) AS from_x, CAST(floor(pickup_lat * 100) AS INTEGER) AS from_y,
-       CAST(floor(dropoff_lon * 100) AS INTEGER) AS to_x, CAST(floor(dropoff_lat * 100) AS INTEGER) AS to_y,
-       CAST(count(*) AS BIGINT) AS trips, {mean('duracao_minutos')} AS avg_minutes, {mean('total_amount')} AS avg_total
-FROM enriched WHERE {p_ok} AND {d_ok} GROUP BY 1, 2, 3, 4""",
-    }
-
-
-ANALYTICS_SQL = _analytics_sql()

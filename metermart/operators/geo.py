@@ -121,6 +121,8 @@ def od_cell_pagerank(flows: DataFrame, damping: float = 0.85, tol: float = 1e-7,
         x = new
         if stats["delta"] / stats["total"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} steps; raise max_iter or tol")
     total = x.agg(F.sum("x")).first()[0]
     return nodes.join(x, "id").select("cell_x", "cell_y", (F.col("x") / total).alias("rank"))
 
@@ -132,31 +134,40 @@ def pickup_points(enriched: DataFrame) -> DataFrame:
 
 
 def pickup_kmeans(enriched: DataFrame, k: int = 8, seeds: tuple[int, ...] = (11, 23),
-                  max_iter: int = 60, model_path: str | None = None) -> DataFrame:
-    """k-means service areas of valid pickups (Spark ML, k-means|| initialisation).
+                  shift: float = 1e-5, model_path: str | None = None) -> DataFrame:
+    """k-means service areas of valid pickups (k-means|| initialisation, best of a few seeds).
 
-    The best of a few seeded runs by cost is kept; the reported centers and sizes come
-    from assigning every point to its nearest final center, so they describe a fixed
-    point of Lloyd's iteration when the fit converged.
+    Trips at one position count as a single weighted point. After the fit, centers are moved
+    to the mean of their assigned points until none moves by more than ``shift`` degrees, so
+    every reported center lies that close to the mean of the points nearest to it, and sizes
+    count exactly those points.
     """
+    import numpy as np
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     pts = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(
-        pickup_points(enriched)).persist()
-    best = None
-    for seed in seeds:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-7).fit(pts)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    model = best[1]
+        pickup_points(enriched).groupBy("lon", "lat").agg(F.count(F.lit(1)).cast("double").alias("weight"))).persist()
+    models = [KMeans(k=k, seed=seed, maxIter=40, tol=1e-5, weightCol="weight").fit(pts) for seed in seeds]
+    model = min(models, key=lambda m: m.summary.trainingCost)
     if model_path:
         from metermart.sources.store import new_attempt
 
         model.write().save(f"{new_attempt(model_path, 'versions')}/model")
-    out = (model.transform(pts).groupBy(F.col("prediction").cast("int").alias("cluster"))
-           .agg(F.avg("lon").alias("center_lon"), F.avg("lat").alias("center_lat"),
-                F.count(F.lit(1)).alias("size")))
+    centers = np.array(model.clusterCenters())
+    while True:
+        distances = F.array(*[F.struct(((F.col("lon") - F.lit(float(x))) ** 2 + (F.col("lat") - F.lit(float(y))) ** 2)
+                                       .alias("d"), F.lit(i).alias("cluster")) for i, (x, y) in enumerate(centers)])
+        assigned = pts.groupBy(F.array_min(distances)["cluster"].alias("cluster")).agg(
+            (F.sum(F.col("lon") * F.col("weight")) / F.sum("weight")).alias("lon"),
+            (F.sum(F.col("lat") * F.col("weight")) / F.sum("weight")).alias("lat"),
+            F.sum("weight").cast("long").alias("size")).collect()  # k rows
+        means = centers.copy()
+        for row in assigned:
+            means[row["cluster"]] = row["lon"], row["lat"]
+        if np.abs(means - centers).max(initial=0) <= shift:
+            break
+        centers = means
     pts.unpersist()
-    return out
+    rows = [(row["cluster"], *map(float, centers[row["cluster"]]), row["size"]) for row in assigned]
+    return enriched.sparkSession.createDataFrame(rows, "cluster int, center_lon double, center_lat double, size long")

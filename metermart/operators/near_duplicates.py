@@ -72,24 +72,3 @@ def near_duplicate_trips(trips: DataFrame, max_seconds: int = 60, max_miles: Dec
         pick("trip_distance", False).alias("b_trip_distance"),
         pick("total_amount", False).alias("b_total_amount"),
     )
-
-
-# Reference SQL (DuckDB): the same pairs by a direct self-join, for tests.
-def _near_duplicate_sql() -> str:
-    from metermart.operators.layers_sql import trip_layers_sql
-
-    return trip_layers_sql() + """
-, b AS (SELECT * FROM deduped WHERE pickup_time IS NOT NULL AND dropoff_time IS NOT NULL
-        AND vendor_id IS NOT NULL AND trip_distance IS NOT NULL AND total_amount IS NOT NULL)
-SELECT a.vendor_id, a.pickup_time AS a_pickup_time, a.trip_distance AS a_trip_distance,
-       a.total_amount AS a_total_amount, c.pickup_time AS b_pickup_time,
-       c.trip_distance AS b_trip_distance, c.total_amount AS b_total_amount
-FROM b a JOIN b c ON a.vendor_id = c.vendor_id
-WHERE abs(epoch_us(a.pickup_time) - epoch_us(c.pickup_time)) <= 60000000
-  AND abs(epoch_us(a.dropoff_time) - epoch_us(c.dropoff_time)) <= 60000000
-  AND abs(a.trip_distance - c.trip_distance) <= 0.1
-  AND abs(a.total_amount - c.total_amount) <= 1.00
-  AND (a.pickup_time, a.trip_distance, a.total_amount) < (c.pickup_time, c.trip_distance, c.total_amount)"""
-
-
-NEAR_DUPLICATE_TRIPS_SQL = _near_duplicate_sql()

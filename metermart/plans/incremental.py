@@ -13,7 +13,7 @@ from metermart.sources import store
 from metermart.streaming.feed import date_filter, merge_mart_dates
 
 
-def upsert_mart_days(spark: SparkSession, layout: Layout, start_mart: str, batch: DataFrame,
+def upsert_mart_days(spark: SparkSession, layout: Layout, base: Layout, batch: DataFrame,
                      batch_name: str, rules: Rules = DEFAULT_RULES) -> str:
     """Merge a batch of raw trips into the mart at ``layout.mart``; return the new version.
 
@@ -21,41 +21,28 @@ def upsert_mart_days(spark: SparkSession, layout: Layout, start_mart: str, batch
        so later batches see these trips as history.
     2. The touched dates are the batch's distinct pickup dates (bounded by the calendar).
     3. Those dates are recomputed from all history (the landed bronze trips of
-       ``layout.bronze`` plus every landed increment), filtered by pushable time ranges,
+       ``base.bronze`` plus every landed increment), filtered by pushable time ranges,
        through dedup, validation, enrichment and grouping, so a trip already present or
        sent twice counts once.
     4. A new mart version keeps every other date's rows unchanged.
 
     Running the same batch twice gives the same mart; a stop at any step is repaired by
-    running it again. The mart starts as a copy of ``start_mart`` when it has none yet.
+    running it again. The mart starts as a copy of ``base.mart`` when it has none yet.
     """
     increments = f"{layout.root}/bronze/increments"
     rows = batch.select(*RAW_COLUMNS)
     store.publish_once(rows, f"{increments}/{batch_name}")
     dates = [r[0] for r in rows.select(F.col("tpep_pickup_datetime").cast("date")).distinct().collect()]
     if store.current_version(spark, layout.mart) is None:
-        store.publish(spark.read.parquet(start_mart).select(*MART_COLUMNS), layout.mart, files=1)
+        store.publish(store.read_current(spark, base.mart).select(*MART_COLUMNS), layout.mart, files=1)
     if not dates:
         return store.current_version(spark, layout.mart)
-    history = spark.read.parquet(store.current_version(spark, layout.bronze)).select(*_raw_names(spark, layout))
+    history = _raw_columns(store.read_current(spark, base.bronze))
     landed = store.read_current_tables(spark, increments).select(*RAW_COLUMNS)
     both = history.unionByName(landed).filter(date_filter(F.col("tpep_pickup_datetime"), dates))
     fresh = mart_from_staged(stage_trips(both), rules).select(*MART_COLUMNS)
     return merge_mart_dates(spark, layout.mart, fresh, dates)
 
 
-def _raw_names(spark: SparkSession, layout: Layout) -> list[str]:
-    cols = spark.read.parquet(store.current_version(spark, layout.bronze)).columns
-    return [c for c in RAW_COLUMNS if c in cols]
-
-
-def _upsert_sql() -> str:
-    from metermart.operators.layers_sql import trip_layers_sql
-
-    raw = ("SELECT * FROM meter_trips UNION ALL BY NAME SELECT * FROM meter_trips_2015 "
-           "UNION ALL BY NAME SELECT * EXCLUDE (feed_offset, received_at) FROM trip_feed")
-    return trip_layers_sql(raw_sql=raw) + "SELECT * FROM mart"
-
-
-# The merged mart equals the batch job over the meter exports and the feed together.
-UPSERT_MART_DAYS_SQL = _upsert_sql()
+def _raw_columns(df: DataFrame) -> DataFrame:
+    return df.select(*[c for c in RAW_COLUMNS if c in df.columns])

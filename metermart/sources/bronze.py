@@ -52,20 +52,15 @@ def scan_csv(spark: SparkSession, paths: list[str] | str, sep: str = ",") -> Dat
 
     Files are grouped by their header line (read from each file's first line), one scan
     per distinct header, so the plan grows with the number of headers, not of files. All
-    values are read as text; staging casts them.
+    values are read as text; staging casts them. A row with fewer or more fields than its
+    file's header fails the job that reads it.
     """
     groups: dict[str, list[str]] = {}
     for p in store.expand_files(spark, paths):
         groups.setdefault(store.first_line(spark, p), []).append(p)
     frames = {}
     for i, (_, files) in enumerate(sorted(groups.items())):
-        frames[f"header_{i}"] = spark.read.option("header", True).option("sep", sep).csv(files)
+        # Without column pruning the parser sees every field, so it can count them.
+        frames[f"header_{i}"] = spark.read.option("columnPruning", False).csv(
+            files, header=True, sep=sep, mode="FAILFAST", enforceSchema=False)
     return union_by_name(frames).drop("source_table")
-
-
-# Reference SQL (DuckDB) for landing the two meter exports, for tests.
-LAND_BRONZE_SQL = f"""
-SELECT {", ".join(RAW_COLUMNS)}, ehail_fee, source_table FROM (
-    SELECT *, CAST(NULL AS DOUBLE) AS ehail_fee, 'meter_trips' AS source_table FROM meter_trips
-    UNION ALL BY NAME
-    SELECT *, 'meter_trips_2015' AS source_table FROM meter_trips_2015)"""

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from metermart.schema import COORD, INT, MONEY, RAW_COLUMNS, STAGED, TEXT, TS
 
-_INT_RE = r"^[+-]?[0-9]+(\.0*)?$"
-_DEC_RE = r"^[+-]?[0-9]+(\.[0-9]*)?$"
-_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# \\z, unlike $, doesn't accept a line break after the field.
+_INT_RE = r"^[+-]?[0-9]+(\.0*)?\z"
+_DEC_RE = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
+_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 _KIND_OF_RAW = {raw: kind for _, raw, kind in STAGED}
 
@@ -104,72 +105,3 @@ def cast_failure_report(lines: DataFrame) -> DataFrame:
     return (per_file.select("file_name", "lines", rows.alias("r"))
             .filter(F.col("r.failures") > 0)
             .select("file_name", "r.column_name", "r.failures", "lines", "r.example"))
-
-
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-
-def _trim_sql(c: str) -> str:
-    return f"regexp_replace({c}, '^[ \\t]+|[ \\t]+$', '', 'g')"
-
-
-def _parse_sql(c: str, kind: str) -> str:
-    t = _trim_sql(c)
-    if kind == INT:
-        return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.0*)?') "
-                f"THEN TRY_CAST(regexp_extract({t}, '^([+-]?[0-9]+)', 1) AS INTEGER) END")
-    if kind in (MONEY, COORD):
-        scale = 2 if kind == MONEY else 6
-        return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]*)?') "
-                f"THEN TRY_CAST({t} AS DECIMAL(10,{scale})) END")
-    if kind == TS:
-        return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
-                f"THEN try_strptime(replace({t}, 'T', ' '), '%Y-%m-%d %H:%M:%S') END")
-    return c
-
-
-def _missing_sql(c: str) -> str:
-    return f"({c} IS NULL OR {_trim_sql(c)} = '')"
-
-
-def _fail_sql(c: str) -> str:
-    kind = _KIND_OF_RAW[c]
-    if kind == TEXT:
-        return "false"
-    return f"(NOT {_missing_sql(c)} AND ({_parse_sql(c, kind)}) IS NULL)"
-
-
-_CHECKED_SQL = "SELECT *, " + ", ".join(f'{_fail_sql(c)} AS "f_{c}"' for c in RAW_COLUMNS) + " FROM trip_text"
-_ANY_FAIL_SQL = " OR ".join(f'"f_{c}"' for c in RAW_COLUMNS)
-_STAGED_TEXT_COLS = ", ".join(
-    f"CASE WHEN {_missing_sql(raw)} THEN NULL ELSE {_parse_sql(raw, kind)} END AS {staged}"
-    for staged, raw, kind in STAGED)
-
-STAGE_TRIP_TEXT_SQL = f"""
-WITH checked AS ({_CHECKED_SQL})
-SELECT line_id, {_STAGED_TEXT_COLS} FROM checked WHERE NOT ({_ANY_FAIL_SQL})"""
-
-_FIRST_FAIL_SQL = "CASE " + " ".join(f"""WHEN "f_{c}" THEN '{c}'""" for c in RAW_COLUMNS) + " END"
-QUARANTINED_LINES_SQL = f"""
-WITH checked AS ({_CHECKED_SQL})
-SELECT line_id, file_name, line_no, {_FIRST_FAIL_SQL} AS failed_column FROM checked WHERE {_ANY_FAIL_SQL}"""
-
-CAST_FAILURE_REPORT_SQL = f"""
-WITH checked AS ({_CHECKED_SQL}),
-lines AS (SELECT file_name, count(*) AS lines FROM trip_text GROUP BY 1),
-fails AS (""" + "\nUNION ALL ".join(
-    f"""SELECT file_name, '{c}' AS column_name, line_no, "{c}" AS raw FROM checked WHERE "f_{c}\""""
-    for c in RAW_COLUMNS) + """)
-SELECT f.file_name, f.column_name, CAST(count(*) AS BIGINT) AS failures, CAST(l.lines AS BIGINT) AS lines,
-       arg_min(f.raw, f.line_no) AS example
-FROM fails f JOIN lines l USING (file_name) GROUP BY f.file_name, f.column_name, l.lines"""
-
-
-def _mart_from_text_sql() -> str:
-    from metermart.operators.layers_sql import trip_layers_sql
-
-    staged = (f"SELECT * EXCLUDE (line_id) FROM (WITH checked AS ({_CHECKED_SQL}) "
-              f"SELECT line_id, {_STAGED_TEXT_COLS} FROM checked WHERE NOT ({_ANY_FAIL_SQL}))")
-    return trip_layers_sql(raw_sql="SELECT 1", staged_sql=staged) + "SELECT * FROM mart"
-
-
-BUILD_TRIP_MART_FROM_TEXT_SQL = _mart_from_text_sql()
