@@ -50,10 +50,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text again."""
     bpe = ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    text = F.coalesce("text", F.lit(""))
-    encoded = docs.select("doc_id", "lang", "source", text.alias("text"), bpe.encode(F.col("text")).alias("token_ids"))
-    return encoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
-                          (bpe.decode(F.col("token_ids")) == F.col("text").cast("binary")).alias("restores_text"))
+    encoded = docs.select("doc_id", "lang", "source", "text", bpe.round_trip(F.col("text")).alias("b"))
+    return encoded.select("doc_id", "lang", "source", "b.token_ids", F.size("b.token_ids").alias("n_tokens"),
+                          (F.col("b.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("restores_text"))
 
 
 STAGES = [

@@ -24,7 +24,7 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 
 NEVER = 1 << 62
 #: Pieces, prefixes and token pairs whose outcome a worker remembers, at about 250, 150 and 150 bytes each.
-PIECES_KEPT = 400_000
+PIECES_KEPT = 600_000
 PREFIXES_KEPT = 500_000
 PAIRS_KEPT = 300_000
 
@@ -246,3 +246,22 @@ class ByteBpe:
             return pa.array([encoder.decode(ids.as_py() or []) for ids in lists], pa.binary())
 
         return decode(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of each text's token_ids and the bytes ``decoded`` from them.
+
+        Nesting ``decode`` in ``encode`` gives the same, but Spark would encode every text twice.
+        """
+        ranks = self.ranks
+
+        @F.arrow_udf("struct<token_ids:array<int>,decoded:binary>")
+        def both(texts: pa.Array) -> pa.Array:
+            encoder, ids, decoded = _encoder(ranks.value), [], []
+            for text in texts:
+                encoded = encoder.encode(text.as_py() or "")
+                ids.append(np.array(encoded, np.int32))
+                decoded.append(encoder.decode(encoded))
+            return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.binary())],
+                                              ["token_ids", "decoded"])
+
+        return both(text)

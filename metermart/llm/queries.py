@@ -32,11 +32,11 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token ids in the multilingual vocabulary of $TOKENIZER_DIR, and the decoded text, as digests."""
     bpe = byte_bpe.ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = _documents(spark, folder).select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    encoded = _documents(spark, folder).select("doc_id", bpe.round_trip(F.col("text")).alias("b"))
     return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+        "doc_id", F.size("b.token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("b.token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("b.decoded", 256).alias("decoded_sha256"))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
