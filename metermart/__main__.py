@@ -2,13 +2,14 @@
 
 Examples::
 
-    spark-submit --py-files metermart.zip -m metermart build_trip_mart /data/trips
-    python -m metermart kpi_summary /data/trips --show 20
+    spark-submit --py-files metermart.zip metermart/__main__.py build_trip_mart_from_csv /data/trips
+    python -m metermart kpi_summary /data/trips --start 2016-02-01 --end 2016-02-29 --show 20
     python -m metermart enrich_trips /data/trips --output /warehouse/exports/enriched
 
 The folder holds the trip tables as ``<name>.parquet``. Written tables go under the
 warehouse (``--warehouse`` or ``spark.checkpoint.dir``); ``--output`` also writes the
-job's result as Parquet.
+job's result as Parquet. Jobs that build a mart fail on a failed quality check unless
+``--mode warn`` is given.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,14 +25,19 @@ from metermart import jobs
 from metermart.settings import apply_cluster_settings
 
 
+#: Parameters of jobs that the command line can set.
+OPTIONS = {"mode", "start", "end"}
+
+
 def job_names() -> list[str]:
-    """Every public job of ``metermart.jobs`` taking (spark, folder) and returning a DataFrame."""
+    """Every public job of ``metermart.jobs`` taking (spark, folder), perhaps options, and returning a DataFrame."""
     names = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
         sig = inspect.signature(fn)
-        if list(sig.parameters) == ["spark", "folder"] and sig.return_annotation in ("DataFrame", DataFrame):
+        first, others = list(sig.parameters)[:2], set(list(sig.parameters)[2:])
+        if first == ["spark", "folder"] and others <= OPTIONS and sig.return_annotation in ("DataFrame", DataFrame):
             names.append(name)
     return sorted(names)
 
@@ -42,6 +49,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--output", help="also write the result as Parquet to this new folder")
     parser.add_argument("--warehouse", help="folder for the tables jobs publish")
+    parser.add_argument("--mode", choices=["strict", "warn"], default="strict",
+                        help="whether a failed quality check fails a job that builds a mart")
+    parser.add_argument("--start", type=date.fromisoformat, help="first date of a report's period")
+    parser.add_argument("--end", type=date.fromisoformat, help="last date of a report's period")
     parser.add_argument("--cluster-settings", action="store_true",
                         help="apply metermart.settings.CLUSTER_SQL_CONF to the session")
     args = parser.parse_args(argv)
@@ -51,7 +62,9 @@ def main(argv: list[str] | None = None) -> int:
         apply_cluster_settings(spark)
     if args.warehouse:
         spark.conf.set("metermart.warehouse", args.warehouse)
-    result = getattr(jobs, args.job)(spark, args.folder)
+    job = getattr(jobs, args.job)
+    given = {name: getattr(args, name) for name in OPTIONS & set(inspect.signature(job).parameters)}
+    result = job(spark, args.folder, **{name: value for name, value in given.items() if value is not None})
     if args.output:
         result.write.parquet(args.output)
     if args.show:

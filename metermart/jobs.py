@@ -82,10 +82,10 @@ def layout_for(spark: SparkSession, folder: str, tables: list[str] | None = None
     return batch.Layout(f"{store.storage_root(spark)}/{place}/{'-'.join(tables or ['meter'])}")
 
 
-def _build(spark: SparkSession, folder: str) -> batch.Layout:
-    """Run the batch job in warn mode, replacing the stored tables, and note which files it read."""
+def _build(spark: SparkSession, folder: str, mode: str = "warn") -> batch.Layout:
+    """Run the batch job, replacing the stored tables, and note which files it read."""
     layout, files = layout_for(spark, folder), _input_files(spark, folder, METER_TABLES)
-    batch.build_trip_mart(meter_sources(spark, folder), layout, mode="warn")
+    batch.build_trip_mart(meter_sources(spark, folder), layout, mode=mode)
     store.write_text(spark, f"{layout.root}/inputs.txt", "\n".join(files))
     return layout
 
@@ -166,73 +166,89 @@ def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- gold
 
-def build_trip_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """The batch job with the gate in warn mode (the meter exports carry known bad codes)."""
-    return store.read_current(spark, _build(spark, folder).mart)
+def build_trip_mart(spark: SparkSession, folder: str, mode: str = "warn") -> DataFrame:
+    """The batch job; the gate only warns by default, as the meter exports carry known bad codes."""
+    return store.read_current(spark, _build(spark, folder, mode).mart)
 
 
-def mart_for_period(spark: SparkSession, folder: str) -> DataFrame:
-    return period_mart(spark, folder)
+def mart_for_period(spark: SparkSession, folder: str, start=reports.DEFAULT_START,
+                    end=reports.DEFAULT_END) -> DataFrame:
+    return period_mart(spark, folder, start, end)
 
 
-def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.kpi_summary(period_mart(spark, folder))
+def kpi_summary(spark: SparkSession, folder: str, start=reports.DEFAULT_START,
+                end=reports.DEFAULT_END) -> DataFrame:
+    return reports.kpi_summary(period_mart(spark, folder, start, end))
 
 
-def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.hourly_profile(period_mart(spark, folder))
+def hourly_profile(spark: SparkSession, folder: str, start=reports.DEFAULT_START,
+                   end=reports.DEFAULT_END) -> DataFrame:
+    return reports.hourly_profile(period_mart(spark, folder, start, end))
 
 
-def vendor_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.vendor_summary(period_mart(spark, folder))
+def vendor_summary(spark: SparkSession, folder: str, start=reports.DEFAULT_START,
+                   end=reports.DEFAULT_END) -> DataFrame:
+    return reports.vendor_summary(period_mart(spark, folder, start, end))
 
 
-def payment_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.payment_summary(period_mart(spark, folder))
+def payment_summary(spark: SparkSession, folder: str, start=reports.DEFAULT_START,
+                    end=reports.DEFAULT_END) -> DataFrame:
+    return reports.payment_summary(period_mart(spark, folder, start, end))
 
 
-def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.weekday_profile(period_mart(spark, folder))
+def weekday_profile(spark: SparkSession, folder: str, start=reports.DEFAULT_START,
+                    end=reports.DEFAULT_END) -> DataFrame:
+    return reports.weekday_profile(period_mart(spark, folder, start, end))
 
 
-def period_is_empty(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.period_is_empty(period_mart(spark, folder))
+def period_is_empty(spark: SparkSession, folder: str, start=reports.DEFAULT_START,
+                    end=reports.DEFAULT_END) -> DataFrame:
+    return reports.period_is_empty(period_mart(spark, folder, start, end))
 
 
-def vendor_share(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.vendor_share(period_mart(spark, folder))
+def vendor_share(spark: SparkSession, folder: str, start=reports.DEFAULT_START,
+                 end=reports.DEFAULT_END) -> DataFrame:
+    return reports.vendor_share(period_mart(spark, folder, start, end))
 
 
-def payment_share(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.payment_share(period_mart(spark, folder))
+def payment_share(spark: SparkSession, folder: str, start=reports.DEFAULT_START,
+                  end=reports.DEFAULT_END) -> DataFrame:
+    return reports.payment_share(period_mart(spark, folder, start, end))
 
 
-def demand_peak(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.demand_peak(period_mart(spark, folder))
+def demand_peak(spark: SparkSession, folder: str, start=reports.DEFAULT_START,
+                end=reports.DEFAULT_END) -> DataFrame:
+    return reports.demand_peak(period_mart(spark, folder, start, end))
 
 
-def payment_mix_by_hour(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.payment_mix_by_hour(period_mart(spark, folder))
+def payment_mix_by_hour(spark: SparkSession, folder: str, start=reports.DEFAULT_START,
+                        end=reports.DEFAULT_END) -> DataFrame:
+    return reports.payment_mix_by_hour(period_mart(spark, folder, start, end))
 
 
-def hour_of_week_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.hour_of_week_profile(period_mart(spark, folder))
+def hour_of_week_profile(spark: SparkSession, folder: str, start=reports.DEFAULT_START,
+                         end=reports.DEFAULT_END) -> DataFrame:
+    return reports.hour_of_week_profile(period_mart(spark, folder, start, end))
 
 
-def revenue_rollup_vendor_payment(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_rollup_vendor_payment(period_mart(spark, folder))
+def revenue_rollup_vendor_payment(spark: SparkSession, folder: str, start=reports.DEFAULT_START,
+                                  end=reports.DEFAULT_END) -> DataFrame:
+    return reports.revenue_rollup_vendor_payment(period_mart(spark, folder, start, end))
 
 
-def hourly_vendor_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.hourly_vendor_pivot(period_mart(spark, folder))
+def hourly_vendor_pivot(spark: SparkSession, folder: str, start=reports.DEFAULT_START,
+                        end=reports.DEFAULT_END) -> DataFrame:
+    return reports.hourly_vendor_pivot(period_mart(spark, folder, start, end))
 
 
-def shift_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.shift_summary(period_mart(spark, folder))
+def shift_summary(spark: SparkSession, folder: str, start=reports.DEFAULT_START,
+                  end=reports.DEFAULT_END) -> DataFrame:
+    return reports.shift_summary(period_mart(spark, folder, start, end))
 
 
-def vendor_shift_productivity(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.vendor_shift_productivity(period_mart(spark, folder))
+def vendor_shift_productivity(spark: SparkSession, folder: str, start=reports.DEFAULT_START,
+                              end=reports.DEFAULT_END) -> DataFrame:
+    return reports.vendor_shift_productivity(period_mart(spark, folder, start, end))
 
 
 def hourly_speed_by_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,10 +435,21 @@ def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine(_lines(spark, folder))
 
 
-def build_trip_mart_from_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The batch job over text lines, gate in warn mode (the lines carry bad codes)."""
+def build_trip_mart_from_text(spark: SparkSession, folder: str, mode: str = "warn") -> DataFrame:
+    """The batch job over text lines; the gate only warns by default, as the lines carry bad codes."""
     layout = layout_for(spark, folder, ["trip_text"])
-    return spark.read.parquet(batch.build_trip_mart_from_text(_lines(spark, folder), layout, mode="warn"))
+    return spark.read.parquet(batch.build_trip_mart_from_text(_lines(spark, folder), layout, mode))
+
+
+def build_trip_mart_from_csv(spark: SparkSession, folder: str, mode: str = "warn",
+                             start=reports.DEFAULT_START, end=reports.DEFAULT_END) -> DataFrame:
+    """The batch job over the lines of CSV files with differing headers, then the dashboard's reports."""
+    from metermart.plans.dashboard import refresh_dashboard
+
+    layout = layout_for(spark, folder, ["csv_lines"])
+    mart = spark.read.parquet(batch.build_trip_mart_from_csv(read_table(spark, folder, "csv_lines"), layout, mode))
+    refresh_dashboard(spark, mart, f"{layout.root}/dashboard/{start.isoformat()}_{end.isoformat()}", start, end)
+    return mart
 
 
 # ---------------------------------------------------------------- live feed
@@ -484,6 +511,14 @@ def feed_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     return feed.read_arrival_lag(spark, feed.arrival_lag(stream, f"{root}/out", f"{root}/checkpoint"))
 
 
+def feed_volume_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup hours in which the feed, archived and live, brought far fewer messages than usual."""
+    from metermart.operators.feed_gaps import feed_volume_gaps as _gaps
+
+    pickups = [read_table(spark, folder, t).select("tpep_pickup_datetime") for t in ("feed_archive", "trip_feed")]
+    return _gaps(pickups[0].unionByName(pickups[1]))
+
+
 def upsert_mart_days(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed's messages into the stored live mart, recomputing only the dates they touch.
 
@@ -543,10 +578,10 @@ def trip_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _scores(deduplicated(spark, folder))
 
 
-def dashboard_report_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the dashboard for the default period, January to March 2016."""
+def dashboard_report_bundle(spark: SparkSession, folder: str, start=reports.DEFAULT_START,
+                            end=reports.DEFAULT_END) -> DataFrame:
+    """Refresh the dashboard for a period, by default January to March 2016."""
     from metermart.plans.dashboard import refresh_dashboard
 
-    start, end = reports.DEFAULT_START, reports.DEFAULT_END
     out = f"{layout_for(spark, folder).root}/dashboard/{start.isoformat()}_{end.isoformat()}"
     return refresh_dashboard(spark, stored_mart(spark, folder), out, start, end)

@@ -4,7 +4,7 @@ Fare per mile, distance and duration are scored by robust z-scores, |x - median|
 MAD), within the trip's rate code, since airport flat rates and negotiated fares follow
 other scales than the standard meter. Medians and MADs come from ``percentile_approx``
 (fixed-size sketches merged across partitions) in two grouped passes and are joined back
-on the rate code; the route score is the surprise, log10(N / trips on the same pickup and
+on the rate code, broadcast while the codes are few; the route score is the surprise, log10(N / trips on the same pickup and
 drop-off cells), from an aggregate per cell pair joined back on the cells.
 """
 
@@ -19,6 +19,8 @@ from metermart.schema import DEDUP_KEYS
 
 _MAD_SCALE = 1.4826
 _ACCURACY = 10000
+#: Rate codes whose statistics may be broadcast; beyond that the join shuffles.
+MAX_BROADCAST_CODES = 100_000
 # Floors of the MAD per feature, so a group with constant values still gives finite scores.
 _MIN_SPREAD = {"fare_per_mile": 0.05, "distance": 0.05, "minutes": 0.5}
 
@@ -47,16 +49,21 @@ def trip_anomaly_scores(trips: DataFrame, threshold: float = 5.0) -> DataFrame:
     names = list(_MIN_SPREAD)
     medians = feats.groupBy(F.col("rate_code_id").alias("_rc")).agg(
         *[F.percentile_approx(n, 0.5, _ACCURACY).alias(f"med_{n}") for n in names])
+    # Statistics per rate code are a handful of rows; junk codes could make them many.
+    few = medians.select("_rc").limit(MAX_BROADCAST_CODES + 1).count() <= MAX_BROADCAST_CODES
+    small = F.broadcast if few else (lambda table: table)
+    medians = small(medians)
     with_med = feats.join(medians, feats.rate_code_id.eqNullSafe(medians._rc), "left").drop("_rc")
     mads = with_med.groupBy(F.col("rate_code_id").alias("_rc")).agg(
         *[F.percentile_approx(F.abs(F.col(n) - F.col(f"med_{n}")), 0.5, _ACCURACY).alias(f"mad_{n}")
           for n in names])
+    mads = small(mads)
     scored = with_med.join(mads, with_med.rate_code_id.eqNullSafe(mads._rc), "left").drop("_rc")
     z = {n: _robust_z(F.col(n), F.col(f"med_{n}"), F.col(f"mad_{n}"), _MIN_SPREAD[n]) for n in names}
     scored = scored.select(*DEDUP_KEYS, "px", "py", "dx", "dy",
                            z["fare_per_mile"].alias("fare_z"), z["distance"].alias("distance_z"),
                            z["minutes"].alias("duration_z"))
-    routes = (scored.filter(F.col("px").isNotNull() & F.col("dx").isNotNull())
+    routes = (feats.filter(F.col("px").isNotNull() & F.col("dx").isNotNull())
               .groupBy("px", "py", "dx", "dy").agg(F.count(F.lit(1)).alias("route_trips")))
     n_routed = routes.agg(F.sum("route_trips")).first()[0] or 0
     with_route = scored.join(routes, ["px", "py", "dx", "dy"], "left")

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from metermart.operators.dedup import dedup_trips
 from metermart.operators.enrich import enrich_trips
 from metermart.operators.mart import trip_mart, write_mart
-from metermart.operators.quality import enforce_gate, quality_gate
+from metermart.operators.quality import QualityGateError, enforce_gate, quality_gate
 from metermart.operators.staging import stage_trips
 from metermart.operators.validity import flag_trips, rejected_trips, valid_trips
 from metermart.rules import DEFAULT_RULES, Rules
 from metermart.sources import store
 from metermart.sources.bronze import land_bronze
+from metermart.sources.csv_lines import align_csv_lines
 
 
 def flagged_layer(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -80,9 +81,10 @@ def build_trip_mart(sources: dict[str, DataFrame], layout: Layout, mode: str = "
     """Run the whole batch job over raw trip exports and return the published mart's path.
 
     Land bronze (sources untouched; each file sorted by pickup time so that date-range
-    reads skip row groups) while observing the gate's four counts on the staged values, evaluate the gate before anything is written past bronze (strict mode raises
-    and writes no mart), then stage bronze and write silver, anomalies and the mart. Every write publishes a new version atomically, so readers never see a
-    partial table and a rerun after a stop yields an identical mart.
+    reads skip row groups), evaluate the gate before anything is written past bronze (strict
+    mode raises and writes no mart), then write silver, anomalies and the mart. Every write
+    publishes a new version atomically, so readers never see a partial table and a rerun
+    after a stop yields an identical mart.
     """
     spark = next(iter(sources.values())).sparkSession
     bronze_path = land_bronze(sources, layout.bronze)
@@ -91,20 +93,32 @@ def build_trip_mart(sources: dict[str, DataFrame], layout: Layout, mode: str = "
 
 
 def build_trip_mart_from_text(lines: DataFrame, layout: Layout, mode: str = "strict",
-                              rules: Rules = DEFAULT_RULES, mart_files: int = 1) -> str:
+                              rules: Rules = DEFAULT_RULES, mart_files: int = 1, complete_only: bool = False) -> str:
     """The batch job over raw CSV text lines; return the published mart's path.
 
-    Lines are landed as bronze text first; unparseable lines are written to the quarantine
-    table and contribute nothing; parsed lines then go through the gate, silver and gold
-    exactly as exported meter records do.
+    Lines are parsed once, into a bronze table; unparseable ones are listed in the quarantine
+    table and contribute nothing; the others go through the gate, silver and gold exactly as
+    exported meter records do. With ``complete_only`` strict mode also fails on any quarantined line.
     """
-    from metermart.sources.text import quarantine, stage_trip_text
+    from metermart.sources.text import checked_lines
 
     spark = lines.sparkSession
-    bronze = spark.read.parquet(store.publish(lines, layout.bronze, files=None))
-    store.publish(quarantine(bronze), layout.quarantine, files=None)
-    staged = stage_trip_text(bronze).drop("line_id")
-    return publish_gold(staged, layout, mode, rules, mart_files)
+    checked = spark.read.parquet(store.publish(checked_lines(lines), layout.bronze, files=None))
+    place = ["line_id", "file_name", "line_no", "failed_column"]
+    failed = spark.read.parquet(store.publish(checked.where("failed_column is not null").select(*place),
+                                              layout.quarantine, files=None))
+    if complete_only and mode == "strict" and (count := failed.count()):
+        raise QualityGateError(f"{count} lines do not parse; see {layout.quarantine}")
+    return publish_gold(checked.where("failed_column is null").drop(*place), layout, mode, rules, mart_files)
+
+
+def build_trip_mart_from_csv(lines: DataFrame, layout: Layout, mode: str = "strict",
+                             rules: Rules = DEFAULT_RULES, mart_files: int = 1) -> str:
+    """The batch job over the lines of CSV files whose headers differ; return the published mart's path.
+
+    Strict mode fails, and writes no mart, when a line is quarantined or a check fails.
+    """
+    return build_trip_mart_from_text(align_csv_lines(lines), layout, mode, rules, mart_files, complete_only=True)
 
 
 LAYER_VIEWS = ["staged_trips", "flagged_trips", "valid_trips", "enriched_trips", "trip_mart"]

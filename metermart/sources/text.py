@@ -46,7 +46,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     Fields are trimmed once and parsed once, in three narrow projections; a field fails
     when it is present (not blank after trimming) and does not parse. Text always parses.
     """
-    keep = ["line_id", "file_name", "line_no"]
+    keep = [c for c in lines.columns if c not in RAW_COLUMNS]
     step1 = lines.select(*keep, *RAW_COLUMNS,
                          *[trimmed(F.col(c)).alias(f"_t_{c}") for c in RAW_COLUMNS])
     values, present = [], []
@@ -76,14 +76,27 @@ def stage_trip_text(lines: DataFrame) -> DataFrame:
     return parsed.select("line_id", *[F.col(f"_v_{raw}").alias(staged) for staged, raw, _ in STAGED])
 
 
+def _first_failed() -> Column:
+    return F.coalesce(*[F.when(F.col(f"_f_{c}"), F.lit(c)) for c in RAW_COLUMNS])
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Lines with a present field that does not parse, with the first failing column."""
-    first = None
-    for c in RAW_COLUMNS:
-        f = F.col(f"_f_{c}")
-        first = F.when(f, F.lit(c)) if first is None else first.when(f, F.lit(c))
     return (parsed_lines(lines).filter(_any_fail())
-            .select("line_id", "file_name", "line_no", first.alias("failed_column")))
+            .select("line_id", "file_name", "line_no", _first_failed().alias("failed_column")))
+
+
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Every line parsed once: its place, its staged values and ``failed_column``, null for a good line.
+
+    Where the lines have a column ``complete``, those for which it is false failed by their
+    number of fields.
+    """
+    failed = _first_failed()
+    if "complete" in lines.columns:
+        failed = F.when(~F.col("complete"), F.lit("number of fields")).otherwise(failed)
+    return parsed_lines(lines).select("line_id", "file_name", "line_no", failed.alias("failed_column"),
+                                      *[F.col(f"_v_{raw}").alias(staged) for staged, raw, _ in STAGED])
 
 
 def cast_failure_report(lines: DataFrame) -> DataFrame:
