@@ -12,6 +12,7 @@ pair stands only if no merge across the seam comes before the merges that replac
 from __future__ import annotations
 
 import base64
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,12 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        sizes = defaultdict(lambda: {1, 2})
+        for token in ranks:
+            if len(token) >= 3:
+                sizes[token[-3:]].add(len(token))
+        #: The sizes, largest first, of the tokens that may end in three given bytes.
+        self._sizes = {tail: sorted(some, reverse=True) for tail, some in sizes.items()}
         self._edges: dict[tuple[int, bool], list[tuple[int, int]]] = {}
         self._pairs: dict[tuple[int, int], bool] = {}
         self._prefixes: dict[bytes, int] = {}
@@ -98,10 +105,11 @@ class PrefixEncoder:
     def extend(self, last: list[int], data: bytes, start: int = 0) -> list[int]:
         """Fills ``last`` so that last[i] is the final token of data[:i + 1], keeping its first ``start`` entries."""
         del last[start:]
-        rank_of, longest, follows = self.ranks.get, self.longest, self._pairs.get
+        rank_of, sizes_of, follows = self.ranks.get, self._sizes.get, self._pairs.get
         for end in range(start + 1, len(data) + 1):
-            for begin in range(max(0, end - longest), end):
-                token = rank_of(data[begin:end])
+            for size in sizes_of(data[max(0, end - 3):end], (2, 1)):
+                begin = end - size
+                token = rank_of(data[begin:end]) if begin >= 0 else None
                 if token is None:
                     continue
                 if begin:
