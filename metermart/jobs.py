@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -536,6 +537,33 @@ def upsert_mart_days(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(_upsert(spark, live, base, read_table(spark, folder, "trip_feed"), name(feed)))
 
 
+def corrected_mart(spark: SparkSession, folder: str) -> str:
+    """Where the mart with replaced periods is stored, one for each state of the batch job's input."""
+    version = hashlib.sha1("\n".join(_input_files(spark, folder, METER_TABLES)).encode()).hexdigest()[:16]
+    return batch.Layout(f"{layout_for(spark, folder).root}/corrected/{version}").mart
+
+
+def replace_mart_period(spark: SparkSession, folder: str, start: date = date(2016, 2, 1),
+                        end: date = date(2016, 2, 29), mode: str = "warn") -> DataFrame:
+    """Replace a period of the stored corrected mart by the trips of a re-issued text export.
+
+    The corrected mart starts as the batch job's mart, and starts again from there when that job's
+    input has changed. In strict mode a failed gate raises and leaves it as it was.
+    """
+    from metermart.plans.incremental import replace_mart_period as _replace
+
+    first = stored_mart(spark, folder)
+    corrected = build_trip_mart_from_text(spark, folder, mode)
+    return spark.read.parquet(_replace(spark, corrected_mart(spark, folder), first, corrected, start, end))
+
+
+def shared_ride_potential(spark: SparkSession, folder: str, max_wait: int = 300) -> DataFrame:
+    """Per pickup date and hour, how many trips could have shared a cab with another."""
+    from metermart.operators.shared_rides import shared_ride_potential as _shared
+
+    return _shared(enriched(spark, folder), max_wait)
+
+
 def near_duplicate_trips(spark: SparkSession, folder: str) -> DataFrame:
     from metermart.operators.near_duplicates import near_duplicate_trips as _near
 

@@ -11,6 +11,7 @@ in time and distance, and the exact thresholds are then applied.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -33,22 +34,25 @@ def _key_less(a: str, b: str) -> Column:
 
 
 def near_duplicate_trips(trips: DataFrame, max_seconds: int = 60, max_miles: Decimal = Decimal("0.1"),
-                         max_amount: Decimal = Decimal("1.00")) -> DataFrame:
-    """Pairs (a, b) of near-identical deduplicated trips, a's key sorting first."""
+                         max_amount: Decimal = Decimal("1.00"), same: Sequence[str] = ()) -> DataFrame:
+    """Pairs (a, b) of near-identical deduplicated trips, a's key sorting first.
+
+    Both trips of a pair also agree in the columns ``same``, none of them null.
+    """
     width_us = max_seconds * 1000000
     base = (trips.filter(F.col("pickup_time").isNotNull() & F.col("dropoff_time").isNotNull()
                          & F.col("vendor_id").isNotNull() & F.col("trip_distance").isNotNull()
                          & F.col("total_amount").isNotNull())
-            .select(*_SIDE, epoch_micros("pickup_time").alias("pu"), epoch_micros("dropoff_time").alias("du"))
+            .select(*_SIDE, *same, epoch_micros("pickup_time").alias("pu"), epoch_micros("dropoff_time").alias("du"))
             .withColumn("tb", F.floor(F.col("pu") / F.lit(width_us)).cast("long"))
             .withColumn("db", F.floor(F.col("trip_distance") / F.lit(max_miles)).cast("long")))
-    cols = _SIDE + ["pu", "du", "tb", "db"]
+    cols = [*_SIDE, *same, "pu", "du", "tb", "db"]
     shifts = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(d).alias("d")) for t in (0, 1) for d in (-1, 0, 1)])
     left = base.select(*[F.col(c).alias(f"l_{c}") for c in cols], F.explode(shifts).alias("s")).select(
         "*", (F.col("l_tb") + F.col("s.t")).alias("j_tb"), (F.col("l_db") + F.col("s.d")).alias("j_db"))
     right = base.select(*[F.col(c).alias(f"r_{c}") for c in cols])
-    pairs = left.join(right, (F.col("l_vendor_id") == F.col("r_vendor_id"))
-                      & (F.col("j_tb") == F.col("r_tb")) & (F.col("j_db") == F.col("r_db")))
+    pairs = left.join(right, [F.col("j_tb") == F.col("r_tb"), F.col("j_db") == F.col("r_db"),
+                              *[F.col(f"l_{c}") == F.col(f"r_{c}") for c in ("vendor_id", *same)]])
     close = ((F.abs(F.col("l_pu") - F.col("r_pu")) <= width_us)
              & (F.abs(F.col("l_du") - F.col("r_du")) <= width_us)
              & (F.abs(F.col("l_trip_distance") - F.col("r_trip_distance")) <= F.lit(max_miles))

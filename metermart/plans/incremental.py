@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metermart.operators.staging import stage_trips
 from metermart.plans.batch import Layout, mart_from_staged
 from metermart.rules import DEFAULT_RULES, Rules
-from metermart.schema import MART_COLUMNS, RAW_COLUMNS
+from metermart.schema import MART_COLUMNS, MART_KEYS, RAW_COLUMNS
 from metermart.sources import store
 from metermart.streaming.feed import date_filter, merge_mart_dates
 
@@ -44,5 +46,19 @@ def upsert_mart_days(spark: SparkSession, layout: Layout, base: Layout, batch: D
     return merge_mart_dates(spark, layout.mart, fresh, dates)
 
 
+def replace_mart_period(spark: SparkSession, mart: str, first: DataFrame, corrected: DataFrame,
+                        start: date, end: date) -> str:
+    """Put the ``corrected`` mart's rows from ``start`` to ``end`` (inclusive) in place of the stored ones.
+
+    The mart at ``mart`` starts as ``first`` when it has no version yet. All other dates stay as
+    they are. The new version appears at once, so readers never see half a replacement; running
+    it again gives the same mart.
+    """
+    stored = first if store.current_version(spark, mart) is None else store.read_current(spark, mart)
+    inside = F.coalesce(F.col("data_corrida").between(F.lit(start), F.lit(end)), F.lit(False))
+    merged = stored.where(~inside).select(*MART_COLUMNS).unionByName(corrected.where(inside).select(*MART_COLUMNS))
+    return store.publish(merged, mart, files=1, sort_by=MART_KEYS)
+
+
 def _raw_columns(df: DataFrame) -> DataFrame:
     return df.select(*[c for c in RAW_COLUMNS if c in df.columns])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from metermart import jobs
 from metermart.operators import approx, geo, models, reports
+from metermart.operators.shared_rides import shared_ride_potential
 from metermart.functions.grid import cell
 from tests.conftest import data_dir
 
@@ -206,3 +207,20 @@ def test_csv_scan_aligns_columns_by_name(spark, tmp_path_factory):
         rows = sorted(tuple(r) for r in df.select("VendorID", "fare_amount", "tip_amount", "RatecodeID", "note").collect())
         assert rows == [("1", "10.0", "2.0", "1", None), ("2", "20.0", "3.0", "5", "x")]
 
+
+def test_shared_rides_by_comparing_all_trips(spark, enriched, folder):
+    twice = {frozenset([(r[0], *r[1:4]), (r[0], *r[4:7])]) for r in jobs.near_duplicate_trips(spark, folder).collect()}
+    routes, hours = {}, {}
+    for r in geo.with_cells(enriched).collect():
+        hour = hours.setdefault((r.pickup_time.date(), r.pickup_time.hour), [0, 0])
+        hour[0] += 1
+        if r.cell_x is not None and r.to_x is not None:
+            trip = (r.vendor_id, r.pickup_time, r.trip_distance, r.total_amount)
+            routes.setdefault((r.cell_x, r.cell_y, r.to_x, r.to_y), []).append((trip, hour))
+    for trips in routes.values():
+        for i, (a, hour) in enumerate(trips):
+            hour[1] += any(i != j and abs((a[1] - b[1]).total_seconds()) <= 900 and frozenset([a, b]) not in twice
+                           for j, (b, _) in enumerate(trips))
+    got = shared_ride_potential(enriched, max_wait=900).collect()
+    assert {(r.data_corrida, r.hora_dia): [r.trips, r.shareable] for r in got} == hours
+    assert sum(r.shareable for r in got) > 0

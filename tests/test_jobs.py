@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from metermart import jobs
+from metermart.operators.quality import QualityGateError
 from metermart.schema import MART_COLUMNS, RAW_COLUMNS
-from metermart.sources import text
+from metermart.sources import store, text
 from metermart.sources.bronze import scan_csv
 from tests.conftest import data_dir
 
@@ -118,3 +119,20 @@ def test_reports_add_up_like_pandas(spark, mart, job, key, column, measure):
         mart = mart[(mart.data_corrida >= date(2016, 1, 1)) & (mart.data_corrida <= date(2016, 3, 31))]
     assert dict(zip(got[key], got[column].astype(float))) == pytest.approx(
         mart.groupby(key)[measure].sum().astype(float).to_dict())
+
+
+def test_replacing_a_period_leaves_other_dates(spark, folder):
+    os.mkdir(f"{folder}/trip_text.parquet")
+    shutil.copy(f"{data_dir('sf0.001')}/trip_text.parquet", f"{folder}/trip_text.parquet/part-0.parquet")
+    rows = lambda df: {tuple(r) for r in df.select(*MART_COLUMNS).collect()}
+    inside = lambda r: r[0] is not None and date(2016, 2, 1) <= r[0] <= date(2016, 2, 29)
+    before, corrected = rows(jobs.build_trip_mart(spark, folder)), rows(jobs.build_trip_mart_from_text(spark, folder))
+    once = rows(jobs.replace_mart_period(spark, folder))
+    assert once == {r for r in before if not inside(r)} | {r for r in corrected if inside(r)} != before
+    assert rows(jobs.replace_mart_period(spark, folder)) == once
+    # Made-up lines of a vendor that doesn't exist.
+    lines = spark.read.parquet(f"{folder}/trip_text.parquet/part-0.parquet").limit(3)
+    lines.withColumn("VendorID", F.lit("9")).write.mode("append").parquet(f"{folder}/trip_text.parquet")
+    with pytest.raises(QualityGateError):
+        jobs.replace_mart_period(spark, folder, date(2016, 1, 1), date(2016, 1, 31), mode="strict")
+    assert rows(store.read_current(spark, jobs.corrected_mart(spark, folder))) == once
