@@ -114,17 +114,20 @@ def reshard(rows: DataFrame, shards: int, capacities: list[int] | None = None, o
         "size_class", "part", "middle", "first_slot")
 
 
-def rewrite_affected_files(table: DataFrame, plan: DataFrame, folder: str, key: str = "doc_id") -> DataFrame:
+def rewrite_affected_files(table: DataFrame, plan: DataFrame, folder: str, key: str = "row") -> DataFrame:
     """Carries out a plan on a stored table: rewrites the files that hold moved rows, and only those.
 
     ``table`` is read from Parquet files and ``plan`` has ``key``, ``old_shard`` and ``shard``
-    for each of its rows. The rewritten rows go to ``folder``, one subfolder per shard. Returns
+    for each of its rows. ``key`` must be stored in the table, never null and different on each
+    row, as a row number is; identifiers often aren't. The rewritten rows go to ``folder``, one subfolder per shard. Returns
     (file, rewritten) for every old file: the new state is the files not rewritten plus ``folder``.
     """
     source = table.withColumn("file", F.col("_metadata.file_path"))
     located = written(source.select(key, "file").join(plan.select(key, "old_shard", "shard"), key), "row-files")
     files = written(located.groupBy("file").agg(F.max(F.col("shard") != F.col("old_shard")).alias("rewritten")),
                     "affected-files")
-    (source.join(files.where("rewritten"), "file", "left_semi").drop("file").join(plan.select(key, "shard"), key)
+    # The plan grows with the table, so it is joined by a shuffle at any size.
+    (source.join(F.broadcast(files.where("rewritten")), "file", "left_semi").drop("file")
+     .join(plan.select(key, "shard").hint("merge"), key)
      .write.partitionBy("shard").parquet(folder))
     return files
