@@ -65,14 +65,22 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Moves documents that lie sharded by source into eight shards of near equal bytes.
 
-    Sources differ widely in size, so the old shards do too; as few bytes as possible move.
+    Sources differ widely in size, so the old shards do too; as few bytes as possible move. Sizes
+    and checksums are those of the texts in the resulting files.
     """
     text = text_of("text")
+    size = (F.octet_length(text) + 1).cast("long").alias("size")
     old = F.pmod(F.xxhash64(F.coalesce("source", F.lit(""))), F.lit(8)).cast("int")
-    rows = written(_documents(spark, folder).select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), old.alias("old_shard")), "document-sizes")
-    return reshard.reshard(rows, 8).select(
+    docs = _documents(spark, folder).withColumns({"row": F.monotonically_increasing_id(), "old_shard": old})
+    before, after = working_folder(spark, "old-shards"), working_folder(spark, "new-shards")
+    docs.write.partitionBy("old_shard").parquet(before)
+    table = spark.read.schema(docs.schema).parquet(before)
+    plan = written(reshard.reshard(written(table.select("doc_id", "row", "old_shard", size), "document-sizes"), 8),
+                   "shard-plan")
+    files = reshard.rewrite_affected_files(table, plan, after)
+    stored = reshard.table_after(table, files, after).select(
+        "row", "doc_id", size, F.crc32(text.cast("binary")).alias("text_crc32"), "shard", "old_shard")
+    return stored.join(plan.select("row", "slot"), "row").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"),
         F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 

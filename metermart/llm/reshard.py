@@ -131,3 +131,13 @@ def rewrite_affected_files(table: DataFrame, plan: DataFrame, folder: str, key:
      .join(plan.select(key, "shard").hint("merge"), key)
      .write.partitionBy("shard").parquet(folder))
     return files
+
+
+def table_after(table: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``table`` as ``rewrite_affected_files`` left them, each read from the file and ``shard`` it now lies in.
+
+    ``table`` has ``old_shard``; ``files`` is what the rewrite returned and ``folder`` what it wrote.
+    """
+    stayed = table.withColumn("shard", F.col("old_shard")).withColumn("file", F.col("_metadata.file_path"))
+    stayed = stayed.join(F.broadcast(files.where("not rewritten")), "file", "left_semi").drop("file")
+    return stayed.unionByName(table.sparkSession.read.schema(stayed.schema).parquet(folder))
