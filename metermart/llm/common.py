@@ -32,6 +32,11 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, column: str) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``column``, written so that it is the same at every use."""
+    return written(docs.withColumn(column, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def text_of(column: str) -> Column:
     """The text, null counting as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metermart.llm.common import ascii_lower, join_groups, text_of, written
+from metermart.llm.common import ascii_lower, join_groups, numbered, text_of, written
 
 
 class DigestIndex:
@@ -35,7 +35,8 @@ class DigestIndex:
     def entries(self) -> DataFrame:
         return self.spark.table(self.table)
 
-    def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+            row_col: str | None = None) -> DataFrame:
         """Indexes the texts not seen before and returns one decision per row of ``docs``.
 
         Texts are equal when identical after lower-casing A-Z; a null text is an empty one. Of
@@ -43,13 +44,14 @@ class DigestIndex:
         and one of several rows that repeat it); every row of a text that an earlier load
         brought is dropped, except the kept document itself when its load is repeated.
 
-        Returns id_col, keep_id, group_size (rows of this load with the text), kept and digest.
+        Returns id_col, keep_id, group_size (rows of this load with the text), kept and digest,
+        and ``row_col`` if given: a stored column with another number on each row.
         Other columns of ``docs`` are not read.
         """
         rows = written(docs.select(
             F.col(id_col).cast("long").alias("doc_id"),
             F.unhex(F.sha2(ascii_lower(text_of(text_col)).cast("binary"), 256)).alias("digest"),
-            F.monotonically_increasing_id().alias("row")), "text-digests")
+            (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row")), "text-digests")
         texts = rows.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("last"),
                                            F.count("*").alias("group_size"))
         texts = written(texts.select("digest", "group_size", F.col("last.doc_id").alias("last_id"),
@@ -61,20 +63,18 @@ class DigestIndex:
         groups = texts.join(self.entries().hint("merge"), "digest")
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("row") == F.col("last_row"))
         return join_groups(rows, groups, "digest", "group_size", rows.count()).select(
-            F.col("doc_id").alias(id_col), "keep_id", "group_size", kept.alias("kept"), "digest")
+            F.col("doc_id").alias(id_col), "keep_id", "group_size", kept.alias("kept"), "digest",
+            *([F.col("row").alias(row_col)] if row_col else []))
 
 
-def without_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text",
+                       row_col: str | None = None) -> DataFrame:
     """The rows of ``docs``, all columns, that ``index`` keeps when it adds them.
 
-    The dropped identifiers grow with the documents, so they are joined by a shuffle at any size.
+    Rows are told apart by ``row_col``, a stored column with another number on each row, since
+    identifiers can be null or repeated. Without it the rows are numbered and written first. The
+    dropped numbers grow with the documents, so they are joined by a shuffle at any size.
     """
-    decisions = written(index.add(docs, id_col, text_col).groupBy(id_col).agg(
-        F.max("kept").alias("any_kept"), F.min("kept").alias("all_kept")), "dedup-decisions")
-    same_id = lambda ids: docs[id_col].eqNullSafe(ids[id_col])
-    dropped = decisions.where("not all_kept").select(id_col)
-    partly = decisions.where("any_kept and not all_kept").select(id_col)
-    # An identifier that stands on several rows of one text keeps one of them.
-    repeated = docs.join(partly, same_id(partly), "left_semi").withColumn("_text", ascii_lower(text_of(text_col)))
-    return docs.join(dropped.hint("merge"), same_id(dropped), "left_anti").unionByName(
-        repeated.dropDuplicates([id_col, "_text"]).drop("_text"))
+    rows, key = (docs, row_col) if row_col else (numbered(docs, "_row"), "_row")
+    dropped = index.add(rows, id_col, text_col, key).where("not kept").select(key)
+    return rows.join(dropped.hint("merge"), key, "left_anti").select(docs.columns)

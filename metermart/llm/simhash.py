@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metermart.llm.common import join_groups, written
+from metermart.llm.common import join_groups, numbered, written
 from metermart.llm.components import connected_components
 from metermart.llm.words import split_words
 
@@ -105,11 +105,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
-                  max_bits: int = 3) -> DataFrame:
+                  max_bits: int = 3, row_col: str | None = None) -> DataFrame:
     """The rows of ``docs``, all columns, without near duplicates: of each group the smallest identifier stays.
 
-    The dropped identifiers grow with the documents, so they are joined by a shuffle at any size.
+    Null is the largest identifier, and of several rows that repeat one the first stays. Rows are
+    told apart by ``row_col``, a stored column with another number on each row; without it they
+    are numbered and written first. The dropped numbers grow with the documents, so they are
+    joined by a shuffle at any size.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle, max_bits)
-    dropped = groups.where(F.col(id_col) > F.col("component_id")).select(id_col).distinct()
-    return docs.join(dropped.hint("merge"), id_col, "left_anti")
+    rows, key = (docs, row_col) if row_col else (numbered(docs, "_row"), "_row")
+    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(key).alias("row"))
+    groups = near_duplicates(rows.select(place.alias("_place"), F.col(text_col).alias("text")), "_place", "text",
+                             shingle, max_bits)
+    dropped = groups.where(F.col("_place.row") != F.col("component_id.row")).select(F.col("_place.row").alias(key))
+    return rows.join(dropped.hint("merge"), key, "left_anti").select(docs.columns)
