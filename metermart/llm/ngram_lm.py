@@ -31,6 +31,8 @@ from metermart.llm.words import WordTable, batches, split_words
 END = b" "
 DISCOUNT = 0.75
 SHARD_WORDS = 500_000
+#: A shard has about as many stored pairs as this at most, so that one task can hold them.
+SHARD_TOKENS = 5_000_000
 #: Quantised logarithms run from 0 down to this power of ten in 255 steps.
 LOWEST_LOG = -12.0
 
@@ -217,7 +219,7 @@ class LanguageModel:
         words = written(texts.mapInArrow(_count_words, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")),
                         "word-counts")
         self.distinct, self.tokens = (int(x or 0) for x in words.agg(F.count("*"), F.sum("n")).first())
-        bits = max(1, (self.distinct // SHARD_WORDS).bit_length())
+        bits = max(1, (self.distinct // SHARD_WORDS).bit_length(), (self.tokens // SHARD_TOKENS).bit_length())
         shard = F.shiftrightunsigned("hash", 64 - bits).cast("int")
         sizes = [0] * (1 << bits)
         for row in words.withColumn("shard", shard).groupBy("shard").applyInArrow(

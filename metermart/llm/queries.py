@@ -42,7 +42,7 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a bigram model learnt from six sevenths of all documents."""
     docs, held_out = _documents(spark, folder), fold_of("doc_id", 7) == 2
-    model = ngram_lm.LanguageModel(docs.where(~held_out))
+    model = ngram_lm.LanguageModel(docs.where(~held_out), min_pairs=1)
     return docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("rated")).select(
         "doc_id", "held_out", "rated.n_tokens", "rated.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "rated.base_score", "rated.score")
