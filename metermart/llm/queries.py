@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metermart.llm import (byte_bpe, credentials, decontaminate, exact_dedup, language_id, ngram_lm, quality,
-                           reshard, simhash, toxicity)
+from metermart.llm import (byte_bpe, credentials, decontaminate, exact_dedup, fill_middle, language_id, ngram_lm,
+                           quality, resampling, reshard, simhash, toxicity)
 from metermart.llm.common import fold_of, text_of, working_folder, written
 
 
@@ -116,3 +116,17 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"),
                         F.array_sort("leaks.item_id").alias("item_ids"),
                         F.coalesce(F.array_max("leaks.score"), F.lit(0.0)).alias("best_score"))
+
+
+def middle_rearrangement(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document was cut into prefix, middle and suffix, with digests of the new and the restored text."""
+    cut = fill_middle.fill_in_middle(_documents(spark, folder).select("doc_id", "text"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return cut.select("doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars",
+                      digest(F.col("fim.output")).alias("output_sha256"),
+                      digest(fill_middle.restored(F.col("fim.output"), F.col("fim.form"))).alias("restored_sha256"))
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Which quarter of the documents to draw so that they resemble the benchmark's texts, and every document's score."""
+    return resampling.resample(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
