@@ -167,7 +167,8 @@ def resample(docs: DataFrame, target: DataFrame, share: int = 25, id_col: str =
     scored = docs.select(F.col(id_col).alias("id"), weigh(F.col(text_col), gains, longest).alias("w"), noise.alias("noise")).select(
         "id", "w.n_features", "w.weight", (F.col("w.weight") + F.col("noise")).alias("score"),
         (F.col("w.n_words") >= least_words).alias("eligible"))
-    placed = with_places(scored, F.desc("eligible"), F.desc("score"), F.asc_nulls_last("id"))
+    # Stored, because a sort reads its rows twice.
+    placed = with_places(written(scored, "scores"), F.desc("eligible"), F.desc("score"), F.asc_nulls_last("id"))
     draw = placed.where("eligible").count() * share // 100
     return placed.select(F.col("id").alias(id_col), "n_features", "weight", "score",
                          F.when(F.col("place") <= draw, F.col("place")).alias("rank"))
