@@ -5,8 +5,10 @@ Examples::
     spark-submit --py-files metermart.zip metermart/__main__.py build_trip_mart_from_csv /data/trips
     python -m metermart kpi_summary /data/trips --start 2016-02-01 --end 2016-02-29 --show 20
     python -m metermart enrich_trips /data/trips --output /warehouse/exports/enriched
+    python -m metermart load_csv_folder /uploads/csv --mode warn --show 20
+    python -m metermart query_layers /data/trips --statement "select count(*) from stg_taxi" --show 1
 
-The folder holds the trip tables as ``<name>.parquet``. Written tables go under the
+The folder holds the trip tables as ``<name>.parquet``, for ``load_csv_folder`` CSV files. Written tables go under the
 warehouse (``--warehouse`` or ``spark.checkpoint.dir``); ``--output`` also writes the
 job's result as Parquet. Jobs that build a mart fail on a failed quality check unless
 ``--mode warn`` is given.
@@ -26,7 +28,7 @@ from metermart.settings import apply_cluster_settings
 
 
 #: Parameters of jobs that the command line can set.
-OPTIONS = {"mode", "start", "end"}
+OPTIONS = {"mode", "start", "end", "statement"}
 
 
 def job_names() -> list[str]:
@@ -45,7 +47,7 @@ def job_names() -> list[str]:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="metermart", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=job_names())
-    parser.add_argument("folder", help="folder holding <table>.parquet datasets")
+    parser.add_argument("folder", help="folder holding <table>.parquet datasets, or CSV files")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--output", help="also write the result as Parquet to this new folder")
     parser.add_argument("--warehouse", help="folder for the tables jobs publish")
@@ -53,6 +55,7 @@ def main(argv: list[str] | None = None) -> int:
                         help="whether a failed quality check fails a job that builds a mart")
     parser.add_argument("--start", type=date.fromisoformat, help="first date of a report's period")
     parser.add_argument("--end", type=date.fromisoformat, help="last date of a report's period")
+    parser.add_argument("--statement", help="SQL query over the layers, for query_layers")
     parser.add_argument("--cluster-settings", action="store_true",
                         help="apply metermart.settings.CLUSTER_SQL_CONF to the session")
     args = parser.parse_args(argv)

@@ -172,6 +172,16 @@ def build_trip_mart(spark: SparkSession, folder: str, mode: str = "warn") -> Dat
     return store.read_current(spark, _build(spark, folder, mode).mart)
 
 
+def query_layers(spark: SparkSession, folder: str, statement: str = batch.TRIPS_BY_LAYER) -> DataFrame:
+    """The result of a SQL statement over the batch job's layers.
+
+    They are named stg_taxi, int_taxi_flagged, int_taxi_validate, int_taxi_transforms and
+    mart_taxi_metrics, and stay registered in the session.
+    """
+    batch.register_layers(spark, published(spark, folder), staged(spark, folder))
+    return spark.sql(statement)
+
+
 def mart_for_period(spark: SparkSession, folder: str, start=reports.DEFAULT_START,
                     end=reports.DEFAULT_END) -> DataFrame:
     return period_mart(spark, folder, start, end)
@@ -453,6 +463,13 @@ def build_trip_mart_from_csv(spark: SparkSession, folder: str, mode: str = "warn
     return mart
 
 
+def load_csv_folder(spark: SparkSession, folder: str, mode: str = "strict") -> DataFrame:
+    """Load the CSV files in ``folder`` that weren't loaded before; one row per file on what became of its lines."""
+    from metermart.plans.csv_folder import load_csv_folder as _load
+
+    return _load(spark, folder, layout_for(spark, folder, ["csv_files"]), mode)
+
+
 # ---------------------------------------------------------------- live feed
 
 def _feed_job(spark: SparkSession, folder: str, job: str) -> tuple[str, DataFrame]:

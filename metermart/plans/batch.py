@@ -19,6 +19,7 @@ from metermart.operators.quality import QualityGateError, enforce_gate, quality_
 from metermart.operators.staging import stage_trips
 from metermart.operators.validity import flag_trips, rejected_trips, valid_trips
 from metermart.rules import DEFAULT_RULES, Rules
+from metermart.schema import STAGED_COLUMNS
 from metermart.sources import store
 from metermart.sources.bronze import land_bronze
 from metermart.sources.csv_lines import align_csv_lines
@@ -104,7 +105,7 @@ def build_trip_mart_from_text(lines: DataFrame, layout: Layout, mode: str = "str
 
     spark = lines.sparkSession
     checked = spark.read.parquet(store.publish(checked_lines(lines), layout.bronze, files=None))
-    place = ["line_id", "file_name", "line_no", "failed_column"]
+    place = [c for c in checked.columns if c not in STAGED_COLUMNS]
     failed = spark.read.parquet(store.publish(checked.where("failed_column is not null").select(*place),
                                               layout.quarantine, files=None))
     if complete_only and mode == "strict" and (count := failed.count()):
@@ -121,24 +122,33 @@ def build_trip_mart_from_csv(lines: DataFrame, layout: Layout, mode: str = "stri
     return build_trip_mart_from_text(align_csv_lines(lines), layout, mode, rules, mart_files, complete_only=True)
 
 
-LAYER_VIEWS = ["staged_trips", "flagged_trips", "valid_trips", "enriched_trips", "trip_mart"]
-
-
 def register_layers(spark, layout: Layout, staged: DataFrame) -> dict[str, DataFrame]:
     """Make each layer queryable by name in Spark SQL (temporary views).
 
-    ``staged_trips`` is the given staged frame; the others read the published silver and
-    mart of ``layout``, so SQL over them costs what the equivalent DataFrame code does.
+    ``stg_taxi`` is the given staged frame; the others read the published silver and mart of
+    ``layout``, so SQL over them costs what the equivalent DataFrame code does.
     """
     flagged = spark.read.parquet(store.current_version(spark, layout.silver))
     valid = valid_trips(flagged)
     layers = {
-        "staged_trips": staged,
-        "flagged_trips": flagged,
-        "valid_trips": valid,
-        "enriched_trips": enrich_trips(valid),
-        "trip_mart": spark.read.parquet(store.current_version(spark, layout.mart)),
+        "stg_taxi": staged,
+        "int_taxi_flagged": flagged,
+        "int_taxi_validate": valid,
+        "int_taxi_transforms": enrich_trips(valid),
+        "mart_taxi_metrics": spark.read.parquet(store.current_version(spark, layout.mart)),
     }
     for name, df in layers.items():
         df.createOrReplaceTempView(name)
     return layers
+
+
+#: How many trips of each pickup month reach each layer.
+TRIPS_BY_LAYER = """
+    select month as pickup_month, count_if(layer = 1) as staged, count_if(layer = 2) as flagged,
+           count_if(layer = 3) as valid, count_if(layer = 4) as enriched, sum(trips) as in_mart
+    from (select trunc(pickup_time, 'month') as month, 1 as layer, 0 as trips from stg_taxi
+          union all select trunc(pickup_time, 'month'), 2, 0 from int_taxi_flagged
+          union all select trunc(pickup_time, 'month'), 3, 0 from int_taxi_validate
+          union all select trunc(pickup_time, 'month'), 4, 0 from int_taxi_transforms
+          union all select trunc(data_corrida, 'month'), 5, total_corridas from mart_taxi_metrics)
+    group by month"""

@@ -90,12 +90,14 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     """Every line parsed once: its place, its staged values and ``failed_column``, null for a good line.
 
     Where the lines have a column ``complete``, those for which it is false failed by their
-    number of fields.
+    fields as a whole. A column ``line`` is kept for failed lines.
     """
-    failed = _first_failed()
+    failed, kept = _first_failed(), []
     if "complete" in lines.columns:
-        failed = F.when(~F.col("complete"), F.lit("number of fields")).otherwise(failed)
-    return parsed_lines(lines).select("line_id", "file_name", "line_no", failed.alias("failed_column"),
+        failed = F.when(~F.col("complete"), F.lit("fields")).otherwise(failed)
+    if "line" in lines.columns:
+        kept = [F.when(failed.isNotNull(), F.col("line")).alias("line")]
+    return parsed_lines(lines).select("line_id", "file_name", "line_no", failed.alias("failed_column"), *kept,
                                       *[F.col(f"_v_{raw}").alias(staged) for staged, raw, _ in STAGED])
 
 

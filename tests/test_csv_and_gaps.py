@@ -33,6 +33,18 @@ def test_fields_follow_each_files_header(spark):
                    ("b", 3): (True, "2", "4", "é" * 50_000), ("headless", 7): bad}
 
 
+def test_malformed_quotes_and_repeated_names(spark):
+    # Made-up lines: quotes left open, text after a closed quote, and a header that names columns twice.
+    files = {"a": ["VendorID,passenger_count", '"52,1', '"5"7,1', '5,"1""', '5"7,1', '"5","1"', ',""'],
+             "b": ["VendorID,,,other,other", "1,2,3,4,5"], "c": ["\ufeffVendorID", "7"]}
+    rows = [(i, name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    got = {(r.file_name, r.line_no): (r.complete, r.VendorID, r.passenger_count)
+           for r in align_csv_lines(spark.createDataFrame(rows, LINES)).collect()}
+    bad = (False, None, None)
+    assert got == {("a", 2): bad, ("a", 3): bad, ("a", 4): bad, ("a", 5): (True, '5"7', "1"), ("a", 6): (True, "5", "1"),
+                   ("a", 7): (True, "", ""), ("b", 2): (True, "1", None), ("c", 2): (True, "7", None)}
+
+
 def test_every_line_of_the_csv_files_is_split_as_the_csv_module_does(spark):
     table = spark.read.parquet(f"{data_dir('sf0.001')}/csv_lines.parquet")
     rows = [tuple(r) for r in table.select("file_name", "line_no", "line").collect()]

@@ -211,10 +211,10 @@ def test_layers_are_queryable_by_name(spark):
     layout = Layout(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     build_trip_mart({"t": golden(spark)}, layout)
     register_layers(spark, layout, stage_trips(golden(spark)))
-    assert spark.sql("SELECT count(*) FROM staged_trips").first()[0] == 8
-    assert spark.sql("SELECT count(*) FROM flagged_trips").first()[0] == 7
-    assert spark.sql("SELECT count(*) FROM valid_trips").first()[0] == 6
-    assert spark.sql("SELECT sum(total_corridas) FROM trip_mart").first()[0] == 6
+    assert spark.sql("SELECT count(*) FROM stg_taxi").first()[0] == 8
+    assert spark.sql("SELECT count(*) FROM int_taxi_flagged").first()[0] == 7
+    assert spark.sql("SELECT count(*) FROM int_taxi_validate").first()[0] == 6
+    assert spark.sql("SELECT sum(total_corridas) FROM mart_taxi_metrics").first()[0] == 6
     assert read_mart(spark, layout.mart).count() == 5
 
 
