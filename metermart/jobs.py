@@ -529,6 +529,14 @@ def feed_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     return feed.read_arrival_lag(spark, feed.arrival_lag(stream, f"{root}/out", f"{root}/checkpoint"))
 
 
+def live_demand_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups per grid cell in overlapping 15-minute windows, from the feed as it has arrived so far."""
+    from metermart.streaming import demand
+
+    root, stream = _feed_job(spark, folder, "demand_windows")
+    return demand.read_demand_windows(spark, demand.demand_windows(stream, f"{root}/out", f"{root}/checkpoint"))
+
+
 def feed_volume_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Pickup hours in which the feed, archived and live, brought far fewer messages than usual."""
     from metermart.operators.feed_gaps import feed_volume_gaps as _gaps
@@ -581,6 +589,43 @@ def shared_ride_potential(spark: SparkSession, folder: str, max_wait: int = 300)
     return _shared(enriched(spark, folder), max_wait)
 
 
+def concurrent_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Per clock hour, the most cabs that carried passengers at the same moment."""
+    from metermart.operators.fleet import concurrent_trips as _concurrent
+
+    return _concurrent(enriched(spark, folder))
+
+
+def last_dropoff_before_pickup(spark: SparkSession, folder: str) -> DataFrame:
+    """For every valid trip, when a cab last became free in its pickup cell."""
+    from metermart.operators.fleet import last_dropoff_before_pickup as _last
+
+    return _last(enriched(spark, folder))
+
+
+def open_data_release(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Publish valid trips in groups of at least ``k``, replacing the previous release."""
+    from metermart.operators.open_data import open_data_release as _release
+
+    return spark.read.parquet(store.publish(_release(enriched(spark, folder), k),
+                                            f"{layout_for(spark, folder).root}/gold/open_data", files=None))
+
+
+def period_sketches(spark: SparkSession, folder: str, start=reports.DEFAULT_START, end=reports.DEFAULT_END) -> DataFrame:
+    """Ticket percentiles and distinct pickup areas of a period, from stored summaries of each day.
+
+    Trips are read only when there are no summaries yet or the meter files have changed.
+    """
+    from metermart.operators import sketches
+
+    table = f"{layout_for(spark, folder).root}/gold/daily_sketches"
+    files = "\n".join(_input_files(spark, folder, METER_TABLES))
+    if store.read_text(spark, f"{table}-inputs.txt") != files:
+        store.publish(sketches.daily_sketches(enriched(spark, folder)), table, sort_by=["pickup_date"])
+        store.write_text(spark, f"{table}-inputs.txt", files)
+    return sketches.period_answers(store.read_current(spark, table), start, end)
+
+
 def near_duplicate_trips(spark: SparkSession, folder: str) -> DataFrame:
     from metermart.operators.near_duplicates import near_duplicate_trips as _near
 
