@@ -25,25 +25,26 @@ ENDPOINT = r"""(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|ftp|s3)://[^\s
 KINDS = ["assign", "access", "hex", "linked"]
 
 
+_PARTS = "array<struct<kind:string,gap:int,size:int,keep:boolean>>"
+
+
 def _found(text: Column, pattern: str, kind: str, keep) -> Column:
-    """All matches of ``pattern``, left to right, as (kind, nr, gap, size, keep).
+    """All matches of ``pattern``, left to right, as (kind, gap, size, keep).
 
     ``gap`` is the number of characters since the match before, so running sums give positions.
     """
-    gaps = F.split(text, pattern, -1)
-    return F.when(text.rlike(pattern), F.transform(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda match, nr: F.struct(F.lit(kind).alias("kind"), nr.alias("nr"),
-                                   F.char_length(F.get(gaps, nr)).alias("gap"),
-                                   F.char_length(match).alias("size"), keep(match).alias("keep")),
-    )).otherwise(F.array().cast("array<struct<kind:string,nr:int,gap:int,size:int,keep:boolean>>"))
+    pairs = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1), lambda match, gap: F.struct(
+        F.lit(kind).alias("kind"), F.char_length(gap).alias("gap"), F.char_length(match).alias("size"), keep(match).alias("keep")))
+    # The text after the last match has no match to go with.
+    return F.when(text.rlike(pattern), F.filter(pairs, lambda p: p["size"].isNotNull())).otherwise(F.array().cast(_PARTS))
 
 
 def scan_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 200) -> DataFrame:
     """One row per row of ``docs``: id_col and ``spans``, an array of (start, rank, end, kind).
 
     Positions count characters (code points), ends exclusive; spans are ordered by start, then
-    in the order of KINDS. A null or empty text has no spans. Rows that repeat an identifier are
+    in the order of KINDS. A weak candidate that is part of an address, an account name or a plain
+    secret is not reported. A null or empty text has no spans. Rows that repeat an identifier are
     scanned each for itself. Other columns of ``docs`` are not read.
     """
     text = F.col("text")
@@ -59,34 +60,32 @@ def scan_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # One row per part; the row number keeps documents apart that share an identifier.
     found = (docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
              .select("doc_id", F.monotonically_increasing_id().alias("row"), parts.alias("parts"))
-             .select("doc_id", "row", F.explode_outer("parts").alias("part"))
-             .select("doc_id", "row", "part.*").repartition("doc_id"))
-    doc = ["doc_id", "row"]
-    so_far = Window.partitionBy(*doc, "kind").orderBy("nr")
+             .select("doc_id", "row", F.posexplode_outer("parts").alias("nr", "part"))
+             .select("doc_id", "row", "nr", "part.*").repartition("row"))
+    so_far = Window.partitionBy("row", "kind").orderBy("nr")
     placed = (found.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far))
               .withColumn("start", F.col("end") - F.col("size"))
-              .where("keep or kind is null"))
+              .withColumn("kind", F.when(F.col("keep"), F.col("kind"))))
 
-    # The interval join within a document: for each part the nearest complementary part on
-    # either side, and the nearest plain secret, found in one sorted pass instead of by pairs.
-    by_start = Window.partitionBy(*doc).orderBy("start", "end", "kind")
-    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
-    after = by_start.rowsBetween(1, Window.unboundedFollowing)
+    # The interval join within a document: for each weak candidate the nearest complementary part on
+    # either side, found in one sorted pass each way instead of by pairs.
+    forwards = Window.partitionBy("row").orderBy("start", "end", "nr").rowsBetween(Window.unboundedPreceding, -1)
+    backwards = (Window.partitionBy("row").orderBy(F.desc("start"), F.desc("end"), F.desc("nr"))
+                 .rowsBetween(Window.unboundedPreceding, -1))
     plain = F.col("kind").isin("assign", "access", "hex")
     complement = F.col("kind").isin("account", "endpoint", "access")
-    near = lambda gap: F.coalesce(gap <= reach, F.lit(False))
-    linked = (placed
-              .withColumn("covered", F.coalesce(F.max(F.when(plain, F.col("end"))).over(before) > F.col("start"),
-                                                F.lit(False))
-                          | F.coalesce(F.min(F.when(plain, F.col("start"))).over(after) < F.col("end"), F.lit(False)))
-              .withColumn("together", near(F.col("start") - F.max(F.when(complement, F.col("end"))).over(before))
-                          | near(F.min(F.when(complement, F.col("start"))).over(after) - F.col("end"))))
+    yes = lambda condition: F.coalesce(condition, F.lit(False))
+    ended = lambda which: F.max(F.when(which, F.col("end"))).over(forwards)
+    begins = lambda which: F.min(F.when(which, F.col("start"))).over(backwards)
+    linked = placed.withColumns({
+        "inside": yes(ended(plain | complement) > F.col("start")) | yes(begins(plain | complement) < F.col("end")),
+        "together": yes(F.col("start") - ended(complement) <= reach) | yes(begins(complement) - F.col("end") <= reach)})
     kind = F.when(plain, F.col("kind")).when(
-        (F.col("kind") == "opaque") & F.col("together") & ~F.col("covered"), F.lit("linked"))
+        (F.col("kind") == "opaque") & F.col("together") & ~F.col("inside"), F.lit("linked"))
     rank = F.array_position(F.array(*map(F.lit, KINDS)), kind).cast("int")
     span = F.when(kind.isNotNull(), F.struct(F.col("start").cast("int").alias("start"), rank.alias("rank"),
                                              F.col("end").cast("int").alias("end"), kind.alias("kind")))
-    return (linked.groupBy(*doc).agg(F.array_sort(F.collect_list(span)).alias("spans"))
+    return (linked.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(span)).alias("spans"))
             .select(F.col("doc_id").alias(id_col), "spans"))
 
 

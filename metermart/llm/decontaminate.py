@@ -1,13 +1,15 @@
 """Finds test items that leaked into training documents, copied or edited.
 
-Every item is a sequence of words. Its rarest word triples, as counted over all documents, seed
-the search: a document that holds one is aligned with the item around that place (Smith-Waterman
-over words), so that changed, added or dropped words lower the score without hiding the copy.
+Every item is a sequence of words; in scripts without spaces each character is one. Its rarest word
+triples, as counted over all documents, seed the search: a document that holds one is aligned with
+the item around that place (Smith-Waterman over words), so that changed, added or dropped words
+lower the score without hiding the copy. Items too short for a triple are searched as they are.
 Items are taken in blocks of bounded size, so any number of them can be searched.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,8 +24,11 @@ from metermart.llm.common import text_of
 from metermart.llm.words import ONLY_WORDS, batches, split_words
 
 GRAM = 3
-#: Of so many neighbouring triples the rarest is a seed: any GRAM + SEED_RUN - 1 unchanged words hold one.
-SEED_RUN = 4
+#: Of so many neighbouring triples the rarest is a seed, and so are those up to RARE times as frequent:
+#: where a document has a full copy of an item, its triples are hardly rarer than those of an edited one.
+SEED_RUN, RARE = 4, 10
+#: Triples that more items share, such as the words of a common question, seed only items without others.
+SHARED_BY = 20
 #: Words of all items in a block, which is what a broadcast holds.
 BLOCK_WORDS = 1_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -39,21 +44,38 @@ class ItemBlock:
     grams: np.ndarray  # sorted
     places: list[list[tuple[int, int]]] | None = None  # per gram: item and position
 
+    def short_items(self, size: int) -> dict[int, list[int]]:
+        """The items of just ``size`` words, by their key."""
+        found = defaultdict(list)
+        for item, words in enumerate(self.words):
+            if len(words) == size:
+                found[int(_gram_keys(words, len(self.vocabulary), size)[0])].append(item)
+        return found
 
-def _lower(text: bytes) -> bytes:
-    return text.decode("utf-8", "replace").lower().encode()
 
+#: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
+_WITHOUT_SPACES = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 
-def _gram_keys(numbers: np.ndarray, vocabulary: int) -> np.ndarray:
-    """One number per word triple; -1 where a word is not in the vocabulary."""
-    if len(numbers) < GRAM:
+
+def _words(text: bytes) -> list[bytes]:
+    if not text.isascii():
+        text = _WITHOUT_SPACES.sub(r" \1 ", text.decode("utf-8", "replace").lower()).encode()
+    return split_words(text, ONLY_WORDS)
+
+
+def _gram_keys(numbers: np.ndarray, vocabulary: int, size: int = GRAM) -> np.ndarray:
+    """One number for every ``size`` neighbouring words; -1 where a word is not in the vocabulary."""
+    if len(numbers) < size:
         return np.zeros(0, np.int64)
-    parts = [numbers[i:len(numbers) - GRAM + 1 + i] for i in range(GRAM)]
-    return np.where(np.minimum.reduce(parts) < 0, -1, (parts[0] * vocabulary + parts[1]) * vocabulary + parts[2])
+    parts = [numbers[i:len(numbers) - size + 1 + i] for i in range(size)]
+    keys = parts[0]
+    for part in parts[1:]:
+        keys = keys * vocabulary + part
+    return np.where(np.minimum.reduce(parts) < 0, -1, keys)
 
 
 def item_blocks(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Iterator[ItemBlock]:
-    """The items in blocks of about BLOCK_WORDS words. Items of fewer than three words are left out."""
+    """The items in blocks of about BLOCK_WORDS words. Items without a word are left out."""
     ids, words, vocabulary, held = [], [], {}, 0
 
     def block() -> ItemBlock:
@@ -61,8 +83,8 @@ def item_blocks(items: DataFrame, id_col: str = "item_id", text_col: str = "text
         return ItemBlock(ids, words, vocabulary, np.unique(np.concatenate(keys)))
 
     for row in items.select(id_col, text_of(text_col).cast("binary").alias("text")).toLocalIterator():
-        item = split_words(_lower(bytes(row["text"])), ONLY_WORDS)
-        if len(item) < GRAM:
+        item = _words(bytes(row["text"]))
+        if not item:
             continue
         ids.append(row[id_col])
         words.append(np.array([vocabulary.setdefault(w, len(vocabulary)) for w in item], np.int64))
@@ -79,11 +101,11 @@ def _found_grams(held: list[bytes], block: ItemBlock) -> tuple[np.ndarray, ...]:
     numbers, starts = [], []
     for text in held:
         starts.append(len(numbers))
-        numbers.extend(map(block.vocabulary.get, split_words(_lower(text), ONLY_WORDS), repeat(-1)))
+        numbers.extend(map(block.vocabulary.get, _words(text), repeat(-1)))
         numbers.append(-1)
     numbers = np.array(numbers, np.int64)
     keys = _gram_keys(numbers, len(block.vocabulary))
-    at = np.flatnonzero(keys >= 0)
+    at = np.flatnonzero((keys >= 0) & (len(block.grams) > 0))
     gram = np.minimum(np.searchsorted(block.grams, keys[at]), len(block.grams) - 1)
     hit = block.grams[gram] == keys[at]
     return numbers, np.array(starts), at[hit], gram[hit]
@@ -109,15 +131,21 @@ def gram_counts(docs: DataFrame, block: ItemBlock, text_col: str) -> np.ndarray:
 
 
 def with_seeds(block: ItemBlock, counts: np.ndarray) -> ItemBlock:
-    """Keeps, of every SEED_RUN neighbouring triples of an item, the one that is rarest in the documents."""
+    """Keeps each item's seeds: the triples that occur in the documents and are rare among their neighbours."""
+    grams = [np.searchsorted(block.grams, _gram_keys(words, len(block.vocabulary))) for words in block.words]
+    holders = np.bincount(np.concatenate([np.unique(gram) for gram in grams]), minlength=len(counts))
     places = defaultdict(list)
-    for item, words in enumerate(block.words):
-        gram = np.searchsorted(block.grams, _gram_keys(words, len(block.vocabulary)))
-        chosen = {start + int(counts[gram[start:start + SEED_RUN]].argmin())
-                  for start in range(max(1, len(gram) - SEED_RUN + 1))}
-        for position in sorted(chosen):
+    for item, gram in enumerate(grams):
+        chosen = set()
+        for start in range(max(1, len(gram) - SEED_RUN + 1)):
+            found = counts[gram[start:start + SEED_RUN]]
+            # A triple that no document holds was broken by an edit, wherever the item was copied.
+            if found.any():
+                chosen.update((start + np.flatnonzero((found > 0) & (found <= RARE * found[found > 0].min()))).tolist())
+        own = {position for position in chosen if holders[gram[position]] <= SHARED_BY}
+        for position in sorted(own or chosen):
             places[int(gram[position])].append((item, position))
-    seeds = np.array(sorted(places))
+    seeds = np.array(sorted(places), np.int64)
     return ItemBlock(block.ids, block.words, block.vocabulary, block.grams[seeds], [places[g] for g in seeds])
 
 
@@ -154,6 +182,13 @@ def leaks_in(held: list[bytes], block: ItemBlock, least: float) -> list[list[dic
             high = min(end_of_text, place - position + len(words) + slack)
             score = alignment_score(words, numbers[low:high])
             tried[text, item] = (place - position + len(words), max(best, score))
+    for size in range(1, GRAM):
+        if short := block.short_items(size):
+            keys = _gram_keys(numbers, len(block.vocabulary), size)
+            at = np.flatnonzero(np.isin(keys, list(short)))
+            texts = np.searchsorted(starts, at, side="right") - 1
+            for text, key in set(zip(texts.tolist(), keys[at].tolist())):
+                tried.update({(text, item): (0, 1.0) for item in short[key]})
     for (text, item), (_, best) in tried.items():
         if best >= least:
             found[text].append({"item_id": block.ids[item], "score": best})
@@ -165,7 +200,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", output
     """Adds ``output``: the test items found in each whole text, an array of (item_id, score).
 
     ``items`` has item_id (a whole number) and text. The score is 1 for a full copy; ``least``
-    is the smallest reported. Null and empty texts hold no item, and null items are in no text.
+    is the smallest reported. Items of one or two words are found only unchanged. Null and empty
+    texts hold no item, and null items are in no text.
     """
     leaks = F.array().cast("array<struct<item_id:bigint,score:double>>")
     for block in item_blocks(items):
