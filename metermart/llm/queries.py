@@ -71,12 +71,12 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     text = text_of("text")
     size = (F.octet_length(text) + 1).cast("long").alias("size")
     old = F.pmod(F.xxhash64(F.coalesce("source", F.lit(""))), F.lit(8)).cast("int")
-    docs = _documents(spark, folder).withColumns({"row": F.monotonically_increasing_id(), "old_shard": old})
+    docs = _documents(spark, folder).select("doc_id", "text", F.monotonically_increasing_id().alias("row"), old.alias("old_shard"))
     before, after = working_folder(spark, "old-shards"), working_folder(spark, "new-shards")
     docs.write.partitionBy("old_shard").parquet(before)
     table = spark.read.schema(docs.schema).parquet(before)
-    plan = written(reshard.reshard(written(table.select("doc_id", "row", "old_shard", size), "document-sizes"), 8),
-                   "shard-plan")
+    sizes = written(table.select("row", "old_shard", size, F.col("_metadata.file_path").alias("file")), "document-sizes")
+    plan = written(reshard.reshard(sizes, 8, order_by="row", file_col="file"), "shard-plan")
     files = reshard.rewrite_affected_files(table, plan, after)
     stored = reshard.table_after(table, files, after).select(
         "row", "doc_id", size, F.crc32(text.cast("binary")).alias("text_crc32"), "shard", "old_shard")

@@ -2,9 +2,9 @@
 
 The sizes of the old shards and the new capacities make a small transport network, one node per
 shard. Its cheapest flow says how many bytes go from which shard to which. Spark then lays the
-rows of each old shard end to end, largest first, and cuts that line at the flow's amounts: the
-front stays, each following stretch goes to one receiver. Only files that hold moved rows need
-rewriting.
+rows of each old shard end to end, file by file, and cuts that line at the flow's amounts: the
+front stays, each following stretch goes to one receiver. So whole files move, and of the others
+only those at a cut need rewriting.
 """
 
 from __future__ import annotations
@@ -64,20 +64,26 @@ def cheapest_transfers(sizes: list[int], capacities: list[int], cost=lambda a, b
     return {pair: amount for pair, amount in moved.items() if amount}
 
 
-def reshard(rows: DataFrame, shards: int, capacities: list[int] | None = None, order_by: str = "doc_id") -> DataFrame:
+def reshard(rows: DataFrame, shards: int, capacities: list[int] | None = None, order_by: str = "doc_id",
+            file_col: str | None = None) -> DataFrame:
     """Assigns every row a new shard, moving as few bytes as the capacities allow.
 
     ``rows`` has ``old_shard`` (0 to shards - 1) and ``size`` (bytes, at least 1); ``capacities``
     default to equal ones. Returns the rows with ``shard`` and ``slot``, which counts a shard's
-    rows from 0 without gaps. A shard is within its capacity up to the rows at the cuts. Rows
-    that are alike in every column may swap places. An empty table gives an empty result.
+    rows from 0 without gaps. A shard is within its capacity up to the rows at the cuts. With
+    ``file_col``, which names each row's file, rows of a file move together; without it the largest
+    rows stay. Rows that are alike in every column may swap places. An empty table gives an empty
+    result. ``rows`` has no other columns named shard, slot, low, high or like the ones added here
+    with an underscore.
     """
-    count = max(1, rows.count())
-    # A block is a size class of one shard, split by hash; blocks follow each other from the largest rows on.
-    parts = max(1, math.ceil(count / BLOCK_ROWS))
-    rows = rows.withColumn("size_class", -F.floor(4 * F.log2("size")).cast("int")).withColumn(
-        "part", F.pmod(F.xxhash64(order_by), F.lit(parts)).cast("int"))
-    block = ["old_shard", "size_class", "part"]
+    # A block is a file, or a size class of one shard split by hash, from the largest rows on.
+    if file_col:
+        rows = rows.withColumns({"_class": F.col(file_col), "_part": F.lit(0)})
+    else:
+        parts = max(1, math.ceil(rows.count() / BLOCK_ROWS))
+        rows = rows.withColumns({"_class": -F.floor(4 * F.log2("size")).cast("int"),
+                                 "_part": F.pmod(F.xxhash64(order_by), F.lit(parts)).cast("int")})
+    block = ["old_shard", "_class", "_part"]
     blocks = written(rows.groupBy(*block).agg(F.sum("size").alias("block_size")), "shard-blocks")
 
     sizes = [0] * shards
@@ -94,9 +100,9 @@ def reshard(rows: DataFrame, shards: int, capacities: list[int] | None = None, o
                 at += amount
     cuts = rows.sparkSession.createDataFrame(cuts, "old_shard int, low long, high long, shard int")
 
-    along = Window.partitionBy("old_shard").orderBy("size_class", "part")
+    along = Window.partitionBy("old_shard").orderBy("_class", "_part")
     offsets = blocks.select(*block, (F.sum("block_size").over(along) - F.col("block_size")).alias("block_start"))
-    inside = Window.partitionBy(*block).orderBy(F.desc("size"), order_by).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy(*block).orderBy(*([] if file_col else [F.desc("size")]), order_by).rowsBetween(Window.unboundedPreceding, 0)
     # A row goes where its middle byte falls, so a cut is off by half a row at most.
     middle = F.col("block_start") + F.sum("size").over(inside) - F.ceil(F.col("size") / 2)
     placed = (rows.join(offsets, block).withColumn("middle", middle)
@@ -111,7 +117,7 @@ def reshard(rows: DataFrame, shards: int, capacities: list[int] | None = None, o
         *piece, (F.sum("piece_rows").over(in_shard) - F.col("piece_rows")).alias("first_slot"))
     nr = F.row_number().over(Window.partitionBy(*piece).orderBy("middle", order_by))
     return placed.join(starts, piece).withColumn("slot", F.col("first_slot") + nr - 1).drop(
-        "size_class", "part", "middle", "first_slot")
+        "_class", "_part", "middle", "first_slot")
 
 
 def rewrite_affected_files(table: DataFrame, plan: DataFrame, folder: str, key: str = "row") -> DataFrame:
@@ -122,15 +128,15 @@ def rewrite_affected_files(table: DataFrame, plan: DataFrame, folder: str, key:
     row, as a row number is; identifiers often aren't. The rewritten rows go to ``folder``, one subfolder per shard. Returns
     (file, rewritten) for every old file: the new state is the files not rewritten plus ``folder``.
     """
-    source = table.withColumn("file", F.col("_metadata.file_path"))
-    located = written(source.select(key, "file").join(plan.select(key, "old_shard", "shard"), key), "row-files")
-    files = written(located.groupBy("file").agg(F.max(F.col("shard") != F.col("old_shard")).alias("rewritten")),
+    source = table.withColumn("_file", F.col("_metadata.file_path"))
+    located = written(source.select(key, "_file").join(plan.select(key, "old_shard", "shard"), key), "row-files")
+    files = written(located.groupBy("_file").agg(F.max(F.col("shard") != F.col("old_shard")).alias("rewritten")),
                     "affected-files")
     # The plan grows with the table, so it is joined by a shuffle at any size.
-    (source.join(F.broadcast(files.where("rewritten")), "file", "left_semi").drop("file")
+    (source.join(files.where("rewritten"), "_file", "left_semi").drop("_file")
      .join(plan.select(key, "shard").hint("merge"), key)
      .write.partitionBy("shard").parquet(folder))
-    return files
+    return files.withColumnRenamed("_file", "file")
 
 
 def table_after(table: DataFrame, files: DataFrame, folder: str) -> DataFrame:
@@ -138,6 +144,6 @@ def table_after(table: DataFrame, files: DataFrame, folder: str) -> DataFrame:
 
     ``table`` has ``old_shard``; ``files`` is what the rewrite returned and ``folder`` what it wrote.
     """
-    stayed = table.withColumn("shard", F.col("old_shard")).withColumn("file", F.col("_metadata.file_path"))
-    stayed = stayed.join(F.broadcast(files.where("not rewritten")), "file", "left_semi").drop("file")
+    stayed = table.withColumn("shard", F.col("old_shard")).withColumn("_file", F.col("_metadata.file_path"))
+    stayed = stayed.join(files.where("not rewritten").withColumnRenamed("file", "_file"), "_file", "left_semi").drop("_file")
     return stayed.unionByName(table.sparkSession.read.schema(stayed.schema).parquet(folder))
