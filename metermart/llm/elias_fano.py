@@ -30,9 +30,9 @@ def _nth_bit(words: np.ndarray, n: np.ndarray) -> np.ndarray:
 class EliasFano:
     """A non-decreasing sequence of whole numbers below 2^63."""
 
-    def __init__(self, size: int, low_bits: int, low: np.ndarray, high: np.ndarray, ones: np.ndarray):
-        self.size, self.low_bits, self.high, self.ones = size, low_bits, high, ones
-        self.zeros = np.arange(len(ones), dtype=np.int64) * 64 - ones
+    def __init__(self, size: int, low_bits: int, low: np.ndarray, high: np.ndarray, ones: np.ndarray, zeros: np.ndarray):
+        # ``ones`` and ``zeros`` count the set and the clear bits before each word of ``high``.
+        self.size, self.low_bits, self.high, self.ones, self.zeros = size, low_bits, high, ones, zeros
         # The low bits' bytes read as 64-bit numbers that start at any byte.
         self._low = np.ndarray((len(low) - 7,), "<u8", low, strides=(1,))
         self.low = low
@@ -52,15 +52,16 @@ class EliasFano:
         high = np.zeros(((top >> low_bits) + size) // 64 + 2, np.uint64)
         np.bitwise_or.at(high, places >> 6, _ONE << (places & 63).astype(np.uint64))
         ones = np.concatenate([[0], np.cumsum(np.bitwise_count(high), dtype=np.int64)])[:-1]
-        return cls(size, low_bits, low, high, ones)
+        return cls(size, low_bits, low, high, ones, np.arange(len(ones), dtype=np.int64) * 64 - ones)
 
     def arrays(self) -> dict[str, np.ndarray]:
         """What to store; ``EliasFano.stored`` takes the same arrays back, memory-mapped or not."""
-        return {"shape": np.array([self.size, self.low_bits]), "low": self.low, "high": self.high, "ones": self.ones}
+        return {"shape": np.array([self.size, self.low_bits]), "low": self.low, "high": self.high,
+                "ones": self.ones, "zeros": self.zeros}
 
     @classmethod
     def stored(cls, arrays: dict[str, np.ndarray]) -> EliasFano:
-        return cls(*map(int, arrays["shape"]), arrays["low"], arrays["high"], arrays["ones"])
+        return cls(*map(int, arrays["shape"]), *(arrays[part] for part in ("low", "high", "ones", "zeros")))
 
     def _low_at(self, index: np.ndarray) -> np.ndarray:
         bit = index * self.low_bits

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ SHARD_WORDS = 500_000
 SHARD_TOKENS = 5_000_000
 #: Quantised logarithms run from 0 down to this power of ten in 255 steps.
 LOWEST_LOG = -12.0
+#: Shards that a worker keeps mapped; each takes up to 15 of the files that a process may map.
+OPEN_SHARDS = 1000
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
@@ -75,22 +77,30 @@ def _load(folder: str, name: str, parts) -> dict[str, np.ndarray]:
 
 
 def _load_sequence(folder: str, name: str) -> EliasFano:
-    return EliasFano.stored(_load(folder, name, ("shape", "low", "high", "ones")))
+    return EliasFano.stored(_load(folder, name, ("shape", "low", "high", "ones", "zeros")))
 
 
 class Trie:
-    """The memory-mapped shards in ``folder``. ``sizes`` has the number of words of each."""
+    """The memory-mapped shards in ``folder``. ``sizes`` has the number of words of each.
+
+    A shard is mapped when it is first needed, and the one unused for longest makes room.
+    """
 
     def __init__(self, folder: str, sizes: tuple[int, ...], with_pairs: bool):
+        self.folder, self.sizes, self.with_pairs = folder, sizes, with_pairs
         self.bits = (len(sizes) - 1).bit_length()
         self.first = np.concatenate([[0], np.cumsum(sizes)])
-        used = [i for i, size in enumerate(sizes) if size]
-        self.hashes = {i: _load_sequence(f"{folder}/{i}", "hashes") for i in used}
-        self.counts = {i: _load(f"{folder}/{i}", "words", ["count"])["count"] for i in used}
-        self.pairs = {}
-        if with_pairs:
-            self.pairs = {i: (_load_sequence(f"{folder}/{i}", "pointers"), _load_sequence(f"{folder}/{i}", "successors"),
-                              *_load(f"{folder}/{i}", "pairs", ("backoff", "share")).values()) for i in used}
+        self.words = lru_cache(OPEN_SHARDS)(self._words)
+        self.pairs = lru_cache(OPEN_SHARDS)(self._pairs)
+
+    def _words(self, shard: int) -> tuple[EliasFano, np.ndarray]:
+        folder = f"{self.folder}/{shard}"
+        return _load_sequence(folder, "hashes"), _load(folder, "words", ["count"])["count"]
+
+    def _pairs(self, shard: int) -> tuple:
+        folder = f"{self.folder}/{shard}"
+        return (_load_sequence(folder, "pointers"), _load_sequence(folder, "successors"),
+                *_load(folder, "pairs", ("backoff", "share")).values())
 
     def describe(self, words: list[bytes]) -> np.ndarray:
         """Per word: number (-1 if unknown), count, back-off weight, and first, end and base of its successors."""
@@ -99,14 +109,17 @@ class Trie:
         # Within a shard the leading bits are the same; the rest fits a signed number.
         rest = (hashes & np.uint64((1 << (64 - self.bits)) - 1)).astype(np.int64)
         rows = np.tile(np.array([-1.0, 0, 1, 0, 0, 0]), (len(words), 1))
-        for i, sequence in self.hashes.items():
+        for i in np.unique(shard).tolist():
+            if not self.sizes[i]:
+                continue
+            sequence, counts = self.words(i)
             own = np.flatnonzero(shard == i)
             place = np.minimum(sequence.successor(rest[own]), sequence.size - 1)
             hit = sequence.get(place) == rest[own]
             own, place = own[hit], place[hit]
-            rows[own, 0], rows[own, 1] = place + self.first[i], self.counts[i][place]
-            if i in self.pairs:
-                pointers, successors, backoff, _ = self.pairs[i]
+            rows[own, 0], rows[own, 1] = place + self.first[i], counts[place]
+            if self.with_pairs:
+                pointers, successors, backoff, _ = self.pairs(i)
                 rows[own, 2] = _LEVELS[backoff[place]]
                 first = rows[own, 3] = pointers.get(place)
                 rows[own, 4] = pointers.get(place + 1)
@@ -119,11 +132,9 @@ class Trie:
         found = np.zeros(len(word))
         ask = np.flatnonzero((context[:, 4] > context[:, 3]) & (word >= 0))
         shard = np.searchsorted(self.first, context[ask, 0], side="right") - 1
-        for i in self.pairs:
+        for i in np.unique(shard).tolist():
             own = ask[shard == i]
-            if not len(own):
-                continue
-            _, successors, _, share = self.pairs[i]
+            _, successors, _, share = self.pairs(i)
             value = (context[own, 5] + word[own] + 1).astype(np.int64)
             place = successors.successor(value)
             inside = np.flatnonzero((place >= context[own, 3]) & (place < context[own, 4]))
@@ -208,7 +219,7 @@ class LanguageModel:
     tasks map them into memory.
     """
 
-    def __init__(self, training: DataFrame, text_col: str = "text", min_pairs: int = 2):
+    def __init__(self, training: DataFrame, text_col: str = "text", min_pairs: int = 1):
         spark = training.sparkSession
         folder = working_folder(spark, "ngram-trie")
         if folder.startswith("file:"):
@@ -219,6 +230,8 @@ class LanguageModel:
         words = written(texts.mapInArrow(_count_words, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")),
                         "word-counts")
         self.distinct, self.tokens = (int(x or 0) for x in words.agg(F.count("*"), F.sum("n")).first())
+        if self.distinct >= 1 << 32:
+            raise ValueError("a pair of words has 32 bits for each word's number; drop the rarest words first")
         bits = max(1, (self.distinct // SHARD_WORDS).bit_length(), (self.tokens // SHARD_TOKENS).bit_length())
         shard = F.shiftrightunsigned("hash", 64 - bits).cast("int")
         sizes = [0] * (1 << bits)
