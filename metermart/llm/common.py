@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: At most this many groups can each hold more than 1/HEAVY_GROUPS of all rows.
@@ -68,15 +67,19 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_class: int, values=(0, 1),
                     id_col: str = "doc_id", text_col: str = "text") -> tuple[list[bytes], list[int]]:
-    """Texts of at most ``per_class`` documents of each label in ``values``, for fitting on the driver.
+    """Texts of at most ``per_class`` of the ``docs`` with each label in ``values``, for fitting on the driver.
 
     Labels come as their position in ``values``. The choice follows the identifiers' hashes, so
     it is repeatable and independent of storage order. Rows with another or a null label are
     ignored; a document labelled twice counts once per value.
     """
-    chosen = [labels.where(F.col(label_col) == value).select(id_col, F.lit(number).alias("label")).distinct()
-              .orderBy(F.xxhash64(id_col), id_col).limit(per_class) for number, value in enumerate(values)]
-    picked = F.broadcast(reduce(DataFrame.unionByName, chosen))  # per_class rows a label at most
+    number = (F.array_position(F.array(*map(F.lit, values)), F.col(label_col)) - 1).cast("int").alias("label")
+    marked = labels.where(F.col(label_col).isin(*values)).select(id_col, number).distinct()
+    if labels is not docs:
+        marked = marked.join(docs.select(id_col), id_col, "left_semi")
+    # Each task keeps its own first rows of a label before any are shuffled.
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64(id_col), id_col))
+    picked = F.broadcast(marked.withColumn("place", place).where(F.col("place") <= per_class).drop("place"))
     found = docs.select(id_col, text_of(text_col).cast("binary").alias("text")).join(picked, id_col)
     rows = found.orderBy(id_col, "label").limit(per_class * len(values)).collect()
     return [bytes(r["text"]) for r in rows], [r["label"] for r in rows]

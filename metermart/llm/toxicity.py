@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from metermart.llm.common import Adam, labelled_sample
 from metermart.llm.words import ONLY_WORDS, WordTable, batches, split_words, subwords
 
-PASSAGE_WORDS = 3
-GRAM_BYTES = (3, 5, 8)
+PASSAGE_WORDS = 2
+GRAM_BYTES = (4, 5, 6, 7, 8)
 
 
 def _passage_means(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -42,16 +42,17 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
-def train(texts: list[bytes], labels: list[int], buckets: int = 1 << 17, size: int = 8, steps: int = 60,
+def train(texts: list[bytes], labels: list[int], buckets: int = 1 << 17, size: int = 8, steps: int = 150,
           seed: int = 7) -> tuple[np.ndarray, float]:
     """Learns embeddings and softmax; returns each bucket's share of the log odds, and the bias.
 
     The softmax is linear in the embeddings, so their product is all that scoring needs.
-    Without both labels the score is 0 or 1 throughout, or 0 without any labels.
+    Both labels weigh the same, however rare one is. Without both labels the score is 0 or 1 throughout, or 0 without any labels.
     """
     y = np.array(labels, np.float64)
     if len(set(labels)) < 2:
         return np.zeros(buckets), 30.0 if len(labels) and y[0] else -30.0
+    balance = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
     random = np.random.default_rng(seed)
     words = [split_words(text, ONLY_WORDS) for text in texts]
     distinct, numbers = np.unique(np.array([w for doc in words for w in doc], object), return_inverse=True)
@@ -68,7 +69,7 @@ def train(texts: list[bytes], labels: list[int], buckets: int = 1 << 17, size: i
     pairs = np.unique(document * len(distinct) + numbers)
     in_toxic = y[pairs // len(distinct)]
     seen = [np.bincount(pairs % len(distinct), in_toxic == label, len(distinct)) for label in (0, 1)]
-    clean, toxic = (np.bincount(bucket, counts[owner], buckets) + 5 for counts in seen)
+    clean, toxic = (np.bincount(bucket, counts[owner], buckets) + 1 for counts in seen)
     embeddings = random.normal(0, 0.05, (buckets, size))
     embeddings[:, 0] += np.log(toxic / toxic.sum()) - np.log(clean / clean.sum())
     weights, bias = random.normal(0, 0.1, (size, 2)), np.array([0.0, 0.0])
@@ -87,7 +88,7 @@ def train(texts: list[bytes], labels: list[int], buckets: int = 1 << 17, size: i
         of = np.repeat(np.arange(len(used)), parts[used])
         vectors = np.add.reduceat(embeddings[bucket[member]], np.cumsum(parts[used]) - parts[used]) / parts[used, None]
         means = np.stack([np.bincount(doc, share * vectors[place, k], len(texts)) for k in range(size)], 1)
-        error = _sigmoid(means @ direction + bias[1] - bias[0]) - y
+        error = balance * (_sigmoid(means @ direction + bias[1] - bias[0]) - y)
         error = np.stack([-error, error], 1) / len(y)
         per_word = np.stack([np.bincount(place, share * (error @ weights.T)[doc, k], len(used)) for k in range(size)], 1)
         spread = (per_word / parts[used, None])[of]
