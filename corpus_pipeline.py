@@ -21,28 +21,30 @@ from metermart.llm.simhash import one_per_group
 
 #: Documents that score lower are junk.
 LEAST_QUALITY = 0.3
+#: Column that numbers the rows, from the first stage to the last but one.
+ROW = "_row"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents of poor quality, learnt from the labelled ones among them.
 
-    Numbers the rows that stay in ``row``: once written, it tells apart those whose identifier is null or repeated.
+    Numbers the rows that stay: once written, it tells apart those whose identifier is null or repeated.
     """
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     scored = score_quality(docs, docs, labels, output="_quality")
     return scored.where(F.col("_quality") >= LEAST_QUALITY).drop("_quality").withColumn(
-        "row", F.monotonically_increasing_id())
+        ROW, F.monotonically_increasing_id())
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of every text."""
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return without_duplicates(docs, DigestIndex(spark, working_folder(spark, "digest-index"), buckets), row_col="row")
+    return without_duplicates(docs, DigestIndex(spark, working_folder(spark, "digest-index"), buckets), row_col=ROW)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of every group of near copies: fingerprints of three-word shingles, three bits apart."""
-    return one_per_group(docs, shingle=3, max_bits=3, row_col="row")
+    return one_per_group(docs, shingle=3, max_bits=3, row_col=ROW)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
