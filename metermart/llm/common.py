@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: At most this many groups can each hold more than 1/HEAVY_GROUPS of all rows.
@@ -73,13 +74,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
     it is repeatable and independent of storage order. Rows with another or a null label are
     ignored; a document labelled twice counts once per value.
     """
-    number = (F.array_position(F.array(*map(F.lit, values)), F.col(label_col)) - 1).cast("int").alias("label")
-    marked = labels.where(F.col(label_col).isin(*values)).select(id_col, number).distinct()
+    marked = labels.where(F.col(label_col).isin(*values)).select(id_col, F.col(label_col).alias("label")).distinct()
     if labels is not docs:
-        marked = marked.join(docs.select(id_col), id_col, "left_semi")
-    # Each task keeps its own first rows of a label before any are shuffled.
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64(id_col), id_col))
-    picked = F.broadcast(marked.withColumn("place", place).where(F.col("place") <= per_class).drop("place"))
+        marked = written(marked.join(docs.select(id_col), id_col, "left_semi"), "labels")
+    # A sorted limit takes each task's own first rows only, however many rows have one label.
+    chosen = [marked.where(F.col("label") == value).orderBy(F.xxhash64(id_col), id_col).limit(per_class)
+              .select(id_col, F.lit(number).alias("label")) for number, value in enumerate(values)]
+    picked = F.broadcast(reduce(DataFrame.unionByName, chosen))  # per_class rows a label at most
     found = docs.select(id_col, text_of(text_col).cast("binary").alias("text")).join(picked, id_col)
     rows = found.orderBy(id_col, "label").limit(per_class * len(values)).collect()
     return [bytes(r["text"]) for r in rows], [r["label"] for r in rows]
