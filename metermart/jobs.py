@@ -399,6 +399,13 @@ def pickup_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     return geo.pickup_kmeans(enriched(spark, folder), model_path=model_path)
 
 
+def pickup_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense pickup areas of any shape, as places for taxi stands."""
+    from metermart.operators.hotspots import pickup_hotspots as _hotspots
+
+    return _hotspots(enriched(spark, folder), f"{layout_for(spark, folder).root}/hotspots")
+
+
 # ---------------------------------------------------------------- approximate aggregates
 
 def approx_fare_quantiles_by_hour(spark: SparkSession, folder: str) -> DataFrame:

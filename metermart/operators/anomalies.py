@@ -60,7 +60,10 @@ def trip_anomaly_scores(trips: DataFrame, threshold: float = 5.0) -> DataFrame:
     mads = small(mads)
     scored = with_med.join(mads, with_med.rate_code_id.eqNullSafe(mads._rc), "left").drop("_rc")
     z = {n: _robust_z(F.col(n), F.col(f"med_{n}"), F.col(f"mad_{n}"), _MIN_SPREAD[n]) for n in names}
-    scored = scored.select(*DEDUP_KEYS, "px", "py", "dx", "dy",
+    # Trips without a route get cells that don't exist, each its own, so that they don't meet in one task.
+    nowhere = (-1_000_000_000 - F.pmod(F.xxhash64(*DEDUP_KEYS), F.lit(1_000_000))).cast("int")
+    px = F.when(F.col("px").isNotNull() & F.col("dx").isNotNull(), F.col("px")).otherwise(nowhere).alias("px")
+    scored = scored.select(*DEDUP_KEYS, px, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("py", "dx", "dy")],
                            z["fare_per_mile"].alias("fare_z"), z["distance"].alias("distance_z"),
                            z["minutes"].alias("duration_z"))
     routes = (feats.filter(F.col("px").isNotNull() & F.col("dx").isNotNull())
