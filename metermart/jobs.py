@@ -553,20 +553,27 @@ def feed_volume_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_mart_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the feed's messages into the stored live mart, recomputing only the dates they touch.
+    """Merge new feed files into the stored live mart, recomputing only the dates they touch.
 
-    The live mart starts as the batch job's mart and keeps what earlier feeds brought; it
+    The live mart starts as the batch job's mart and keeps what earlier files brought; it
     starts again from there when the batch job's input has changed. History is read from the
-    batch job's bronze table, which is not copied.
+    batch job's bronze table, which is not copied. Files merged before are not read again.
     """
     from metermart.plans.incremental import upsert_mart_days as _upsert
 
     base = published(spark, folder)
     meter = _input_files(spark, folder, METER_TABLES)
-    feed = _input_files(spark, folder, ["trip_feed"])
     name = lambda files: hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
     live = batch.Layout(f"{base.root}/live/{name(meter)}")
-    return spark.read.parquet(_upsert(spark, live, base, read_table(spark, folder, "trip_feed"), name(feed)))
+    merged = f"{live.root}/merged_files.txt"
+    known = (store.read_text(spark, merged) or "").split("\n")
+    new = sorted(set(_input_files(spark, folder, ["trip_feed"])[1:]) - set(known))
+    if new:
+        feed = read_table(spark, folder, "trip_feed")
+        arrived = spark.read.schema(feed.schema).parquet(*[file.rsplit("|", 2)[0] for file in new])  # hidden ones are skipped
+        _upsert(spark, live, base, arrived, name(new))
+        store.write_text(spark, merged, "\n".join([*known, *new]))
+    return store.read_current(spark, live.mart)
 
 
 def corrected_mart(spark: SparkSession, folder: str) -> str:

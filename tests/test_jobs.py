@@ -1,15 +1,20 @@
 """Jobs by name: their columns, their stored tables when inputs change, and reports against pandas."""
 
+import glob
 import os
 import shutil
 import tempfile
 from datetime import date
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metermart import jobs
 from metermart.operators.quality import QualityGateError
+from metermart.operators.staging import stage_trips
+from metermart.plans.batch import mart_from_staged
 from metermart.schema import MART_COLUMNS, RAW_COLUMNS
 from metermart.sources import store, text
 from metermart.sources.bronze import scan_csv
@@ -74,7 +79,15 @@ def test_upserts_build_on_each_other(spark, folder):
     assert rows(jobs.upsert_mart_days(spark, folder)) == one
     add_file(spark, folder, "trip_feed", "VendorID = 1")
     trips = lambda mart: sum(r[MART_COLUMNS.index("total_corridas")] for r in mart)
-    assert trips(rows(jobs.upsert_mart_days(spark, folder))) > trips(one)
+    two = rows(jobs.upsert_mart_days(spark, folder))
+    assert trips(two) > trips(one)
+    # The same as one batch over everything, although the second run read the added file alone.
+    files = [f"{folder}/{table}.parquet" for table in ("meter_trips", "meter_trips_2015", "trip_feed")]
+    staged = [stage_trips(spark.read.parquet(file)) for file in files]
+    assert two == rows(mart_from_staged(reduce(DataFrame.unionByName, staged)))
+    landed = sorted(glob.glob(f"{store.storage_root(spark)}/{os.path.basename(folder)}-*/meter/live/*/bronze/increments/*"), key=os.path.getmtime)
+    assert [spark.read.parquet(store.current_version(spark, path)).count() for path in landed] == [
+        spark.read.parquet(f"{folder}/trip_feed.parquet/part-{i}.parquet").count() for i in range(2)]
 
 
 def test_malformed_csv_rows_fail(spark):

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -85,3 +86,23 @@ def test_stream_results_survive_batching_and_restarts(spark):
     landed = feed._bronze_for(spark, f"{root}/dd/bronze", [r[0] for r in msgs.select(
         F.col("tpep_pickup_datetime").cast("date")).distinct().collect()])
     assert landed.count() == msgs.count()
+
+
+def test_only_touched_hours_are_worked_out_again(spark):
+    # Made-up pickups: two in one morning, one before midnight with its neighbour after it, one without a time.
+    times = ["2016-03-26 08:10:00", "2016-03-26 10:59:59", "2016-03-28 23:00:00", "2016-03-29 00:30:00", None]
+    pickups = lambda some: spark.createDataFrame([(t,) for t in some], "t string").select(
+        F.col("t").cast("timestamp_ntz").alias("tpep_pickup_datetime"))
+    hours = feed.touched_hours(pickups(times))
+    assert set(hours) == {(date(2016, 3, 26), 8, 10), (date(2016, 3, 28), 23, 23), (date(2016, 3, 29), 0, 0), (None, None, None)}
+    others = ["2016-03-26 07:59:59", "2016-03-26 11:00:00", "2016-03-28 22:59:59", "2016-03-29 01:00:00"]
+    kept = pickups(times + others).where(feed.hour_filter(F.col("tpep_pickup_datetime"), hours))
+    assert kept.count() == len(times)
+
+    mart = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/mart"
+    rows = spark.read.parquet(os.path.join(data_dir("sf0.001"), "trip_feed.parquet"))
+    whole = expected_mart(rows).select(*MART_COLUMNS)
+    feed.merge_mart_hours(spark, mart, whole, [])
+    day = whole.where("data_corrida is not null").agg(F.min("data_corrida")).first()[0]
+    feed.merge_mart_hours(spark, mart, whole.limit(0), [(day, 0, 11)])
+    same_rows(store.read_current(spark, mart), whole.where((F.col("data_corrida") != day) | (F.col("hora_dia") > 11)))
