@@ -98,7 +98,7 @@ def language_column(text: Column, spark, names: list[str], weights: np.ndarray,
     def label(texts: pa.Array) -> pa.Array:
         weights, transitions = shared.value
         table, best, share = WordTable(partial(word_scores, weights)), [], []
-        for held in batches(texts, 8_000_000):
+        for held in batches(texts, 3_000_000):
             words = [split_words(text, ONLY_WORDS) for text in held]
             lengths = np.array([len(doc) for doc in words])
             numbers, scores = table.rows([w for doc in words for w in doc])
