@@ -617,6 +617,13 @@ def last_dropoff_before_pickup(spark: SparkSession, folder: str) -> DataFrame:
     return _last(enriched(spark, folder))
 
 
+def demand_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates on which a pickup cell's share of all trips changed for good."""
+    from metermart.operators.demand_shifts import demand_change_points as _changes
+
+    return _changes(enriched(spark, folder))
+
+
 def open_data_release(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Publish valid trips in groups of at least ``k``, replacing the previous release."""
     from metermart.operators.open_data import open_data_release as _release

@@ -2,11 +2,10 @@
 
 A pair needs the same vendor, pickups and drop-offs at most ``max_seconds`` apart, distances
 within ``max_miles`` and totals within ``max_amount``. Rather than comparing all trips of a
-vendor, each trip gets a bucket of pickup time (width ``max_seconds``) and of distance
-(width ``max_miles``); a matching pair is at most one bucket apart in each, so one side is
-fanned out to its 2 x 3 neighbouring buckets and equi-joined with the other side on
-(vendor, time bucket, distance bucket). The join emits only trips that are already close
-in time and distance, and the exact thresholds are then applied.
+vendor, pickup time, drop-off time and distance are cut into slots four times as wide as their
+limit, and trips are joined by vendor and slots. The earlier trip of a pair also looks into those
+neighbouring slots that its partner can lie in. Few trips are that near to an edge, so a trip is
+copied fewer than three times on average, and the join emits only trips that are close in all three.
 """
 
 from __future__ import annotations
@@ -20,17 +19,7 @@ from pyspark.sql import functions as F
 from metermart.functions.timefn import epoch_micros
 
 _SIDE = ["vendor_id", "pickup_time", "dropoff_time", "trip_distance", "total_amount"]
-
-
-def _key_less(a: str, b: str) -> Column:
-    """Dedup key of side ``a`` sorts before side ``b`` (pickup, distance, total)."""
-    def c(side: str, name: str) -> Column:
-        return F.col(f"{side}_{name}")
-
-    return ((c(a, "pickup_time") < c(b, "pickup_time"))
-            | ((c(a, "pickup_time") == c(b, "pickup_time")) & (c(a, "trip_distance") < c(b, "trip_distance")))
-            | ((c(a, "pickup_time") == c(b, "pickup_time")) & (c(a, "trip_distance") == c(b, "trip_distance"))
-               & (c(a, "total_amount") < c(b, "total_amount"))))
+_KEY = ["pickup_time", "trip_distance", "total_amount"]
 
 
 def near_duplicate_trips(trips: DataFrame, max_seconds: int = 60, max_miles: Decimal = Decimal("0.1"),
@@ -39,40 +28,29 @@ def near_duplicate_trips(trips: DataFrame, max_seconds: int = 60, max_miles: Dec
 
     Both trips of a pair also agree in the columns ``same``, none of them null.
     """
-    width_us = max_seconds * 1000000
-    base = (trips.filter(F.col("pickup_time").isNotNull() & F.col("dropoff_time").isNotNull()
-                         & F.col("vendor_id").isNotNull() & F.col("trip_distance").isNotNull()
-                         & F.col("total_amount").isNotNull())
-            .select(*_SIDE, *same, epoch_micros("pickup_time").alias("pu"), epoch_micros("dropoff_time").alias("du"))
-            .withColumn("tb", F.floor(F.col("pu") / F.lit(width_us)).cast("long"))
-            .withColumn("db", F.floor(F.col("trip_distance") / F.lit(max_miles)).cast("long")))
-    cols = [*_SIDE, *same, "pu", "du", "tb", "db"]
-    shifts = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(d).alias("d")) for t in (0, 1) for d in (-1, 0, 1)])
-    left = base.select(*[F.col(c).alias(f"l_{c}") for c in cols], F.explode(shifts).alias("s")).select(
-        "*", (F.col("l_tb") + F.col("s.t")).alias("j_tb"), (F.col("l_db") + F.col("s.d")).alias("j_db"))
-    right = base.select(*[F.col(c).alias(f"r_{c}") for c in cols])
-    pairs = left.join(right, [F.col("j_tb") == F.col("r_tb"), F.col("j_db") == F.col("r_db"),
-                              *[F.col(f"l_{c}") == F.col(f"r_{c}") for c in ("vendor_id", *same)]])
-    close = ((F.abs(F.col("l_pu") - F.col("r_pu")) <= width_us)
-             & (F.abs(F.col("l_du") - F.col("r_du")) <= width_us)
-             & (F.abs(F.col("l_trip_distance") - F.col("r_trip_distance")) <= F.lit(max_miles))
-             & (F.abs(F.col("l_total_amount") - F.col("r_total_amount")) <= F.lit(max_amount)))
-    lt = _key_less("l", "r")
-    gt = _key_less("r", "l")
-    # A pair in one time bucket is found from both sides: keep the ordered one.
-    once = (F.col("l_tb") != F.col("r_tb")) | lt
-    found = pairs.filter(close & (lt | gt) & once)
-
-    def pick(name: str, first: bool) -> Column:
-        a, b = (F.col(f"l_{name}"), F.col(f"r_{name}"))
-        return F.when(lt, a if first else b).otherwise(b if first else a)
-
-    return found.select(
-        F.col("l_vendor_id").alias("vendor_id"),
-        pick("pickup_time", True).alias("a_pickup_time"),
-        pick("trip_distance", True).alias("a_trip_distance"),
-        pick("total_amount", True).alias("a_total_amount"),
-        pick("pickup_time", False).alias("b_pickup_time"),
-        pick("trip_distance", False).alias("b_trip_distance"),
-        pick("total_amount", False).alias("b_total_amount"),
-    )
+    apart = max_seconds * 1_000_000
+    # Per slot column: the value, its limit, and how far before and after its own value the earlier trip looks.
+    slots = {"pickup_slot": (epoch_micros("pickup_time"), apart, 0, apart),
+             "dropoff_slot": (epoch_micros("dropoff_time"), apart, apart, apart),
+             "distance_slot": (F.col("trip_distance"), max_miles, max_miles, max_miles)}
+
+    def slot(value: Column, limit: int | Decimal) -> Column:
+        return F.floor(value / F.lit(4 * limit)).cast("long")
+
+    earlier = later = trips.select(*_SIDE, *same).where(" and ".join(f"{c} is not null" for c in _SIDE))
+    for name, (value, limit, before, after) in slots.items():
+        later = later.withColumn(name, slot(value, limit))
+        earlier = earlier.withColumn(name, F.explode(F.array_distinct(F.array(
+            slot(value - F.lit(before), limit), slot(value + F.lit(after), limit)))))
+
+    def gap(value: str) -> Column:
+        return F.abs(F.col(f"a.{value}") - F.col(f"b.{value}"))
+
+    wait = F.make_dt_interval(secs=F.lit(max_seconds))
+    pairs = earlier.alias("a").join(later.alias("b"), [
+        *[F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("vendor_id", *same, *slots)],
+        F.struct(*[f"a.{c}" for c in _KEY]) < F.struct(*[f"b.{c}" for c in _KEY]),
+        F.col("b.pickup_time") <= F.col("a.pickup_time") + wait,
+        F.col("b.dropoff_time").between(F.col("a.dropoff_time") - wait, F.col("a.dropoff_time") + wait),
+        gap("trip_distance") <= F.lit(max_miles), gap("total_amount") <= F.lit(max_amount)])
+    return pairs.select("a.vendor_id", *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "ab" for c in _KEY])
