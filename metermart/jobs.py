@@ -624,6 +624,13 @@ def demand_change_points(spark: SparkSession, folder: str) -> DataFrame:
     return _changes(enriched(spark, folder))
 
 
+def frequent_trip_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Combinations of payment, tariff, time, length and area that many trips share."""
+    from metermart.operators.patterns import frequent_trip_patterns as _patterns
+
+    return _patterns(enriched(spark, folder))
+
+
 def open_data_release(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Publish valid trips in groups of at least ``k``, replacing the previous release."""
     from metermart.operators.open_data import open_data_release as _release
