@@ -1,7 +1,7 @@
 """A bigram language model held as an Elias-Fano trie, built and queried in parallel.
 
 Words are numbered in the order of their 64-bit hashes and dealt to shards by the hash's leading
-bits. A shard holds two levels: its words (hashes, counts, quantised back-off weights and a
+bits, and a word's number starts with its shard's. A shard holds two levels: its words (hashes, counts, quantised back-off weights and a
 monotone pointer to each word's successors), and the successors of all its words with their
 quantised probabilities. Successors are stored relative to the context before, which makes the
 whole level one rising sequence: a pair is found by a single successor search.
@@ -80,6 +80,18 @@ def _load_sequence(folder: str, name: str) -> EliasFano:
     return EliasFano.stored(_load(folder, name, ("shape", "low", "high", "ones", "zeros")))
 
 
+def _place_bits(sizes: tuple[int, ...]) -> int:
+    """A word's number is its shard's number followed by this many bits for its place there."""
+    return max(sizes).bit_length()
+
+
+def _by_shard(shards: np.ndarray):
+    """Each shard that occurs, with the positions of its entries; one sort, however many shards there are."""
+    order = np.argsort(shards, kind="stable")
+    found, first = np.unique(shards[order], return_index=True)
+    return zip(found.tolist(), np.split(order, first[1:]))
+
+
 class Trie:
     """The memory-mapped shards in ``folder``. ``sizes`` has the number of words of each.
 
@@ -89,7 +101,7 @@ class Trie:
     def __init__(self, folder: str, sizes: tuple[int, ...], with_pairs: bool):
         self.folder, self.sizes, self.with_pairs = folder, sizes, with_pairs
         self.bits = (len(sizes) - 1).bit_length()
-        self.first = np.concatenate([[0], np.cumsum(sizes)])
+        self.place_bits = _place_bits(sizes)
         self.words = lru_cache(OPEN_SHARDS)(self._words)
         self.pairs = lru_cache(OPEN_SHARDS)(self._pairs)
 
@@ -109,15 +121,14 @@ class Trie:
         # Within a shard the leading bits are the same; the rest fits a signed number.
         rest = (hashes & np.uint64((1 << (64 - self.bits)) - 1)).astype(np.int64)
         rows = np.tile(np.array([-1.0, 0, 1, 0, 0, 0]), (len(words), 1))
-        for i in np.unique(shard).tolist():
+        for i, own in _by_shard(shard):
             if not self.sizes[i]:
                 continue
             sequence, counts = self.words(i)
-            own = np.flatnonzero(shard == i)
             place = np.minimum(sequence.successor(rest[own]), sequence.size - 1)
             hit = sequence.get(place) == rest[own]
             own, place = own[hit], place[hit]
-            rows[own, 0], rows[own, 1] = place + self.first[i], counts[place]
+            rows[own, 0], rows[own, 1] = place + (i << self.place_bits), counts[place]
             if self.with_pairs:
                 pointers, successors, backoff, _ = self.pairs(i)
                 rows[own, 2] = _LEVELS[backoff[place]]
@@ -131,9 +142,8 @@ class Trie:
         """The discounted share of each pair, from the described context and the word's number; 0 if not stored."""
         found = np.zeros(len(word))
         ask = np.flatnonzero((context[:, 4] > context[:, 3]) & (word >= 0))
-        shard = np.searchsorted(self.first, context[ask, 0], side="right") - 1
-        for i in np.unique(shard).tolist():
-            own = ask[shard == i]
+        for i, own in _by_shard(context[ask, 0].astype(np.int64) >> self.place_bits):
+            own = ask[own]
             _, successors, _, share = self.pairs(i)
             value = (context[own, 5] + word[own] + 1).astype(np.int64)
             place = successors.successor(value)
@@ -192,7 +202,7 @@ def _count_pairs(folder: str, sizes: tuple[int, ...], min_pairs: int, arrived):
 
 def _store_pairs(folder: str, sizes: tuple[int, ...], rows: pa.Table) -> pa.Table:
     shard = rows["shard"][0].as_py()
-    size, first_word = sizes[shard], sum(sizes[:shard])
+    size, first_word = sizes[shard], shard << _place_bits(sizes)
     counts = _load(f"{folder}/{shard}", "words", ["count"])["count"]
     real = rows["n"].to_numpy() > 0
     pairs, n = rows["pair"].to_numpy()[real].view(np.uint64), rows["n"].to_numpy()[real]
@@ -230,8 +240,6 @@ class LanguageModel:
         words = written(texts.mapInArrow(_count_words, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")),
                         "word-counts")
         self.distinct, self.tokens = (int(x or 0) for x in words.agg(F.count("*"), F.sum("n")).first())
-        if self.distinct >= 1 << 32:
-            raise ValueError("a pair of words has 32 bits for each word's number; drop the rarest words first")
         bits = max(1, (self.distinct // SHARD_WORDS).bit_length(), (self.tokens // SHARD_TOKENS).bit_length())
         shard = F.shiftrightunsigned("hash", 64 - bits).cast("int")
         sizes = [0] * (1 << bits)
@@ -239,10 +247,10 @@ class LanguageModel:
                 lambda rows: _store_words(folder, bits, rows), "shard int, words long").collect():  # a row per shard
             sizes[row["shard"]] = row["words"]
         self.folder, self.sizes = folder, tuple(sizes)
+        if bits + _place_bits(self.sizes) > 32:
+            raise ValueError("a pair of words has 32 bits for each word's number; drop the rarest words first")
 
-        first = np.cumsum([0, *sizes]).tolist()
-        context = F.shiftrightunsigned("pair", 32)
-        of_context = F.lit(-1) + sum((context >= start).cast("int") for start in first[:-1])
+        of_context = F.shiftrightunsigned("pair", 32 + _place_bits(self.sizes)).cast("int")
         pairs = (texts.mapInArrow(partial(_count_pairs, folder, self.sizes, min_pairs), "pair long, n long")
                  .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_pairs)
                  .select(of_context.alias("shard"), "pair", "n"))

@@ -4,7 +4,8 @@ A trip is dense when a given share of all trips were picked up within a radius o
 near each other form a hotspot. Trips are first counted by position. The area is then cut into
 tiles that also see the positions just outside them, and each tile is worked out by itself. A tile
 has a bounded number of positions, since coordinates have six decimals, and only tiles with enough
-trips are looked at, which the share bounds. So a busy street is no more work than its map.
+trips are looked at, which the share bounds. Counts by small squares settle most positions; only those near the
+limit are counted one by one. So a busy street is no more work than its map.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from metermart.sources import store
 
 #: Up to this many positions, all distances are computed; beyond it sorted rows are searched.
 FEW = 20_000
+#: With more positions than this in a tile, squares are counted first, this many to a radius.
+FEW_FOR_SQUARES = 1000
+SQUARES = 100
 _MILLION = 1_000_000
 
 
@@ -43,6 +47,38 @@ def near_trips(x: np.ndarray, y: np.ndarray, px: np.ndarray, py: np.ndarray, tri
     return found
 
 
+def dense_positions(x: np.ndarray, y: np.ndarray, own: np.ndarray, trips: np.ndarray, reach: int, least: int) -> np.ndarray:
+    """Which of the ``own`` positions have at least ``least`` trips near them, among the trips at all positions.
+
+    The trips of squares that lie wholly within reach of a position's square, and of those that
+    touch its reach, are a lower and an upper bound. Exact distances decide between the two.
+    """
+    mine = np.flatnonzero(own)
+    if len(x) <= FEW_FOR_SQUARES or not len(mine):
+        return mine[near_trips(x[mine], y[mine], x, y, trips, reach) >= least]
+    side = max(1, isqrt(reach) // SQUARES)
+    edge = isqrt(reach) // side + 2  # empty squares around all others
+    column, row = x // side, y // side
+    column, row = column - column.min() + edge, row - row.min() + edge
+    shape = int(row.max()) + edge + 1, int(column.max()) + edge + 1
+    squares = np.bincount(row * shape[1] + column, trips, shape[0] * shape[1]).reshape(shape)
+    before = np.pad(np.cumsum(squares, axis=1), ((0, 0), (1, 0)))
+    top, left = row[mine].min(), column[mine].min()
+    height, width = row[mine].max() - top + 1, column[mine].max() - left + 1
+    inside, touched = np.zeros((height, width)), np.zeros((height, width))
+    for up in range(-edge, edge + 1):
+        rows = before[top + up:top + up + height]
+        # Positions of squares n apart differ by (n - 1) * side + 1 at least and (n + 1) * side - 1 at most.
+        for total, apart, most in ((inside, (abs(up) + 1) * side - 1, lambda wide: (wide + 1) // side - 1),
+                                   (touched, max(0, (abs(up) - 1) * side + 1), lambda wide: (wide - 1) // side + 1)):
+            if apart ** 2 <= reach and (n := most(isqrt(reach - apart ** 2))) >= 0:
+                total += rows[:, left + n + 1:left + n + 1 + width] - rows[:, left - n:left - n + width]
+    place = row[mine] - top, column[mine] - left
+    dense, open_ones = inside[place] >= least, np.flatnonzero((inside[place] < least) & (touched[place] >= least))
+    dense[open_ones] = near_trips(x[mine[open_ones]], y[mine[open_ones]], x, y, trips, reach) >= least
+    return mine[dense]
+
+
 def _in_tiles(positions: DataFrame, radius: int) -> DataFrame:
     """Each position in its own tile (``own``) and in those that it is at most ``radius`` away from."""
     tile = lambda c, by: F.floor((F.col(c) + by) / (2 * radius))
@@ -55,20 +91,46 @@ def _columns(rows: pa.Table, *names: str) -> list[np.ndarray]:
     return [rows[name].to_numpy() for name in names]
 
 
+def _rim(dense: DataFrame, width: int) -> DataFrame:
+    """The first and last dense position of each row and column of positions in a cell: a bounded number."""
+    def ends(line: str, c: str) -> DataFrame:
+        found = dense.groupBy(F.floor(F.col("x") / width), F.floor(F.col("y") / width), line).agg(
+            F.array_distinct(F.array(F.min(c), F.max(c))).alias("ends"))
+        return found.select(line, F.explode("ends").alias(c)).select("x", "y")
+
+    return ends("y", "x").union(ends("x", "y")).distinct()
+
+
+def _foremost(along: np.ndarray, ahead: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value of ``along`` the largest value of ``ahead``."""
+    order = np.lexsort((ahead, along))
+    last = order[np.append(along[order][1:] != along[order][:-1], True)]
+    return along[last], ahead[last]
+
+
 def _cell_links(rows: pa.Table, reach: int, width: int) -> pa.Table:
-    """Pairs of cells with dense positions near each other, one of them in the tile itself."""
+    """Each cell with itself and with those to its right or above it that have dense positions near its own."""
     x, y, own = _columns(rows, "x", "y", "own")
     cells = defaultdict(list)
     for i, cell in enumerate(zip((x // width).tolist(), (y // width).tolist())):
         cells[cell].append(i)
+    cells = {cell: np.array(members) for cell, members in cells.items()}
     links = []
     for (cx, cy), members in cells.items():
-        mine = np.array(members)
-        mine = mine[own[mine]]
-        for other in ((cx + i, cy + j) for i in range(-2, 3) for j in range(-2, 3)):
-            theirs = np.array(cells.get(other, []), np.int64)
-            if len(mine) and len(theirs) and near_trips(x[mine], y[mine], x[theirs], y[theirs], np.ones(len(theirs), np.int64), reach).any():
-                links.append((cx, cy, *other))
+        mine = members[own[members]]
+        if not len(mine):
+            continue
+        links.append((cx, cy, cx, cy))
+        for i, j in ((i, j) for i in range(3) for j in range(-2, 3) if (i, j) > (0, 0)):
+            theirs = cells.get((cx + i, cy + j))
+            if theirs is None:
+                continue
+            # Of positions in one line towards the other cell, only the foremost can be the nearest.
+            along, ahead = (y, x) if i else (x, y)
+            a, b = _foremost(along[mine], ahead[mine])
+            c, d = _foremost(along[theirs], -ahead[theirs])
+            if ((a[:, None] - c) ** 2 + (b[:, None] + d) ** 2 <= reach).any():
+                links.append((cx, cy, cx + i, cy + j))
     return pa.table([pa.array([link[i] for link in links], pa.int64()) for i in range(4)], ["cx", "cy", "to_x", "to_y"])
 
 
@@ -104,12 +166,12 @@ def pickup_hotspots(enriched: DataFrame, work_dir: str, radius: Decimal = Decima
 
     def dense_ones(rows: pa.Table) -> pa.Table:
         x, y, trips, own = _columns(rows, "x", "y", "trips", "own")
-        enough = near_trips(x[own], y[own], x, y, trips, reach) * one_in >= every
-        return pa.table([pa.array(c[own][enough]) for c in (x, y, trips)], ["x", "y", "trips"])
+        found = dense_positions(x, y, own, trips, reach, -(-every // one_in))
+        return pa.table([pa.array(c[found]) for c in (x, y, trips)], ["x", "y", "trips"])
 
     dense = spark.read.parquet(store.publish(tiled.join(busy, ["tile_x", "tile_y"]).groupBy("tile_x", "tile_y").applyInArrow(
         dense_ones, "x long, y long, trips long"), f"{work_dir}/dense", files=None))
-    links = _in_tiles(dense, reach_by).groupBy("tile_x", "tile_y").applyInArrow(
+    links = _in_tiles(_rim(dense, width), reach_by).groupBy("tile_x", "tile_y").applyInArrow(
         lambda rows: _cell_links(rows, reach, width), "cx long, cy long, to_x long, to_y long")
     # A cell counts only with one_in-th of all trips around it, and a trip is around 25 cells at most.
     roots = _joined([((r.cx, r.cy), (r.to_x, r.to_y)) for r in links.distinct().collect()])
