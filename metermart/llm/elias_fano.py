@@ -13,18 +13,21 @@ import numpy as np
 _ONE = np.uint64(1)
 
 
+_BYTES, _TOPS = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
+#: The place of the n-th set bit of each byte, at n * 256 + byte.
+_IN_BYTE = np.array([([i for i in range(8) if byte >> i & 1] + [0] * 8)[n] for n in range(8) for byte in range(256)], np.int64)
+
+
 def _nth_bit(words: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """The place of the n-th set bit (from 0) of each 64-bit word, by halving."""
-    words, n = words.copy(), n.astype(np.int64)
-    place = np.zeros(len(words), np.int64)
-    for half in (32, 16, 8, 4, 2, 1):
-        low = words & np.uint64((1 << half) - 1)
-        ones = np.bitwise_count(low).astype(np.int64)
-        above = n >= ones
-        n -= np.where(above, ones, 0)
-        place += np.where(above, half, 0)
-        words = np.where(above, words >> np.uint64(half), low)
-    return place
+    """The place of the n-th set bit (from 0) of each 64-bit word: its byte by counts of all bytes at once, then a table."""
+    n = n.astype(np.uint64)
+    sums = words - ((words >> _ONE) & np.uint64(0x5555555555555555))
+    sums = (sums & np.uint64(0x3333333333333333)) + ((sums >> np.uint64(2)) & np.uint64(0x3333333333333333))
+    sums = ((sums + (sums >> np.uint64(4))) & np.uint64(0x0F0F0F0F0F0F0F0F)) * _BYTES  # set bits up to each byte's end
+    before = ((n * _BYTES | _TOPS) - sums) & _TOPS  # marks the bytes that end at or before the n-th set bit
+    place = np.bitwise_count(before).astype(np.uint64) << np.uint64(3)
+    n -= (sums << np.uint64(8)) >> place & np.uint64(255)
+    return place.astype(np.int64) + _IN_BYTE[(n << np.uint64(8) | words >> place & np.uint64(255)).astype(np.int64)]
 
 
 class EliasFano:

@@ -37,6 +37,10 @@ SHARD_TOKENS = 5_000_000
 LOWEST_LOG = -12.0
 #: Shards that a worker keeps mapped; each takes up to 15 of the files that a process may map.
 OPEN_SHARDS = 1000
+#: This many tokens, or the tokens of this many distinct words, are looked up at a time. Each
+#: lookup visits every shard, so the more it asks for, the less the number of shards matters.
+MOST_TOKENS = 2_500_000
+MOST_WORDS = 300_000
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
@@ -54,6 +58,21 @@ def _stream(held: list[bytes]) -> tuple[list[bytes], np.ndarray]:
     return words, np.array(lengths)
 
 
+def _numbered(texts, table: WordTable):
+    """The numbers in ``table`` of all tokens and each text's length, many texts at a time; the last token is an END."""
+    waiting, tokens = [], 0
+    for held in batches(texts):
+        words, lengths = _stream(held)
+        waiting.append((table.number(words), lengths))
+        tokens += len(words)
+        if tokens >= MOST_TOKENS or table.is_full():
+            yield tuple(np.concatenate(c) for c in zip(*waiting))
+            table.make_room()
+            waiting, tokens = [], 0
+    if waiting:
+        yield tuple(np.concatenate(c) for c in zip(*waiting))
+
+
 def _quantised(values: np.ndarray) -> np.ndarray:
     logs = np.log10(np.maximum(values, 10 ** LOWEST_LOG))
     return np.round(logs / LOWEST_LOG * 255).astype(np.uint8)
@@ -73,7 +92,7 @@ def _save(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
 
 
 def _load(folder: str, name: str, parts) -> dict[str, np.ndarray]:
-    return {part: np.load(f"{folder}/{name}-{part}.npy", mmap_mode="r") for part in parts}
+    return {part: np.asarray(np.load(f"{folder}/{name}-{part}.npy", mmap_mode="r")) for part in parts}
 
 
 def _load_sequence(folder: str, name: str) -> EliasFano:
@@ -152,6 +171,18 @@ class Trie:
             found[own[hit]] = _LEVELS[share[place[hit]]]
         return found
 
+    def shares_of(self, known: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The discounted share of each pair of rows of ``known``. Equal pairs are looked up once, in stored order."""
+        numbers = known[:, 0].astype(np.int64)
+        pairs = numbers[context] << 32 | numbers[word] & 0xFFFFFFFF
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        fresh = np.append(True, pairs[1:] != pairs[:-1])
+        asked = order[fresh]
+        found = np.empty(len(word))
+        found[order] = self.shares(known[context[asked]], numbers[word[asked]])[np.cumsum(fresh) - 1]
+        return found
+
 
 _tries: list[tuple[tuple, Trie]] = []
 
@@ -185,19 +216,18 @@ def _store_words(folder: str, bits: int, rows: pa.Table) -> pa.Table:
 
 def _count_pairs(folder: str, sizes: tuple[int, ...], min_pairs: int, arrived):
     trie = _trie(folder, sizes, False)
-    table = WordTable(lambda words: trie.describe(words)[:, :2].astype(np.int64))
+    table = WordTable(lambda words: trie.describe(words)[:, :2].astype(np.int64), MOST_WORDS)
     for batch in arrived:
-        for held in batches(batch.column(0), 6_000_000):
-            numbers, known = table.rows(_stream(held)[0])
-            end = trie.describe([END])[0, :2]
-            word, count = known[numbers].T
-            context = np.concatenate([[int(end[0])], word[:-1]])
-            context_count = np.concatenate([[int(end[1])], count[:-1]])
+        table.make_room()
+        for numbers, _ in _numbered(batch.column(0), table):
+            word, count = table.described()[numbers].T
+            context, context_count = np.roll(word, 1), np.roll(count, 1)
             # A pair is as frequent as its rarer word at most.
             often = (count >= min_pairs) & (context_count >= min_pairs)
             pairs, n = np.unique(context[often].astype(np.uint64) << np.uint64(32) | word[often].astype(np.uint64),
                                  return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], ["pair", "n"])
+            counted = pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], ["pair", "n"])
+            yield from (counted.slice(i, 500_000) for i in range(0, len(pairs), 500_000))
 
 
 def _store_pairs(folder: str, sizes: tuple[int, ...], rows: pa.Table) -> pa.Table:
@@ -271,17 +301,15 @@ class LanguageModel:
         @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,base_score:double,score:double>")
         def rate(texts: pa.Array) -> pa.Array:
             trie = _trie(*key)
-            table, columns = WordTable(trie.describe, 200_000), []
-            for held in batches(texts):
-                words, lengths = _stream(held)
-                numbers, known = table.rows(words)
-                end = numbers[-1]
-                context = known[np.concatenate([[end], numbers[:-1]])]
-                alone = (known[numbers, 1] + 1) / total
-                paired = trie.shares(context, known[numbers, 0]) + context[:, 2] * alone
+            table, columns = WordTable(trie.describe, MOST_WORDS), []
+            for numbers, lengths in _numbered(texts, table):
+                known = table.described()
+                context = np.concatenate([numbers[-1:], numbers[:-1]])
+                alone = (known[:, 1] + 1) / total
+                paired = trie.shares_of(known, context, numbers) + known[context, 2] * alone[numbers]
                 first = np.cumsum(lengths) - lengths
-                columns.append((lengths, np.add.reduceat((known[numbers, 1] > 0).astype(np.int64), first),
-                                np.add.reduceat(np.log10(alone), first), np.add.reduceat(np.log10(paired), first)))
+                columns.append((lengths, np.add.reduceat((known[:, 1] > 0).astype(np.int64)[numbers], first),
+                                np.add.reduceat(np.log10(alone)[numbers], first), np.add.reduceat(np.log10(paired), first)))
             joined = [np.concatenate(c) for c in zip(*columns)] if columns else [np.zeros(0, int)] * 2 + [np.zeros(0)] * 2
             return pa.StructArray.from_arrays([pa.array(c) for c in joined],
                                               ["n_tokens", "n_known", "base_score", "score"])

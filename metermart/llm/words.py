@@ -42,9 +42,24 @@ class WordTable:
 
     def rows(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The number of each word and the table that these numbers index."""
-        if len(self._numbers) >= self.limit:
+        self.make_room()
+        numbers = self.number(words)
+        return numbers, self.described()
+
+    def is_full(self) -> bool:
+        return len(self._numbers) >= self.limit
+
+    def make_room(self) -> None:
+        """Starts anew if the table is full; numbers given before then no longer hold."""
+        if self.is_full():
             self._reset()
-        numbers = np.fromiter(map(self._numbers.__getitem__, words), np.int32, len(words))
+
+    def number(self, words: list[bytes]) -> np.ndarray:
+        """The number of each word; ``described`` has its row."""
+        return np.fromiter(map(self._numbers.__getitem__, words), np.int32, len(words))
+
+    def described(self) -> np.ndarray:
+        """The rows of all words numbered so far. New words are described together."""
         if len(self._numbers) > self._described:
             new = self.describe(list(self._numbers)[self._described:])
             if self._rows is None or len(self._rows) < len(self._numbers):
@@ -54,7 +69,7 @@ class WordTable:
                 self._rows = grown
             self._rows[self._described:len(self._numbers)] = new
             self._described = len(self._numbers)
-        return numbers, self._rows if self._rows is not None else np.zeros((1, 1))
+        return self._rows if self._rows is not None else np.zeros((1, 1))
 
 
 def subwords(words: list[bytes], buckets: int, sizes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
