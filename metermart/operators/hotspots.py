@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from decimal import Decimal
+from functools import lru_cache
 from math import isqrt
 
 import numpy as np
@@ -21,23 +22,47 @@ from pyspark.sql import functions as F
 
 from metermart.sources import store
 
-#: Up to this many positions, all distances are computed; beyond it sorted rows are searched.
-FEW = 20_000
+#: Up to this many distances are all computed; for more, the sums around every place of the area are worked out at once.
+FEW = 200_000_000
+#: An area with more places than this has no map of such sums; its sorted rows are searched instead.
+MAP_PLACES = 20_000_000
+#: Sums of fewer trips than this are off by far less than one half, so rounding makes them exact.
+MOST_TRIPS = 10_000_000_000
 #: With more positions than this in a tile, squares are counted first, this many to a radius.
 FEW_FOR_SQUARES = 1000
 SQUARES = 100
 _MILLION = 1_000_000
 
 
+@lru_cache(1)
+def _circle(reach: int, side: int) -> np.ndarray:
+    """The Fourier transform of a circle around the first place of a map; real, since the circle is symmetric."""
+    apart = np.minimum(np.arange(side), side - np.arange(side)) ** 2
+    return np.fft.rfft2((apart[:, None] + apart <= reach).astype(float)).real.copy()
+
+
 def near_trips(x: np.ndarray, y: np.ndarray, px: np.ndarray, py: np.ndarray, trips: np.ndarray, reach: int) -> np.ndarray:
     """For each position (x, y) the ``trips`` at the positions (px, py) whose squared distance is at most ``reach``."""
     found = np.zeros(len(x), np.int64)
-    if len(px) <= FEW:
+    if not len(x):
+        return found
+    if len(x) * len(px) <= FEW:
         step = max(1, 5_000_000 // max(1, len(px)))
         for i in range(0, len(x), step):
             near = (x[i:i + step, None] - px) ** 2 + (y[i:i + step, None] - py) ** 2 <= reach
             found[i:i + step] = near @ trips
         return found
+    far = isqrt(reach)
+    side, left, low = 4 * far, x.min() - far, y.min() - far
+    if side ** 2 <= MAP_PLACES and max(x.max() - left, y.max() - low) + far < side and trips.sum() < MOST_TRIPS:
+        # A product of Fourier transforms adds up the trips in the circle around each place. Circles that
+        # go over the map's edge come out wrong, but all those asked for lie inside.
+        area = np.zeros((side, side))
+        inside = (px >= left) & (px < left + side) & (py >= low) & (py < low + side)
+        np.add.at(area, (py[inside] - low, px[inside] - left), trips[inside])
+        waves = np.fft.rfft2(area)
+        waves *= _circle(reach, side)
+        return np.rint(np.fft.irfft2(waves, area.shape)[y - low, x - left]).astype(np.int64)
     # One row of latitude after the other, the positions between two longitudes are neighbours in sorted order.
     order = np.lexsort((px, py))
     keys, before = py[order] * (1 << 30) + px[order], np.concatenate([[0], np.cumsum(trips[order])])
@@ -162,14 +187,14 @@ def pickup_hotspots(enriched: DataFrame, work_dir: str, radius: Decimal = Decima
     every = positions.agg(F.sum("trips")).first()[0] or 0
 
     tiled = _in_tiles(positions.where("x is not null and y is not null"), reach_by)
-    busy = tiled.groupBy("tile_x", "tile_y").agg(F.sum("trips").alias("all")).where(F.col("all") * one_in >= every).drop("all")
+    busy = tiled.groupBy("tile_x", "tile_y").agg(F.sum("trips").alias("all")).where(F.col("all") * one_in >= every).drop("all")  # few, by the share
 
     def dense_ones(rows: pa.Table) -> pa.Table:
         x, y, trips, own = _columns(rows, "x", "y", "trips", "own")
         found = dense_positions(x, y, own, trips, reach, -(-every // one_in))
         return pa.table([pa.array(c[found]) for c in (x, y, trips)], ["x", "y", "trips"])
 
-    dense = spark.read.parquet(store.publish(tiled.join(busy, ["tile_x", "tile_y"]).groupBy("tile_x", "tile_y").applyInArrow(
+    dense = spark.read.parquet(store.publish(tiled.join(F.broadcast(busy), ["tile_x", "tile_y"]).groupBy("tile_x", "tile_y").applyInArrow(
         dense_ones, "x long, y long, trips long"), f"{work_dir}/dense", files=None))
     links = _in_tiles(_rim(dense, width), reach_by).groupBy("tile_x", "tile_y").applyInArrow(
         lambda rows: _cell_links(rows, reach, width), "cx long, cy long, to_x long, to_y long")

@@ -1,6 +1,7 @@
 """Pickup hotspots against all pairwise distances."""
 
 import tempfile
+import time
 from decimal import Decimal
 
 import numpy as np
@@ -49,6 +50,22 @@ def test_hotspots_of_made_up_positions(spark, monkeypatch, few):
     assert found_hotspots(df.where("false")) == []
 
 
+def test_trips_near_many_positions_take_a_bounded_time(monkeypatch):
+    draw = np.random.default_rng(5)
+    x, y = draw.integers(0, 4000, (2, 400_000))
+    trips = draw.integers(1, 4, len(x))
+    asked = np.flatnonzero((x >= 1000) & (x < 3000) & (y >= 1000) & (y < 3000))[:60_000]
+    began = time.process_time()
+    monkeypatch.setattr(hotspots, "FEW", 0)
+    found = hotspots.near_trips(x[asked], y[asked], x, y, trips, 1000 ** 2)
+    assert time.process_time() - began < 20  # searching sorted rows takes far longer
+    for i in range(0, len(asked), 6000):
+        near = (x - x[asked[i]]) ** 2 + (y - y[asked[i]]) ** 2 <= 1000 ** 2
+        assert found[i] == trips[near].sum()
+    monkeypatch.setattr(hotspots, "MAP_PLACES", 0)
+    assert (found[:500] == hotspots.near_trips(x[asked[:500]], y[asked[:500]], x, y, trips, 1000 ** 2)).all()
+
+
 def test_hotspots_of_the_trips(spark):
     trips = jobs.enriched(spark, data_dir("sf0.01"))
     points = [(int(r.pickup_lon * 1_000_000), int(r.pickup_lat * 1_000_000)) for r in trips.select("pickup_lon", "pickup_lat").collect()]
