@@ -117,6 +117,22 @@ def test_kmeans_is_a_good_fixed_point(spark, enriched):
     assert cost <= 1.1 * best
 
 
+def test_centers_settle_from_the_points_between_clusters_alone(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    points = draw.normal(0, 0.02, (3000, 2)) + draw.choice([-0.03, 0, 0.03], (3000, 2))
+    frame = spark.createDataFrame([(*map(float, p), 1.0) for p in points], "lon double, lat double, weight double").coalesce(2).persist()
+    read, assigned = [], geo._assigned
+    monkeypatch.setattr(geo, "_assigned", lambda rows, *a: read.append(rows.count()) or assigned(rows, *a))
+    start = np.array([[-0.03, 0], [0.03, 0.001], [0, 0.03]])
+    while np.abs((means := np.array([points[_assign(points, start)[0] == i].mean(axis=0) for i in range(3)])) - start).max() > 3e-4:
+        start = means
+    centers, sizes = geo._settled(frame, start, 1e-7)
+    labels, _ = _assign(points, centers)
+    assert sizes.tolist() == np.bincount(labels, minlength=3).tolist()
+    assert all(np.abs(points[labels == i].mean(axis=0) - centers[i]).max() <= 1e-7 for i in range(3))
+    assert len(read) > 2 and sum(n < 600 for n in read) >= len(read) / 2  # most steps read few points
+
+
 def test_pagerank_matches_power_iteration(spark, enriched):
     flows = geo.od_cell_flows(enriched)
     got = {(r.cell_x, r.cell_y): r.rank for r in geo.od_cell_pagerank(flows).collect()}
