@@ -39,8 +39,8 @@ LOWEST_LOG = -12.0
 OPEN_SHARDS = 1000
 #: This many tokens, or the tokens of this many distinct words, are looked up at a time. Each
 #: lookup visits every shard, so the more it asks for, the less the number of shards matters.
-MOST_TOKENS = 2_500_000
-MOST_WORDS = 300_000
+MOST_TOKENS = 1_000_000
+MOST_WORDS = 200_000
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
