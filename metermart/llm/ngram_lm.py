@@ -41,6 +41,10 @@ OPEN_SHARDS = 1000
 #: lookup visits every shard, so the more it asks for, the less the number of shards matters.
 MOST_TOKENS = 1_000_000
 MOST_WORDS = 200_000
+#: Of these, the words of this many bytes of text are held as objects at a time, and the pairs are
+#: searched this many at a time, in stored order: a shard is then still visited once.
+WORD_BYTES = 500_000
+MOST_PAIRS = 100_000
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
@@ -61,10 +65,11 @@ def _stream(held: list[bytes]) -> tuple[list[bytes], np.ndarray]:
 def _numbered(texts, table: WordTable):
     """The numbers in ``table`` of all tokens and each text's length, many texts at a time; the last token is an END."""
     waiting, tokens = [], 0
-    for held in batches(texts):
+    for held in batches(texts, WORD_BYTES):
         words, lengths = _stream(held)
         waiting.append((table.number(words), lengths))
         tokens += len(words)
+        del words
         if tokens >= MOST_TOKENS or table.is_full():
             yield tuple(np.concatenate(c) for c in zip(*waiting))
             table.make_room()
@@ -174,13 +179,19 @@ class Trie:
     def shares_of(self, known: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The discounted share of each pair of rows of ``known``. Equal pairs are looked up once, in stored order."""
         numbers = known[:, 0].astype(np.int64)
-        pairs = numbers[context] << 32 | numbers[word] & 0xFFFFFFFF
+        pairs = numbers[context] << 32
+        pairs |= numbers[word] & 0xFFFFFFFF
         order = np.argsort(pairs)
         pairs = pairs[order]
         fresh = np.append(True, pairs[1:] != pairs[:-1])
+        del pairs
         asked = order[fresh]
+        shares = np.empty(len(asked))
+        for i in range(0, len(asked), MOST_PAIRS):
+            part = asked[i:i + MOST_PAIRS]
+            shares[i:i + MOST_PAIRS] = self.shares(known[context[part]], numbers[word[part]])
         found = np.empty(len(word))
-        found[order] = self.shares(known[context[asked]], numbers[word[asked]])[np.cumsum(fresh) - 1]
+        found[order] = shares[np.cumsum(fresh) - 1]
         return found
 
 
