@@ -8,6 +8,7 @@ and its test metrics are written next to it as one JSON row.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,13 @@ from metermart.schema import DEDUP_KEYS
 
 TEST_FROM = dt.date(2016, 3, 1)
 
+#: About how many trips one task holds in memory while trees grow.
+TRIPS_PER_TASK = 1_000_000
+
+#: Every trip's place in each tree is kept between levels instead of being searched from the
+#: root again. Trees are shallow, so places are recomputed, not read from files, if lost.
+GROWTH = {"cacheNodeIds": True, "checkpointInterval": -1}
+
 
 def _num(c: Column) -> Column:
     """A numeric feature with null mapped to -1 (trees split it off as its own value)."""
@@ -49,16 +57,29 @@ def _assemble(df: DataFrame, features: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=features, outputCol="features").transform(df)
 
 
-def _split(data: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split(data: DataFrame, features: list[str]) -> tuple[DataFrame, DataFrame]:
     """Materialize the feature table once (checkpoint folder), then split train and test.
 
     Training makes several passes and scoring one more; reading a checkpoint avoids
     recomputing deduplication and enrichment for each, and survives lost executors.
+
+    Every task gets the same share of the trips, sorted by their features. Similar trips
+    reach the same tree nodes, so a pass keeps updating counters that are still in the
+    processor's cache, where trips in time order would touch all nodes in turn.
     """
-    data = data.checkpoint(eager=True)
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(2, math.ceil(data.count() / (cores * TRIPS_PER_TASK)))
+    data = (data.select(*DEDUP_KEYS, "label", "is_test", *features)
+            .repartition(tasks, *DEDUP_KEYS).sortWithinPartitions(*features).checkpoint(eager=True))
+    data = _assemble(data, features)
     return data.filter(~F.col("is_test")), data.filter(F.col("is_test"))
 
 
+def _score(model, test: DataFrame, name: str, prediction: Column) -> DataFrame:
+    """Held-out trips with their label and prediction, kept so that metrics and result share one scoring."""
+    return model.transform(test).select(*DEDUP_KEYS, "label", prediction.alias(name)).checkpoint(eager=True)
+
+
 def _store(model, metrics: DataFrame, model_path: str | None) -> None:
     """Save the model and its test metrics as a new version under ``model_path``."""
     if model_path:
@@ -86,11 +107,11 @@ def fare_regression(enriched: DataFrame, model_path: str | None = None, num_tree
     """Predict each held-out trip's total from distance, duration, time and codes."""
     from pyspark.ml.regression import RandomForestRegressor
 
-    data = _assemble(trip_features(enriched).filter(F.col("total_amount").isNotNull())
-                     .withColumn("label", F.col("total_amount").cast("double")), FARE_FEATURES)
-    train, test = _split(data)
-    model = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=7).fit(train)
-    scored = model.transform(test).withColumn("predicted_total", F.col("prediction"))
+    data = (trip_features(enriched).filter(F.col("total_amount").isNotNull())
+            .withColumn("label", F.col("total_amount").cast("double")))
+    train, test = _split(data, FARE_FEATURES)
+    model = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=7, **GROWTH).fit(train)
+    scored = _score(model, test, "predicted_total", F.col("prediction"))
     _store(model, r_squared(scored, "label", "predicted_total"), model_path)
     return scored.select(*DEDUP_KEYS, "predicted_total")
 
@@ -108,14 +129,13 @@ def tip_classifier(enriched: DataFrame, model_path: str | None = None, num_trees
 
     card = (trip_features(enriched).filter((F.col("payment_type") == 1) & F.col("tip_amount").isNotNull())
             .withColumn("label", (F.col("tip_amount") > 0).cast("double")))
-    data = _assemble(card, TIP_FEATURES)
-    train, test = _split(data)
-    fitted = RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, seed=7).fit(train)
+    train, test = _split(card, TIP_FEATURES)
+    fitted = RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, seed=7, **GROWTH).fit(train)
     # Score with a copy: the fitted model keeps a training summary that refers to the
     # session, which stops serializing once the session has used DataFrame.observe.
     model = fitted.copy()
-    p = F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-15)), F.lit(1 - 1e-15))
-    scored = model.transform(test).withColumn("p_tip", vector_to_array("probability")[1])
+    p = F.least(F.greatest(F.col("p_tip"), F.lit(1e-15)), F.lit(1 - 1e-15))
+    scored = _score(model, test, "p_tip", vector_to_array("probability")[1])
     if model_path:
         auc = BinaryClassificationEvaluator(rawPredictionCol="p_tip").evaluate(scored)
         base_rate = train.agg(F.avg("label")).first()[0]
@@ -143,13 +163,12 @@ def duration_regression(enriched: DataFrame, model_path: str | None = None, num_
     """
     from pyspark.ml.regression import RandomForestRegressor
 
-    data = _assemble(trip_features(enriched).filter(F.col("duracao_minutos").isNotNull())
-                     .withColumn("label", F.log1p(F.col("duracao_minutos").cast("double"))), DURATION_FEATURES)
-    train, test = _split(data)
-    model = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=7).fit(train)
-    scored = (model.transform(test)
-              .withColumn("predicted_minutes", F.greatest(F.expm1(F.col("prediction")), F.lit(0.0)))
-              .withColumn("label", F.col("duracao_minutos").cast("double")))
+    data = (trip_features(enriched).filter(F.col("duracao_minutos").isNotNull())
+            .withColumn("label", F.col("duracao_minutos").cast("double")))
+    train, test = _split(data, DURATION_FEATURES)
+    model = (RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=7, **GROWTH)
+             .fit(train.withColumn("label", F.log1p("label"))))
+    scored = _score(model, test, "predicted_minutes", F.greatest(F.expm1("prediction"), F.lit(0.0)))
     metrics = scored.agg(F.avg(F.abs(F.col("label") - F.col("predicted_minutes"))).alias("mae"))
     _store(model, metrics, model_path)
     return scored.select(*DEDUP_KEYS, "predicted_minutes")
