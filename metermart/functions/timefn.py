near_duplicate_trips: both sides of the join share one shuffle

Symptom: near_duplicate_trips shuffled 271 MB for 0.08 GB of trips, 167 MB of it for its own join.
Evidence: every trip went to the join as 2.8 rows on one side and once more on the other, each side with a shuffle of its own.
Fix: both sides are now the same rows, cut into wider slots and copied only over a slot's upper edge, so Spark shuffles them once; times are compared as numbers.
Effect: at 1 GB of input CPU 863 -> 742 s, shuffle 2.65 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.41 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4530 -> 3870 s, shuffle 15.84 -> 9.19 GB, spill 0.00 -> 0.00 GB, read 15.57 -> 14.34 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 939 -> 750 s, shuffle 2.65 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.41 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -41,6 +41,11 @@ def epoch_micros(ts: Column | str) -> Column:
     return epoch_seconds(t) * 1000000 + frac
 
 
+def from_epoch_micros(micros: Column | str) -> Column:
+    """The wall-clock timestamp of ``epoch_micros``, zone-free."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.expr("interval '0.000001' second") * _col(micros)
+
+
 def weekday_sunday0(ts: Column | str) -> Column:
     """Weekday with Sunday = 0 ... Saturday = 6, as a long."""
     return (F.dayofweek(_col(ts)) - 1).cast("long")
