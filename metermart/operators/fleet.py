@@ -19,33 +19,42 @@ def _hour_start(at: str) -> Column:
 def concurrent_trips(enriched: DataFrame) -> DataFrame:
     """Per clock hour with a trip under way: the most at one moment, the first such moment, and the mean.
 
-    A sweep over pickups (+1) and drop-offs (-1). The running sum is taken per hour, on top of the
-    number under way when the hour begins, which comes from the sums of all hours before. So hours
-    are worked out side by side, and a trip over several days costs two changes, not a row an hour.
-    Only the hours, which the calendar bounds, pass through one task.
+    A sweep over pickups (+1) and drop-offs (-1), summed per moment and then swept hour by hour, side by
+    side. Each hour is summed up as if it began with no trip under way: its highest count, when that was,
+    and the time that trips took. The number under way when it begins is added afterwards; it comes from
+    the sums of all hours before. So a trip over several days costs two changes, not a row an hour, and
+    only the hours, which the calendar bounds, pass through one task.
     """
     hour = F.expr("interval 1 hour")
     change = F.explode(F.array(F.struct(F.col("pickup_time").alias("at"), F.lit(1).alias("change")),
                                F.struct(F.col("dropoff_time").alias("at"), F.lit(-1).alias("change"))))
+    # As many pickups as drop-offs at one moment change nothing.
     changes = (enriched.select(change.alias("c")).select("c.*").groupBy("at").agg(F.sum("change").alias("change"))
-               .withColumn("hour_start", _hour_start("at")))
-    in_order = Window.orderBy("hour_start")
-    hours = changes.groupBy("hour_start").agg(F.sum("change").alias("change")).select(
-        "hour_start", F.lead("hour_start").over(in_order).alias("next"), F.sum("change").over(in_order).alias("after"),
-        (F.sum("change").over(in_order) - F.col("change")).alias("before"))
-    quiet = hours.where((F.col("after") > 0) & (F.col("next") > F.col("hour_start") + hour)).select(
-        F.explode(F.sequence(F.col("hour_start") + hour, F.col("next") - hour, hour)).alias("hour_start"), F.col("after").alias("before"))
-    openings = hours.select("hour_start", "before").unionByName(quiet).select(
-        "hour_start", F.col("hour_start").alias("at"), F.lit(0).cast("long").alias("change"), "before")
-    moments = (changes.withColumn("before", F.lit(None).cast("long")).unionByName(openings)
-               .groupBy("hour_start", "at").agg(F.sum("change").alias("change"), F.max("before").alias("before")))
+               .where("change != 0").withColumn("hour_start", _hour_start("at")))
     inside = Window.partitionBy("hour_start").orderBy("at")
     until = F.coalesce(F.lead("at").over(inside), F.col("hour_start") + hour)
-    counted = moments.select("hour_start", "at", (F.first("before").over(inside) + F.sum("change").over(inside)).alias("trips"),
+    moments = changes.select("hour_start", "at", "change", F.sum("change").over(inside).alias("more"),
                              (epoch_micros(until) - epoch_micros("at")).alias("micros"))
-    return counted.groupBy("hour_start").agg(
-        F.max("trips").alias("peak_trips"), F.min_by("at", F.struct(-F.col("trips"), "at")).alias("peak_at"),
-        (F.sum(F.col("trips") * F.col("micros")).cast("double") / 3_600_000_000).alias("avg_trips")).where("peak_trips > 0")
+    hours = moments.groupBy("hour_start").agg(
+        F.sum("change").alias("change"), F.min("at").alias("first"), F.max("more").alias("more"),
+        F.min_by("at", F.struct(-F.col("more"), "at")).alias("peak_at"), F.sum(F.col("more") * F.col("micros")).alias("micros"))
+    in_order = Window.orderBy("hour_start")
+    hours = hours.withColumns({"next": F.lead("hour_start").over(in_order), "after": F.sum("change").over(in_order)})
+    # The hours up to the next change keep the number under way after this one.
+    quiet = (F.col("after") > 0) & (F.col("next") > F.col("hour_start") + hour)
+    swept = hours.select("*", (F.col("after") - F.col("change")).alias("before"), F.posexplode(
+        F.when(quiet, F.sequence("hour_start", F.col("next") - hour, hour)).otherwise(F.array("hour_start"))).alias("later", "hour"))
+    most_at_begin = (F.col("first") > F.col("hour_start")) & (F.col("more") <= 0)
+
+    def of(changing: Column, quiet: Column) -> Column:
+        return F.when(F.col("later") == 0, changing).otherwise(quiet)
+
+    return swept.select(
+        F.col("hour").alias("hour_start"),
+        of(F.col("before") + F.when(most_at_begin, 0).otherwise(F.col("more")), F.col("after")).alias("peak_trips"),
+        of(F.when(most_at_begin, F.col("hour_start")).otherwise(F.col("peak_at")), F.col("hour")).alias("peak_at"),
+        (of(F.col("before") * 3_600_000_000 + F.col("micros"), F.col("after") * 3_600_000_000).cast("double")
+         / 3_600_000_000).alias("avg_trips")).where("peak_trips > 0")
 
 
 def last_dropoff_before_pickup(enriched: DataFrame) -> DataFrame:

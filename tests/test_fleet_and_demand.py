@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import shutil
 import tempfile
 from collections import Counter, defaultdict
@@ -73,6 +74,37 @@ def test_concurrent_trips_at_the_edges_of_hours(spark):
     assert fleet.concurrent_trips(table.where("false")).count() == 0
 
 
+def test_concurrent_trips_of_random_spans(spark):
+    # Made-up trips in few hours, many changes at one moment, some hours without any, some that only lose trips.
+    draw = random.Random(3)
+    for _ in range(6):
+        starts = [datetime(2016, 1, 4) + timedelta(minutes=10 * draw.randrange(60)) for _ in range(12)]
+        rows = [(s, s + timedelta(minutes=10 * draw.choice([1, 2, 3, 6, 12, 40]))) for s in starts]
+        table = spark.createDataFrame(rows, "pickup_time timestamp_ntz, dropoff_time timestamp_ntz")
+        assert {r.hour_start: tuple(r[1:]) for r in fleet.concurrent_trips(table).collect()} == peaks(rows)
+
+
+def test_concurrent_trips_without_a_time(spark):
+    # Made-up trips that lack one of their times: such pickups and drop-offs count before all others.
+    at = datetime(2016, 1, 4, 8)
+    rows = [(at, at + HOUR), (at, None), (at + 3 * HOUR, None), (None, at + 2 * HOUR)]
+    table = spark.createDataFrame(rows, "pickup_time timestamp_ntz, dropoff_time timestamp_ntz")
+    got = {r.hour_start: tuple(r[1:]) for r in fleet.concurrent_trips(table).collect()}
+    assert got == {at: (1, at, 1.0)}
+
+
+def test_concurrent_trips_shuffles_the_moments_twice(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = fleet.concurrent_trips(spark.range(9).selectExpr(
+            "timestamp_ntz'2016-01-01' + id * interval 1 hour as pickup_time", "timestamp_ntz'2016-01-03' as dropoff_time")
+        )._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("Exchange SinglePartition") == 1
+
+
 def test_last_dropoff_before_pickup(spark, enriched, trips):
     ends = defaultdict(list)
     for r in trips:
